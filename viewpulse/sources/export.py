@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.schema import CLIP, COUNTRY, EVENT_FIELDS, EVENT_ID, PUBLISHER_ID, TIMESTAMP, VIEWABLE_TIME
+from viewpulse.sources.messages import event_json
 
 
 def keyed_events(events: DataFrame, key: str = EVENT_ID) -> DataFrame:
@@ -28,6 +29,6 @@ def keyed_events(events: DataFrame, key: str = EVENT_ID) -> DataFrame:
     )
     best = events.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(order).alias("_b"))
     return best.select(
-        "key", F.to_json(F.struct(*[F.col(f"_b.{f}").alias(f) for f in EVENT_FIELDS]), {"ignoreNullFields": "false"}).alias("value")
+        "key", event_json(*[f"_b.{f}" for f in EVENT_FIELDS]).alias("value")
     )
 

@@ -62,9 +62,21 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) ->
     return DecodedMessages(events, rejects)
 
 
+def bare_non_numeric(json_text: Column) -> Column:
+    """Write NaN and infinities of the numeric event fields as bare JSON tokens.
+
+    The JSON writer quotes them (``"NaN"``); readers of the channel expect
+    ``NaN``.  Inside a JSON string every quote is escaped, so the pattern
+    ``"viewable_time":"NaN"`` can only be the field itself.
+    """
+    return F.regexp_replace(
+        json_text, r'"(viewable_time|timestamp)":"(NaN|Infinity|-Infinity)"', r'"$1":$2'
+    )
+
+
 def event_json(*fields: str) -> Column:
     """An event as a JSON object with the given fields (nulls kept, NaN as NaN)."""
-    return F.to_json(F.struct(*[F.col(f) for f in fields]), _JSON_WRITE_OPTIONS)
+    return bare_non_numeric(F.to_json(F.struct(*[F.col(f) for f in fields]), _JSON_WRITE_OPTIONS))
 
 
 def encode_events(events: DataFrame, max_events: int = 10_000) -> DataFrame:
@@ -89,5 +101,5 @@ def encode_events(events: DataFrame, max_events: int = 10_000) -> DataFrame:
     return (
         events.select(message_id.alias("message_id"), ev.alias("_e"))
         .groupBy("message_id")
-        .agg(F.to_json(F.collect_list("_e"), _JSON_WRITE_OPTIONS).alias("data"))
+        .agg(bare_non_numeric(F.to_json(F.collect_list("_e"), _JSON_WRITE_OPTIONS)).alias("data"))
     )
