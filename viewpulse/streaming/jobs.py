@@ -35,7 +35,8 @@ from viewpulse.sources.messages import decode_messages
 from viewpulse.sources.state import RunningTotalsStore
 from viewpulse.sources.versioned import VersionedTable
 
-REJECTS_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in ("offset", "received_at", "data")])
+# Quarantined messages: offset, arrival time and the raw payload.
+REJECTS_SCHEMA = T.StructType([MESSAGE_SCHEMA[c] for c in ("offset", "received_at", "data")])
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
