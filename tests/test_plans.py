@@ -49,7 +49,9 @@ def test_top_n_is_bounded(spark, sf001):
     assert "WindowGroupLimit" in optimized
 
 
-def test_global_rank_does_not_use_one_partition(spark, sf001):
-    plan = _plan(P.publisher_summary(spark, sf001))
-    assert "rangepartitioning" in plan
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+def test_global_rank_reads_one_materialized_sort(spark, sf001):
+    df = P.publisher_summary(spark, sf001)
+    plan = _plan(df)
+    # Both the numbering and the partition sizes read the same checkpointed rows.
+    assert plan.count("Scan ExistingRDD") == 2
+    assert "rangepartitioning" not in plan

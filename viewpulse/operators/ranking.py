@@ -9,8 +9,8 @@ ascending in binary string order, so there are no ties and ranks run 1..n.
   plans with a partial ``WindowGroupLimit`` before the shuffle, so a group
   ships at most ``n`` rows per map task.
 * ``global_rank`` numbers every row without moving the data to one partition:
-  a range-partitioned sort, the row index inside each sorted partition, and a
-  tiny per-partition offset table (one row per partition).
+  a range-partitioned sort written once as a checkpoint, the row index inside
+  each sorted partition, and a tiny per-partition offset table.
 """
 
 from __future__ import annotations
@@ -58,14 +58,22 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
     ``order`` must be a total order (end with a unique key).  The sort is
     range-partitioned across the cluster; each row's rank is the number of
-    rows in earlier partitions plus its index in its own partition.  The
-    offset table has one row per partition, so broadcasting it is bounded by
-    the partition count, not by the data.
+    rows in earlier partitions plus its index in its own partition.
+
+    The sorted rows are checkpointed (to the session's checkpoint folder)
+    before their partitions are counted: a range partitioning is sampled at
+    run time, so counting and numbering must read the very same partitions,
+    also when a task is retried.  The offset table has one row per
+    partition, so broadcasting it is bounded by the partition count, not by
+    the data.
     """
-    row_id = F.monotonically_increasing_id()
-    ordered = df.orderBy(*order).withColumn("_rid", row_id)
-    ordered = ordered.withColumn("_part", F.shiftright("_rid", 33)).withColumn(
-        "_idx", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))
+    ordered = (
+        df.orderBy(*order)
+        .withColumn("_rid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_rid", 33))
+        .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .drop("_rid")
+        .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -75,5 +83,5 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return (
         ordered.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_idx") + 1).cast("int"))
-        .drop("_rid", "_part", "_idx", "_before")
+        .drop("_part", "_idx", "_before")
     )
