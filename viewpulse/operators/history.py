@@ -73,15 +73,18 @@ def _batch_index(events: DataFrame) -> DataFrame:
 def standing_top_n(events: DataFrame, n: int = 10) -> DataFrame:
     """``batch_id, rank, publisher_id, count``: all-time top ``n`` after each batch."""
     _check_n(n)
-    cum = cumulative_publisher_totals(events).select(
-        BATCH_ID,
-        PUBLISHER_ID,
-        "count",
-        F.lead(BATCH_ID).over(Window.partitionBy(PUBLISHER_ID).orderBy(BATCH_ID)).alias("_next"),
+    by_publisher = Window.partitionBy(PUBLISHER_ID).orderBy(BATCH_ID)
+    counts = events.where(F.col(PUBLISHER_ID).isNotNull()).groupBy(BATCH_ID, PUBLISHER_ID).agg(
+        F.count(EVENT_ID).alias("count")
     )
-    candidates = top_n_per_group(cum.withColumnRenamed(BATCH_ID, "_from"), "_from", n).join(
-        cum.select(F.col(BATCH_ID).alias("_from"), PUBLISHER_ID, "_next"), ["_from", PUBLISHER_ID]
+    # One window pass: the running count and the publisher's next update batch.
+    cum = counts.select(
+        F.col(BATCH_ID).alias("_from"),
+        PUBLISHER_ID,
+        F.sum("count").over(by_publisher.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
+        F.lead(BATCH_ID).over(by_publisher).alias("_next"),
     )
+    candidates = top_n_per_group(cum, "_from", n, keep=("_next",))
     index = _batch_index(events)
     starts = index.select(F.col(BATCH_ID).alias("_from"), F.col("_idx").alias("_start"), "_batches")
     ends = index.select(F.col(BATCH_ID).alias("_next"), F.col("_idx").alias("_stop"))

@@ -41,15 +41,20 @@ def top_n(counts: DataFrame, n: int = 10, count_col: str = "count", key_col: str
 
 
 def top_n_per_group(
-    counts: DataFrame, group_col: str, n: int = 10, count_col: str = "count", key_col: str = PUBLISHER_ID
+    counts: DataFrame,
+    group_col: str,
+    n: int = 10,
+    count_col: str = "count",
+    key_col: str = PUBLISHER_ID,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The first ``n`` rows of each group as ``<group>, rank int, <key>, <count>``."""
+    """The first ``n`` rows of each group as ``<group>, rank int, <key>, <count>, *keep``."""
     _check_n(n)
     w = Window.partitionBy(group_col).orderBy(*ranking_order(count_col, key_col))
     return (
-        counts.select(group_col, key_col, count_col, F.row_number().over(w).alias("_rn"))
+        counts.select(group_col, key_col, count_col, *keep, F.row_number().over(w).alias("_rn"))
         .where(F.col("_rn") <= n)
-        .select(group_col, F.col("_rn").cast("int").alias("rank"), key_col, count_col)
+        .select(group_col, F.col("_rn").cast("int").alias("rank"), key_col, count_col, *keep)
     )
 
 
