@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.schema import PUBLISHER_ID
+from viewpulse.session import ensure_checkpoint_dir
 
 
 def ranking_order(count_col: str = "count", key_col: str = PUBLISHER_ID) -> list[Column]:
@@ -72,6 +73,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     partition, so broadcasting it is bounded by the partition count, not by
     the data.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = (
         df.orderBy(*order)
         .withColumn("_rid", F.monotonically_increasing_id())

@@ -1,13 +1,19 @@
 """Where jobs keep their working state: under the cluster's shared checkpoint folder.
 
-Stateful jobs (streams, the versioned running totals, exports) write below
-the folder the session names in ``spark.checkpoint.dir``, which on a cluster
-is shared storage visible to every executor.  Each run takes a fresh
-sub-folder, so runs never collide and nothing has to be cleared.
+Stateful jobs (streams, the versioned running totals, exports) and
+``DataFrame.checkpoint`` write below the folder the session names in
+``spark.checkpoint.dir``, which on a cluster is shared storage visible to
+every executor.  Each run takes a fresh sub-folder, so runs never collide and
+nothing has to be cleared.
+
+A session without that setting is refused on a cluster.  In local mode
+(``local[...]`` master, one machine) a fresh temporary folder is used
+instead, which is what tests and single-machine runs need.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,14 +21,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when it is unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+def _configured(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session, set to a temporary one only in local mode."""
+    root = _configured(spark)
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set: name a shared folder for job state")
-    return root.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="viewpulse-local-checkpoint-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session."""
+    return ensure_checkpoint_dir(spark)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
