@@ -49,3 +49,29 @@ def event_file_stream(
 ) -> DataFrame:
     """View-event files (the six event fields and ``batch_id``) as they land."""
     return _file_stream(spark, path, VIEW_EVENT_SCHEMA, max_files_per_trigger, glob)
+
+
+def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
+    """Channel messages read from a Kafka topic, shaped like the message table.
+
+    Needs the Spark Kafka connector on the classpath.  Each record becomes a
+    ``message`` row: its value is the payload, its Kafka offset the message
+    offset (unique within a single-partition topic; with several partitions,
+    offsets are unique per partition only) and its timestamp the arrival time.
+    """
+    from pyspark.sql import functions as F
+
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+    )
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load().select(
+        F.col("offset").cast("bigint").alias("offset"),
+        F.lit("message").alias("type"),
+        F.col("topic").alias("channel"),
+        F.col("value").cast("string").alias("data"),
+        F.col("timestamp").alias("received_at"),
+    )
