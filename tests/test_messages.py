@@ -147,3 +147,41 @@ def test_synthetic_events_do_not_depend_on_partitioning(spark):
     assert set(pdf["country"]) <= {"IT", "FR", "EN", "US", "CH", "RU", "DE", "NE", "JP"}
     assert pdf["viewable_time"].between(0, 29.9).all() and pdf["event_id"].is_unique
     assert pdf["publisher_id"].nunique() == 100
+
+
+def test_published_messages_stream_back_into_the_same_events(spark, odd_dir, scratch):
+    from viewpulse.sources.messages import publish_messages
+    from viewpulse.streaming.jobs import ingest_messages, run_to_end
+    from viewpulse.streaming.sources import message_stream
+    from viewpulse.sources.epoch_log import EpochLog
+    from viewpulse.plans.streams import LANDED_SCHEMA
+    from viewpulse.streaming.jobs import REJECTS_SCHEMA
+
+    events = TB.view_events(spark, odd_dir).select(*EVENT_FIELDS)
+    landing = f"{scratch}/channel"
+    publish_messages(events.where("batch_id < 15"), landing, max_events=500)
+    publish_messages(events.where("batch_id >= 15"), landing, max_events=500, offset_base=1 << 62)
+    landed = EpochLog(spark, f"{scratch}/events", LANDED_SCHEMA)
+    rejects = EpochLog(spark, f"{scratch}/rejects", REJECTS_SCHEMA)
+    run_to_end(ingest_messages(message_stream(spark, landing, max_files_per_trigger=2), landed, rejects,
+                               f"{scratch}/ckpt"))
+    assert rejects.read().count() == 0
+    got = landed.read()
+    assert got.select("offset", "position").distinct().count() == got.count()
+    key = [f"coalesce(cast({c} as string), '<null>') as {c}" for c in EVENT_FIELDS]
+    back = landed.read().selectExpr(*key)
+    want = events.selectExpr(*key)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_json_events_read_with_the_declared_schema(spark, scratch):
+    path = f"{scratch}/events.json"
+    with open(path, "w") as f:
+        # Event lines made up for the test, in the three shapes a producer may write.
+        f.write('{"clip": "0001", "country": "IT", "event_id": "e1", "publisher_id": "07", '
+                '"viewable_time": 1.5, "timestamp": 1704092400.5, "extra": 1}\n')
+        f.write("{'clip': '0002', 'publisher_id': '07', 'viewable_time': NaN}\n")
+        f.write('{"clip": "0003", "publisher_id": "08", "batch_id": 4}\n')
+    rows = TB.read_events(spark, path, "json").orderBy("clip").collect()
+    assert [r["clip"] for r in rows] == ["0001", "0002", "0003"]
+    assert math.isnan(rows[1]["viewable_time"]) and rows[2]["batch_id"] == 4 and rows[0]["batch_id"] is None

@@ -103,3 +103,23 @@ def test_global_rank_is_a_dense_order(spark):
     ranked = R.global_rank(df.repartition(7), R.ranking_order()).toPandas()
     expected = ranked.sort_values(["count", "publisher_id"], ascending=[False, True]).reset_index(drop=True)
     assert list(expected["rank"]) == list(range(1, 5001))
+
+
+def test_row_wise_set_merge_equals_pair_merge(spark, odd_dir):
+    from viewpulse.operators import merge as M
+    from viewpulse.plans import incremental as I
+    from viewpulse.sources import tables as TB
+
+    stored = TB.prior_publisher_clips(spark, odd_dir)
+    new = S.clip_set_per_publisher(TB.view_events(spark, odd_dir))
+    got = M.merge_clip_set_tables(stored, new)
+    want = I.merge_clip_sets(spark, odd_dir)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_sorted_set_union_treats_null_as_empty(spark):
+    from viewpulse.functions.sets import sorted_set_union
+
+    df = spark.createDataFrame([(["b", None, "a"], None, ["c", "a"])], "x array<string>, y array<string>, z array<string>")
+    assert df.select(sorted_set_union("x", "y", "z")).collect()[0][0] == ["a", "b", "c"]
+    assert df.select(sorted_set_union("y")).collect()[0][0] == []

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.measures import stored_total, total_to_double
+from viewpulse.functions.sets import sorted_set_union
 from viewpulse.operators import statistics as S
 from viewpulse.schema import CLIP, COUNTRY, DAYNIGHT, PUBLISHER_ID, TOTAL_TYPE, VIEWABLE_TIME
 
@@ -102,3 +103,16 @@ def publisher_state_report(totals: DataFrame, pairs: DataFrame) -> DataFrame:
             F.coalesce(F.col("unique_clips_count"), F.lit(0)).cast("bigint").alias("unique_clips_count"),
         )
     )
+
+
+def merge_clip_set_tables(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge two per-publisher clip-set tables (``publisher_id, unique_clips``).
+
+    The row-wise form of the merge: an equi-join of two tables with one row
+    per publisher, then a null-safe union of the two arrays in each row.
+    Returns ``publisher_id, unique_clips, unique_clips_count``.
+    """
+    a = stored.select(PUBLISHER_ID, F.col("unique_clips").alias("_a")).where(F.col(PUBLISHER_ID).isNotNull())
+    b = new.select(PUBLISHER_ID, F.col("unique_clips").alias("_b")).where(F.col(PUBLISHER_ID).isNotNull())
+    merged = a.join(b, PUBLISHER_ID, "full").select(PUBLISHER_ID, sorted_set_union("_a", "_b").alias("unique_clips"))
+    return merged.withColumn("unique_clips_count", F.size("unique_clips").cast("bigint"))

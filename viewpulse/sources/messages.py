@@ -103,3 +103,32 @@ def encode_events(events: DataFrame, max_events: int = 10_000) -> DataFrame:
         .groupBy("message_id")
         .agg(bare_non_numeric(F.to_json(F.collect_list("_e"), _JSON_WRITE_OPTIONS)).alias("data"))
     )
+
+
+def as_channel_messages(packed: DataFrame, channel: str = "events", offset_base: int = 0) -> DataFrame:
+    """Packed payloads as channel messages: ``offset, type, channel, data, received_at``.
+
+    The offset is ``offset_base`` plus the message id; the publish time is the
+    arrival time.
+    """
+    return packed.select(
+        (F.lit(int(offset_base)) + F.col("message_id")).alias("offset"),
+        F.lit(MESSAGE_TYPE).alias("type"),
+        F.lit(channel).alias("channel"),
+        F.col("data"),
+        F.current_timestamp().alias("received_at"),
+    )
+
+
+def publish_messages(
+    events: DataFrame, folder: str, max_events: int = 10_000, channel: str = "events", offset_base: int = 0
+) -> None:
+    """Pack ``events`` and land them as new message files in ``folder``.
+
+    Files are appended (never overwriting); each appears at job commit, so a
+    message stream reading ``folder`` picks them up as new files.  Offsets are
+    unique within one call; successive calls pass an ``offset_base`` above the
+    previous offsets.
+    """
+    packed = encode_events(events, max_events)
+    as_channel_messages(packed, channel, offset_base).write.mode("append").parquet(folder)

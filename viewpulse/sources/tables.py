@@ -62,3 +62,22 @@ def prior_country_daynight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def applied_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "applied_batches")
+
+
+def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Events from Parquet or JSON-lines files at ``path`` with the declared event schema.
+
+    JSON input may omit ``batch_id`` (it is then null) and may hold extra
+    fields (ignored); single quotes and ``NaN`` are accepted.
+    """
+    if fmt == "parquet":
+        return spark.read.schema(VIEW_EVENT_SCHEMA).parquet(path)
+    if fmt == "json":
+        return (
+            spark.read.schema(VIEW_EVENT_SCHEMA)
+            .option("allowSingleQuotes", "true")
+            .option("allowNonNumericNumbers", "true")
+            .option("mode", "PERMISSIVE")
+            .json(path)
+        )
+    raise ValueError(f"unsupported event format {fmt!r}")
