@@ -62,10 +62,34 @@ def test_running_statistics_equal_batch_and_survive_restart(spark, odd_dir, land
     assert _sorted(store.read().country_daynight) == _sorted(seeded.read().country_daynight)
     rejects = decode_messages(TB.view_messages(spark, odd_dir)).rejects
     assert _sorted(quarantine.read()) == _sorted(rejects)
+    _check_with_sql(spark, odd_dir, store.read().publisher_report(), scratch)
     doc = document.read().collect()[0]
     assert len(doc["statistics"]["top_n_publisher_by_count"]["data"]) == 10
 
 
+def _check_with_sql(spark, odd_dir, report, scratch):
+    """Stored totals plus the decoded events, computed by DuckDB from the merge statements."""
+    import duckdb
+
+    from viewpulse.plans import declarative_sql as Q
+
+    events_path = f"{scratch}/decoded_events"
+    _events_batch(spark, odd_dir).withColumn("batch_id", F.lit(0).cast("bigint")).write.parquet(events_path)
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    con.sql(f"CREATE VIEW view_events AS SELECT * FROM read_parquet('{events_path}/*.parquet')")
+    for t in ("prior_publisher_totals", "prior_publisher_clips"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    vt = dict(con.sql(Q.MERGE_VIEWABLE_TIME_SQL).fetchall())
+    n = dict(con.sql(Q.MERGE_PUBLISHER_COUNTS_SQL).fetchall())
+    clips = {r[0]: r[2] for r in con.sql(Q.MERGE_CLIP_SETS_SQL).fetchall()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in report.collect()}
+    keys = set(vt) | set(clips)
+    assert set(got) == keys
+    for k in keys:
+        assert got[k] == (vt.get(k, 0.0), n.get(k, 0), clips.get(k, 0)), k
+
+
 def test_ingest_lands_every_event_once(spark, odd_dir, landed_messages, scratch):
     landed = EpochLog(spark, f"{scratch}/events", LANDED_SCHEMA)
     quarantine = EpochLog(spark, f"{scratch}/quarantine", J.REJECTS_SCHEMA)
