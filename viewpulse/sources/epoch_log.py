@@ -1,29 +1,20 @@
 """An append-only table written once per streaming epoch, exactly once on read.
 
-Each epoch's rows go to a fresh folder and a marker ``(epoch, folder)`` is
-appended.  A replayed epoch (after a failure) writes another folder and
-marker; readers take one folder per epoch, the newest, so a row is never
-read twice and nothing is ever deleted.  The marker list has one row per
-epoch, bounded by the number of micro-batches, not by the data.
+Each epoch's rows go to a fresh folder ``<root>/<epoch>-<tag>``, finished
+when Spark writes its ``_SUCCESS``.  A replayed epoch (after a failure)
+writes another folder with the same rows; readers take one finished folder
+per epoch, so a row is never read twice, and nothing is ever deleted.  The
+folder list has one entry per epoch, bounded by the number of micro-batches,
+not by the data.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MARKER = T.StructType(
-    [
-        T.StructField("epoch", T.LongType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("written_at", T.DoubleType()),
-    ]
-)
+from viewpulse.sources.storage import Folder, version_name, version_of
 
 
 class EpochLog:
@@ -31,22 +22,23 @@ class EpochLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._folder = Folder(spark, self.root)
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("errorifexists").parquet(
-            folder
-        )
-        marker = self.spark.createDataFrame([(int(epoch), folder, time.time())], _MARKER)
-        marker.coalesce(1).write.mode("append").json(f"{self.root}/markers")
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        df.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{version_name(epoch)}")
+
+    def folders(self) -> list[str]:
+        """One finished folder per epoch (the newest when an epoch was replayed)."""
+        newest: dict[int, tuple[int, str]] = {}
+        for name, mtime in self._folder.complete_children():
+            epoch = version_of(name)
+            if epoch not in newest or (mtime, name) > newest[epoch]:
+                newest[epoch] = (mtime, name)
+        return [f"{self.root}/{name}" for _, (_, name) in sorted(newest.items())]
 
     def read(self) -> DataFrame:
-        try:
-            markers = self.spark.read.schema(_MARKER).json(f"{self.root}/markers")
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-        newest = markers.groupBy("epoch").agg(F.max_by("folder", "written_at").alias("folder"))
-        folders = [r["folder"] for r in newest.collect()]
+        folders = self.folders()
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

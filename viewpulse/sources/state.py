@@ -4,34 +4,35 @@ The running state is three tables (publisher totals, publisher/clip pairs and
 country day/night counts) plus a log of the delivery batches folded into
 them.  All four are replaced together:
 
-1. each table is written under a fresh version folder
-   ``<root>/versions/<uuid>/<table>``;
-2. one marker row is appended to ``<root>/commits``, naming the version
-   number, its folder, the batch ids it applied, the time zone and the update
-   time.
-
-Readers use the marker with the greatest version number, so they see either
-the old state or the new one, never a mix.  A crash before the marker leaves
-an unreferenced folder that no reader looks at.  Nothing is ever deleted or
-overwritten, and one writer per state folder is assumed (a streaming query
-and its checkpoint give exactly that).
-
-Idempotency: a delivery batch whose id is in the log, or not above the
-``skip_through`` mark left by a reset, changes nothing; a streaming
+1. the four tables are written (concurrently) under a fresh version folder
+   ``<root>/versions/<version>-<tag>/<table>``;
+2. one small JSON marker ``<root>/commits/<version>-<tag>.json`` is written
+   atomically (temporary file, then rename), naming the folder, the batch
+   ids it applied, the whole applied-batch list, the time zone and the
+   update time.
+
+Readers use the marker with the greatest version, found with one directory
+listing, so they see either the old state or the new one, never a mix.  A
+crash before the marker leaves an unreferenced folder that no reader looks
+at.  Nothing is ever deleted or overwritten, and one writer per state folder
+is assumed (a streaming query and its checkpoint give exactly that).
+
+Idempotency: a delivery batch whose id is in the applied list, or not above
+the ``skip_through`` mark left by a reset, changes nothing; a streaming
 micro-batch whose epoch is not above the last committed epoch changes
-nothing.  Retries are therefore safe.
+nothing.  Retries are therefore safe.  The applied list grows with the number
+of delivery batches, not with their size, and filters new events with a
+plain ``isin`` that reaches the scan.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewpulse.operators import merge as M
 from viewpulse.operators.statistics import pairs_with_placeholders
@@ -42,23 +43,10 @@ from viewpulse.schema import (
     PUBLISHER_CLIPS_SCHEMA,
     PUBLISHER_TOTALS_SCHEMA,
 )
+from viewpulse.sources.storage import Folder, version_name, version_of
 
 TABLES = ("publisher_totals", "publisher_clips", "country_daynight", "applied_batches")
 
-MARKER_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("batch_ids", T.ArrayType(T.LongType())),
-        T.StructField("last_batch_id", T.LongType()),
-        T.StructField("skip_through", T.LongType()),
-        T.StructField("epoch", T.LongType()),
-        T.StructField("tz", T.StringType()),
-        T.StructField("updated_at", T.DoubleType()),
-        T.StructField("reset", T.BooleanType()),
-    ]
-)
-
 _SCHEMAS = {
     "publisher_totals": PUBLISHER_TOTALS_SCHEMA,
     "publisher_clips": PUBLISHER_CLIPS_SCHEMA,
@@ -80,6 +68,36 @@ class Commit:
     tz: str
     updated_at: float
     reset: bool
+    applied: tuple[int, ...] = ()
+
+    def as_json(self) -> dict:
+        return {
+            "version": self.version,
+            "folder": self.folder,
+            "batch_ids": list(self.batch_ids),
+            "last_batch_id": self.last_batch_id,
+            "skip_through": self.skip_through,
+            "epoch": self.epoch,
+            "tz": self.tz,
+            "updated_at": self.updated_at,
+            "reset": self.reset,
+            "applied": list(self.applied),
+        }
+
+    @staticmethod
+    def from_json(d: dict) -> "Commit":
+        return Commit(
+            version=int(d["version"]),
+            folder=d.get("folder"),
+            batch_ids=tuple(d.get("batch_ids") or ()),
+            last_batch_id=d.get("last_batch_id"),
+            skip_through=d.get("skip_through"),
+            epoch=d.get("epoch"),
+            tz=d.get("tz") or "UTC",
+            updated_at=float(d.get("updated_at") or 0.0),
+            reset=bool(d.get("reset")),
+            applied=tuple(d.get("applied") or ()),
+        )
 
 
 @dataclass(frozen=True)
@@ -107,34 +125,16 @@ class RunningTotalsStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits = Folder(spark, f"{self.root}/commits")
 
     # -- reading ---------------------------------------------------------------
-    def _markers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/commits")
-        except AnalysisException:
-            return None
-
     def last_commit(self) -> Commit | None:
-        """The newest marker; a single row is brought to the driver."""
-        markers = self._markers()
-        if markers is None:
-            return None
-        rows = markers.orderBy(F.col("version").desc(), F.col("updated_at").desc(), F.col("folder").desc()).limit(1).collect()
-        if not rows:
+        """The newest marker (one directory listing and one small file read)."""
+        markers = [n for n, _ in self._commits.children() if n.endswith(".json")]
+        if not markers:
             return None
-        r = rows[0]
-        return Commit(
-            version=int(r["version"]),
-            folder=r["folder"],
-            batch_ids=tuple(r["batch_ids"] or ()),
-            last_batch_id=r["last_batch_id"],
-            skip_through=r["skip_through"],
-            epoch=r["epoch"],
-            tz=r["tz"] or "UTC",
-            updated_at=float(r["updated_at"] or 0.0),
-            reset=bool(r["reset"]),
-        )
+        newest = max(markers, key=lambda n: (version_of(n), n))
+        return Commit.from_json(self._commits.read_json(newest))
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], _SCHEMAS[name])
@@ -159,13 +159,22 @@ class RunningTotalsStore:
         epoch: int | None = None,
         skip_through: int | None = None,
         reset: bool = False,
+        applied: list[int] | None = None,
     ) -> Commit:
-        folder = f"{self.root}/versions/{uuid.uuid4().hex}"
-        for name in TABLES:
-            df = tables[name].select(*[F.col(f.name).cast(f.dataType) for f in _SCHEMAS[name].fields])
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        version = (previous.version + 1) if previous else 0
+        name = version_name(version)
+        folder = f"{self.root}/versions/{name}"
+
+        def write(table: str) -> None:
+            df = tables[table].select(*[F.col(f.name).cast(f.dataType) for f in _SCHEMAS[table].fields])
+            df.write.mode("errorifexists").parquet(f"{folder}/{table}")
+
+        # The four tables are independent jobs; submitting them together lets
+        # Spark schedule their stages side by side.
+        with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+            list(pool.map(write, TABLES))
         commit = Commit(
-            version=(previous.version + 1) if previous else 0,
+            version=version,
             folder=folder,
             batch_ids=tuple(sorted(batch_ids)),
             last_batch_id=max(batch_ids) if batch_ids else (previous.last_batch_id if previous else None),
@@ -174,24 +183,9 @@ class RunningTotalsStore:
             tz=tz,
             updated_at=time.time(),
             reset=reset,
+            applied=tuple(sorted(applied if applied is not None else (previous.applied if previous else ()))),
         )
-        marker = self.spark.createDataFrame(
-            [
-                (
-                    commit.version,
-                    commit.folder,
-                    list(commit.batch_ids),
-                    commit.last_batch_id,
-                    commit.skip_through,
-                    commit.epoch,
-                    commit.tz,
-                    commit.updated_at,
-                    commit.reset,
-                )
-            ],
-            MARKER_SCHEMA,
-        )
-        marker.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+        self._commits.write_json(f"{name}.json", commit.as_json())
         return commit
 
     def initialize(
@@ -216,8 +210,8 @@ class RunningTotalsStore:
             "country_daynight": M.stored_country_counts(prior_country),
             "applied_batches": log,
         }
-        ids = [int(r[0]) for r in log.select(BATCH_ID).collect()]
-        return self._commit(tables, None, ids, tz)
+        ids = sorted(int(r[0]) for r in log.select(BATCH_ID).collect())
+        return self._commit(tables, None, ids, tz, applied=ids)
 
     def _fold(self, state: State, fresh: DataFrame, tz: str) -> dict[str, DataFrame]:
         return {
@@ -229,9 +223,12 @@ class RunningTotalsStore:
     def pending(self, events: DataFrame, state: State | None = None) -> DataFrame:
         """Rows of ``events`` whose delivery batch has not been applied yet."""
         state = state or self.read()
-        fresh = events.join(state.applied_batches.select(BATCH_ID), BATCH_ID, "left_anti")
-        if state.commit is not None and state.commit.skip_through is not None:
-            fresh = fresh.where(F.col(BATCH_ID) > F.lit(state.commit.skip_through))
+        commit = state.commit
+        fresh = events
+        if commit is not None and commit.applied:
+            fresh = fresh.where(~F.col(BATCH_ID).isin(list(commit.applied)))
+        if commit is not None and commit.skip_through is not None:
+            fresh = fresh.where(F.col(BATCH_ID) > F.lit(commit.skip_through))
         return fresh
 
     def apply_batches(self, events: DataFrame, tz: str = "UTC") -> Commit | None:
@@ -253,7 +250,8 @@ class RunningTotalsStore:
             BATCH_ID, now.alias("committed_at"), F.lit(tz).alias("tz")
         )
         tables["applied_batches"] = state.applied_batches.unionByName(new_log)
-        return self._commit(tables, state.commit, ids, tz)
+        applied = sorted(set(state.commit.applied if state.commit else ()) | set(ids))
+        return self._commit(tables, state.commit, ids, tz, applied=applied)
 
     def apply_epoch(self, events: DataFrame, epoch: int, tz: str = "UTC") -> Commit | None:
         """Fold one streaming micro-batch, identified by its epoch id.
@@ -277,9 +275,8 @@ class RunningTotalsStore:
         state = self.read()
         prev = state.commit
         known = [i for i in ((prev.last_batch_id if prev else None), (prev.skip_through if prev else None)) if i is not None]
-        logged = state.applied_batches.agg(F.max(BATCH_ID)).collect()[0][0]
-        if logged is not None:
-            known.append(int(logged))
+        if prev is not None and prev.applied:
+            known.append(max(prev.applied))
         tables = {name: self._empty(name) for name in TABLES}
         tables["applied_batches"] = state.applied_batches
         return self._commit(tables, prev, [], tz, skip_through=max(known) if known else None, reset=True)

@@ -1,27 +1,18 @@
-"""A table replaced as a whole by writing a new version and appending a marker.
+"""A table replaced as a whole by writing a new version folder.
 
-Writers never delete or overwrite: each write goes to a fresh folder and a
-marker row naming it is appended to ``<root>/markers``.  Readers take the folder of the newest marker, so a
-reader sees one complete version, and a crashed write is simply never named.
+Each write goes to ``<root>/<version>-<tag>``; Spark marks a finished write
+with ``_SUCCESS``.  Readers take the finished folder with the greatest
+version, found with one directory listing, so a reader sees one complete
+version and a crashed write is never read.  Nothing is deleted or
+overwritten.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MARKER = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("written_at", T.DoubleType()),
-    ]
-)
+from viewpulse.sources.storage import Folder, version_name, version_of
 
 
 class VersionedTable:
@@ -30,14 +21,13 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._folder = Folder(spark, self.root)
 
-    def _latest(self) -> tuple[int, str] | None:
-        try:
-            markers = self.spark.read.schema(_MARKER).json(f"{self.root}/markers")
-        except AnalysisException:
+    def _latest(self) -> str | None:
+        done = self._folder.complete_children()
+        if not done:
             return None
-        rows = markers.orderBy(F.col("version").desc(), F.col("written_at").desc()).limit(1).collect()
-        return (int(rows[0]["version"]), rows[0]["folder"]) if rows else None
+        return max(done, key=lambda nt: (version_of(nt[0]), nt[1], nt[0]))[0]
 
     def write(self, df: DataFrame, version: int | None = None) -> str:
         """Write ``df`` as the new current version; returns its folder.
@@ -45,13 +35,11 @@ class VersionedTable:
         ``version`` (for example a streaming epoch) orders versions; by default
         it is one more than the newest.
         """
-        latest = self._latest()
         if version is None:
-            version = (latest[0] + 1) if latest else 0
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+            latest = self._latest()
+            version = version_of(latest) + 1 if latest else 0
+        folder = f"{self.root}/{version_name(version)}"
         df.write.mode("errorifexists").parquet(folder)
-        marker = self.spark.createDataFrame([(int(version), folder, time.time())], _MARKER)
-        marker.coalesce(1).write.mode("append").json(f"{self.root}/markers")
         return folder
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
@@ -60,4 +48,4 @@ class VersionedTable:
         if latest is None:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(latest[1])
+        return reader.parquet(f"{self.root}/{latest}")
