@@ -63,8 +63,10 @@ def test_running_statistics_equal_batch_and_survive_restart(spark, odd_dir, land
     rejects = decode_messages(TB.view_messages(spark, odd_dir)).rejects
     assert _sorted(quarantine.read()) == _sorted(rejects)
     _check_with_sql(spark, odd_dir, store.read().publisher_report(), scratch)
-    doc = document.read().collect()[0]
-    assert len(doc["statistics"]["top_n_publisher_by_count"]["data"]) == 10
+    doc = document.read()
+    top = doc.where("section = 'top_n_publisher_by_count'").orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, 11))
+    assert doc.where("section = 'viewable_time_sum_per_publisher'").count() == store.read().publisher_totals.count()
 
 
 def _check_with_sql(spark, odd_dir, report, scratch):

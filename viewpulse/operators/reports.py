@@ -1,15 +1,19 @@
-"""Reports: statistics nested as lists of records, and the statistics document.
+"""Reports: records round trips, leaderboards and the statistics document.
 
-Two document layouts are produced:
+``to_records`` nests a statistic as one sorted array of records and
+``from_records`` expands it back; it is meant for bounded statistics such as
+the per-country day/night counts (two rows per country).
 
-* the records layout, where each statistic is a sorted list of records;
-* the map layout, where statistics are keyed by publisher or country, the
-  clip sets are comma-joined and the day/night counts sit side by side.
+The statistics document comes in two layouts:
 
-A document holds a whole statistic in one row, so it is an export for modest
-key counts; the per-key state tables stay the primary output.  Lists are
-built with ``collect_list`` after the statistic is aggregated (one row per
-key), and sorted so that the document does not depend on partitioning.
+* the records layout, each statistic as records (publisher totals, the
+  ranked top N with its leaderboard string, clip sets, country counts);
+* the map layout, keyed by publisher or country, with comma-joined clips and
+  day and night side by side.
+
+Both are long tables, one row per record with a ``section`` column, so the
+document never gathers a whole statistic into one row or one task; written
+as JSON lines, it is a folder of part files that any reader can stream.
 """
 
 from __future__ import annotations
@@ -63,7 +67,42 @@ def _stamp(update_time: float | None) -> Column:
     return (F.unix_micros(F.current_timestamp()) / F.lit(1e6)).cast("double")
 
 
-def statistics_document(
+RECORD_COLUMNS = (
+    ("section", "string"),
+    ("publisher_id", "string"),
+    ("viewable_time", "double"),
+    ("count", "bigint"),
+    ("rank", "int"),
+    ("publishers", "string"),
+    ("unique_clips", "array<string>"),
+    ("unique_clips_count", "bigint"),
+    ("country", "string"),
+    ("daynight", "string"),
+)
+
+MAP_RECORD_COLUMNS = (
+    ("section", "string"),
+    ("key", "string"),
+    ("viewable_time", "double"),
+    ("count", "bigint"),
+    ("rank", "int"),
+    ("publishers", "string"),
+    ("clips", "string"),
+    ("unique_clips_count", "bigint"),
+    ("day", "bigint"),
+    ("night", "bigint"),
+)
+
+
+def _section(df: DataFrame, name: str, columns: tuple[tuple[str, str], ...], **values: Column) -> DataFrame:
+    """Rows of one section, every column of the document present (null where unused)."""
+    cols = [F.lit(name).alias("section")]
+    for col, dtype in columns[1:]:
+        cols.append((values[col] if col in values else F.lit(None)).cast(dtype).alias(col))
+    return df.select(*cols)
+
+
+def statistics_records(
     viewable_time: DataFrame,
     counts: DataFrame,
     clip_sets: DataFrame,
@@ -71,52 +110,37 @@ def statistics_document(
     n: int = 10,
     update_time: float | None = None,
 ) -> DataFrame:
-    """The statistics document in the records layout, one row.
-
-    ``statistics`` holds ``viewable_time_sum_per_publisher``,
-    ``top_n_publisher_by_count`` (``data``: the top ``n`` in rank order,
-    ``publishers``: their comma-joined ids), ``unique_clips_count_per_publisher``
-    and ``clips_count_per_country_day_night``; ``last_update_timestamp`` is the
-    epoch time of the update.  Each section is a one-row aggregate and the four
-    are zipped by a key-less union of one-row frames.
+    """The statistics document in the records layout, one row per record.
+
+    ``section`` names the statistic: ``viewable_time_sum_per_publisher``,
+    ``top_n_publisher_by_count`` (the top ``n`` with their rank, each row
+    also carrying the comma-joined leaderboard), ``unique_clips_count_per_publisher``
+    and ``clips_count_per_country_day_night``.  Every row carries
+    ``last_update_timestamp``.  The document stays a distributed table: no
+    statistic is gathered into one row, whatever the number of publishers.
     """
     top = top_n(counts, n)
-    vt = viewable_time.agg(
-        F.array_sort(F.collect_list(F.struct(PUBLISHER_ID, "viewable_time"))).alias("s")
-    ).select(F.lit(0).alias("_k"), F.col("s").alias("viewable_time_sum_per_publisher"))
-    tp = top.agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", PUBLISHER_ID, "count"))),
-            lambda x: F.struct(x[PUBLISHER_ID].alias(PUBLISHER_ID), x["count"].alias("count")),
-        ).alias("data"),
-        F.coalesce(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("rank", PUBLISHER_ID))), lambda x: x[PUBLISHER_ID]),
-                ",",
-            ),
-            F.lit(""),
-        ).alias("publishers"),
-    ).select(F.lit(0).alias("_k"), F.struct("data", "publishers").alias("top_n_publisher_by_count"))
-    cs = clip_sets.select(
-        PUBLISHER_ID, "unique_clips", F.size("unique_clips").cast("bigint").alias("unique_clips_count")
-    ).agg(F.array_sort(F.collect_list(F.struct(PUBLISHER_ID, "unique_clips", "unique_clips_count"))).alias("s"))
-    cs = cs.select(F.lit(0).alias("_k"), F.col("s").alias("unique_clips_count_per_publisher"))
-    cc = country_counts.agg(
-        F.array_sort(F.collect_list(F.struct(COUNTRY, "daynight", "count"))).alias("s")
-    ).select(F.lit(0).alias("_k"), F.col("s").alias("clips_count_per_country_day_night"))
-    doc = vt.join(tp, "_k").join(cs, "_k").join(cc, "_k")
-    return doc.select(
-        F.struct(
-            "viewable_time_sum_per_publisher",
-            "top_n_publisher_by_count",
-            "unique_clips_count_per_publisher",
-            "clips_count_per_country_day_night",
-        ).alias("statistics"),
-        _stamp(update_time).alias("last_update_timestamp"),
-    )
-
-
-def statistics_map_document(
+    board = leaderboard(top).select("publishers")
+    col = F.col
+    parts = [
+        _section(viewable_time, "viewable_time_sum_per_publisher", RECORD_COLUMNS,
+                 publisher_id=col(PUBLISHER_ID), viewable_time=col("viewable_time")),
+        _section(top.select("rank", PUBLISHER_ID, "count", board.scalar().alias("publishers")),
+                 "top_n_publisher_by_count", RECORD_COLUMNS,
+                 publisher_id=col(PUBLISHER_ID), count=col("count"), rank=col("rank"), publishers=col("publishers")),
+        _section(clip_sets, "unique_clips_count_per_publisher", RECORD_COLUMNS,
+                 publisher_id=col(PUBLISHER_ID), unique_clips=col("unique_clips"),
+                 unique_clips_count=F.size("unique_clips")),
+        _section(country_counts, "clips_count_per_country_day_night", RECORD_COLUMNS,
+                 country=col(COUNTRY), daynight=col("daynight"), count=col("count")),
+    ]
+    doc = parts[0]
+    for p in parts[1:]:
+        doc = doc.unionByName(p)
+    return doc.withColumn("last_update_timestamp", _stamp(update_time))
+
+
+def statistics_map_records(
     viewable_time: DataFrame,
     counts: DataFrame,
     clip_sets: DataFrame,
@@ -124,48 +148,28 @@ def statistics_map_document(
     n: int = 10,
     update_time: float | None = None,
 ) -> DataFrame:
-    """The statistics document in the map layout, one row.
+    """The statistics document in the map layout, one row per (section, key).
 
-    Viewable time is a map from publisher to total; clip sets are a map from
-    publisher to comma-joined clips with a second map of their counts; the
-    country counts are a map from country to ``struct<day, night>``.
+    Viewable time keyed by publisher; the top ``n`` with rank and the
+    leaderboard string; clips keyed by publisher as a comma-joined list with
+    their number; and day and night counts side by side keyed by country.
     """
     top = top_n(counts, n)
-
-    def as_map(df: DataFrame, key: str, value: Column) -> Column:
-        return F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(key), value))))
-
-    vt = viewable_time.agg(as_map(viewable_time, PUBLISHER_ID, F.col("viewable_time")).alias("m")).select(
-        F.lit(0).alias("_k"), F.col("m").alias("viewable_time_sum_per_publisher")
-    )
-    tp = top.agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", PUBLISHER_ID, "count"))),
-            lambda x: F.struct(x[PUBLISHER_ID].alias(PUBLISHER_ID), x["count"].alias("count")),
-        ).alias("data"),
-        F.coalesce(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("rank", PUBLISHER_ID))), lambda x: x[PUBLISHER_ID]),
-                ",",
-            ),
-            F.lit(""),
-        ).alias("publishers"),
-    ).select(F.lit(0).alias("_k"), F.struct("data", "publishers").alias("top_n_publisher_by_count"))
+    board = leaderboard(top).select("publishers")
     cl = clip_list(clip_sets)
-    cs = cl.agg(
-        as_map(cl, PUBLISHER_ID, F.col("clips")).alias("data"),
-        as_map(cl, PUBLISHER_ID, F.col("unique_clips_count")).alias("counts"),
-    ).select(F.lit(0).alias("_k"), F.struct("data", "counts").alias("unique_clips_count_per_publisher"))
-    cc = country_pivot.agg(
-        as_map(country_pivot, COUNTRY, F.struct("day", "night")).alias("m")
-    ).select(F.lit(0).alias("_k"), F.col("m").alias("clips_count_per_country_day_night"))
-    doc = vt.join(tp, "_k").join(cs, "_k").join(cc, "_k")
-    return doc.select(
-        F.struct(
-            "viewable_time_sum_per_publisher",
-            "top_n_publisher_by_count",
-            "unique_clips_count_per_publisher",
-            "clips_count_per_country_day_night",
-        ).alias("statistics"),
-        _stamp(update_time).alias("last_update_timestamp"),
-    )
+    col = F.col
+    parts = [
+        _section(viewable_time, "viewable_time_sum_per_publisher", MAP_RECORD_COLUMNS,
+                 key=col(PUBLISHER_ID), viewable_time=col("viewable_time")),
+        _section(top.select("rank", PUBLISHER_ID, "count", board.scalar().alias("publishers")),
+                 "top_n_publisher_by_count", MAP_RECORD_COLUMNS,
+                 key=col(PUBLISHER_ID), count=col("count"), rank=col("rank"), publishers=col("publishers")),
+        _section(cl, "unique_clips_count_per_publisher", MAP_RECORD_COLUMNS,
+                 key=col(PUBLISHER_ID), clips=col("clips"), unique_clips_count=col("unique_clips_count")),
+        _section(country_pivot, "clips_count_per_country_day_night", MAP_RECORD_COLUMNS,
+                 key=col(COUNTRY), day=col("day"), night=col("night")),
+    ]
+    doc = parts[0]
+    for p in parts[1:]:
+        doc = doc.unionByName(p)
+    return doc.withColumn("last_update_timestamp", _stamp(update_time))

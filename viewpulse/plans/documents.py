@@ -1,9 +1,8 @@
 """The statistics document over all events, in the records and the map layout.
 
-The document puts each statistic in one row, so it suits modest key counts;
-it is built from the aggregated statistics (one row per key), never from raw
-events, and its lists and maps are sorted so that it does not depend on
-partitioning.
+Both layouts are long tables, one row per record with a ``section`` column,
+built from the aggregated statistics (one row per key), so the document
+stays distributed however many publishers there are.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from viewpulse.sources.tables import view_events
 def statistics_document(
     spark: SparkSession, tables_dir: str, n: int = 10, tz: str = "UTC", update_time: float | None = None
 ) -> DataFrame:
-    """One row: ``statistics`` (four sections in the records layout) and ``last_update_timestamp``."""
+    """The records layout: one row per record of the four statistics, with the update time."""
     events = view_events(spark, tables_dir)
-    return RP.statistics_document(
+    return RP.statistics_records(
         S.viewable_time_per_publisher(events),
         S.event_count_per_publisher(events),
         S.clip_set_per_publisher(events),
@@ -33,9 +32,9 @@ def statistics_document(
 def statistics_map_document(
     spark: SparkSession, tables_dir: str, n: int = 10, tz: str = "UTC", update_time: float | None = None
 ) -> DataFrame:
-    """One row: ``statistics`` keyed by publisher and country, and ``last_update_timestamp``."""
+    """The map layout: one row per (section, key), with the update time."""
     events = view_events(spark, tables_dir)
-    return RP.statistics_map_document(
+    return RP.statistics_map_records(
         S.viewable_time_per_publisher(events),
         S.event_count_per_publisher(events),
         S.clip_set_per_publisher(events),

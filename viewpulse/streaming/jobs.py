@@ -66,7 +66,8 @@ def running_statistics(
     """Fold decoded channel messages into the running totals, one commit per epoch.
 
     Undecodable payloads go to ``quarantine`` with their offset; after each
-    commit the statistics document is rewritten to ``document``.
+    commit the statistics document (records layout, one row per record) is
+    written as the new version of ``document``.
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
@@ -78,7 +79,7 @@ def running_statistics(
             if commit is not None and document is not None:
                 state = store.read()
                 totals = state.totals_report()
-                doc = RP.statistics_document(
+                doc = RP.statistics_records(
                     totals.select(PUBLISHER_ID, "viewable_time"),
                     totals.select(PUBLISHER_ID, "count"),
                     S.clip_sets_from_pairs(state.publisher_clips),
