@@ -25,8 +25,12 @@ def _land(df, folder, parts, key):
     return folder
 
 
+def _norm(v):
+    return "NaN" if isinstance(v, float) and v != v else v
+
+
 def _sorted(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
 
 
 @pytest.fixture(scope="module")
@@ -125,15 +129,19 @@ def test_native_aggregates_equal_batch(spark, odd_dir, landed_messages, scratch,
     agg = stream_events.where(F.col(PUBLISHER_ID).isNotNull()).select(PUBLISHER_ID, "clip").dropDuplicates(
         [PUBLISHER_ID, "clip"]
     ).groupBy(PUBLISHER_ID).agg(F.count("clip").alias("unique_clips_count"))
-    out = VersionedTable(spark, f"{scratch}/out")
-    J.run_to_end(J.aggregate_stream(agg, out, f"{scratch}/ckpt"))
-    assert _sorted(out.read()) == _sorted(S.clip_count_per_publisher(events))
+    log = EpochLog(spark, f"{scratch}/updates", J.update_log_schema(agg))
+    J.run_to_end(J.aggregate_updates(agg, log, f"{scratch}/ckpt"))
+    if files_per_trigger == 1:
+        # Update mode: later epochs rewrite only the publishers they touched.
+        per_epoch = log.read().groupBy("epoch").count().collect()
+        assert len(per_epoch) > 1
+    assert _sorted(J.latest_values(log.read(), [PUBLISHER_ID])) == _sorted(S.clip_count_per_publisher(events))
 
     counts = stream_events.where(F.col(PUBLISHER_ID).isNotNull()).groupBy(PUBLISHER_ID).agg(
         F.count("event_id").alias("count")
     )
     top = VersionedTable(spark, f"{scratch}/top")
-    J.run_to_end(J.aggregate_stream(counts, top, f"{scratch}/ckpt2", lambda df: R.top_n(df, 10)))
+    J.run_to_end(J.top_n_updates(counts, top, f"{scratch}/ckpt2", 10))
     assert _sorted(top.read()) == _sorted(R.top_n(S.event_count_per_publisher(events), 10))
 
 
@@ -145,3 +153,23 @@ def test_latest_message_top_does_not_depend_on_the_split(spark, odd_dir, landed_
         out = VersionedTable(spark, f"{scratch}/out{n}")
         J.run_to_end(J.latest_message_top(message_stream(spark, landed_messages, n), out, f"{scratch}/ckpt{n}"))
         assert _sorted(out.read().select("rank", PUBLISHER_ID, "count")) == want
+
+
+def test_registered_stream_jobs_equal_batch(spark, odd_dir):
+    from viewpulse.operators import sketches as SK
+    from viewpulse.plans import streams as ST
+
+    events = _events_batch(spark, odd_dir)
+    assert _sorted(ST.streaming_viewable_time(spark, odd_dir)) == _sorted(S.viewable_time_per_publisher(events))
+    assert _sorted(ST.streaming_top_publishers(spark, odd_dir)) == _sorted(R.top_n(S.event_count_per_publisher(events), 10))
+    assert _sorted(ST.streaming_clip_count(spark, odd_dir)) == _sorted(S.clip_count_per_publisher(events))
+    assert _sorted(ST.streaming_clip_sets(spark, odd_dir)) == _sorted(S.clip_set_per_publisher(events))
+    assert _sorted(ST.streaming_country_daynight(spark, odd_dir)) == _sorted(S.country_daynight_counts(events))
+    approx = {r[0]: r[1] for r in ST.streaming_approx_clip_count(spark, odd_dir).collect()}
+    exact = {r[0]: r[1] for r in S.clip_count_per_publisher(events).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - e) <= max(2, 0.25 * e) for k, e in exact.items())
+    assert approx == {r[0]: r[1] for r in SK.approx_clip_count_per_publisher(events).collect()}
+    landed = ST.message_ingest_stream(spark, odd_dir)
+    assert landed.columns == ["offset", "position", "received_at", *EVENT_FIELDS]
+    assert _sorted(landed.select("offset", "position", *EVENT_FIELDS)) == _sorted(events)

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from viewpulse.functions.measures import exact_amount, total_to_double
 from viewpulse.functions.time import daynight
-from viewpulse.operators import ranking as R
 from viewpulse.operators.sketches import HLL_LG_K
 from viewpulse.plans.incremental import seeded_store
 from viewpulse.schema import CLIP, COUNTRY, DAYNIGHT, EVENT_ID, PUBLISHER_ID, TIMESTAMP, VIEWABLE_TIME
@@ -81,19 +80,12 @@ def message_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.read()
 
 
-def _aggregate(spark: SparkSession, job: str, aggregate: DataFrame, finish) -> DataFrame:
+def _latest(spark: SparkSession, job: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+    """Run ``aggregate`` over the whole stream in update mode and read each key's newest value."""
     run = run_folder(spark, job)
-    out = VersionedTable(spark, f"{run}/output")
-    J.run_to_end(J.aggregate_stream(aggregate, out, f"{run}/checkpoint", finish))
-    result = out.read()
-    if result is None:
-        return finish_empty(spark, aggregate, finish)
-    return result
-
-
-def finish_empty(spark: SparkSession, aggregate: DataFrame, finish) -> DataFrame:
-    """The output of a stream that saw no data: the finished, empty aggregate."""
-    return finish(spark.createDataFrame([], aggregate.schema))
+    log = EpochLog(spark, f"{run}/updates", J.update_log_schema(aggregate))
+    J.run_to_end(J.aggregate_updates(aggregate, log, f"{run}/checkpoint"))
+    return J.latest_values(log.read(), keys)
 
 
 def streaming_viewable_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,21 +96,25 @@ def streaming_viewable_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(PUBLISHER_ID)
         .agg(F.sum(exact_amount(VIEWABLE_TIME)).alias("_t"))
     )
-    return _aggregate(
-        spark, "streaming_viewable_time", agg,
-        lambda df: df.select(PUBLISHER_ID, total_to_double("_t").alias(VIEWABLE_TIME)),
-    )
+    latest = _latest(spark, "streaming_viewable_time", agg, [PUBLISHER_ID])
+    return latest.select(PUBLISHER_ID, total_to_double("_t").alias(VIEWABLE_TIME))
 
 
 def streaming_top_publishers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """All-time top ``n`` publishers by event count over the message stream."""
-    agg = (
+    counts = (
         _events(spark, tables_dir)
         .where(F.col(PUBLISHER_ID).isNotNull())
         .groupBy(PUBLISHER_ID)
         .agg(F.count(EVENT_ID).alias("count"))
     )
-    return _aggregate(spark, "streaming_top_publishers", agg, lambda df: R.top_n(df, n))
+    run = run_folder(spark, "streaming_top_publishers")
+    out = VersionedTable(spark, f"{run}/output")
+    J.run_to_end(J.top_n_updates(counts, out, f"{run}/checkpoint", n))
+    result = out.read()
+    if result is None:
+        return spark.createDataFrame([], "rank int, publisher_id string, count bigint")
+    return result
 
 
 def streaming_clip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +127,7 @@ def streaming_clip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(PUBLISHER_ID)
         .agg(F.count(CLIP).alias("unique_clips_count"))
     )
-    return _aggregate(spark, "streaming_clip_count", agg, lambda df: df)
+    return _latest(spark, "streaming_clip_count", agg, [PUBLISHER_ID])
 
 
 def streaming_clip_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,10 +138,8 @@ def streaming_clip_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(PUBLISHER_ID)
         .agg(F.collect_set(CLIP).alias("_clips"))
     )
-    return _aggregate(
-        spark, "streaming_clip_sets", agg,
-        lambda df: df.select(PUBLISHER_ID, F.array_sort("_clips").alias("unique_clips")),
-    )
+    latest = _latest(spark, "streaming_clip_sets", agg, [PUBLISHER_ID])
+    return latest.select(PUBLISHER_ID, F.array_sort("_clips").alias("unique_clips"))
 
 
 def streaming_country_daynight(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
@@ -157,7 +151,7 @@ def streaming_country_daynight(spark: SparkSession, tables_dir: str, tz: str = "
         .groupBy(COUNTRY, DAYNIGHT)
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return _aggregate(spark, "streaming_country_daynight", agg, lambda df: df)
+    return _latest(spark, "streaming_country_daynight", agg, [COUNTRY, DAYNIGHT])
 
 
 def streaming_approx_clip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,11 +162,9 @@ def streaming_approx_clip_count(spark: SparkSession, tables_dir: str) -> DataFra
         .groupBy(PUBLISHER_ID)
         .agg(F.hll_sketch_agg(CLIP, HLL_LG_K).alias("sketch"))
     )
-    return _aggregate(
-        spark, "streaming_approx_clip_count", agg,
-        lambda df: df.select(
-            PUBLISHER_ID, F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias("approx_clips")
-        ),
+    latest = _latest(spark, "streaming_approx_clip_count", agg, [PUBLISHER_ID])
+    return latest.select(
+        PUBLISHER_ID, F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias("approx_clips")
     )
 
 

@@ -8,10 +8,10 @@ Two kinds of streaming job:
   committed together, once per epoch; a replayed epoch is recognised by its
   id and changes nothing, so a restart from the checkpoint neither loses nor
   double-counts a message.
-* **Single statistics** (``aggregate_stream``): a native streaming
-  aggregation whose state lives in Spark's state store (RocksDB-backed when
-  the session selects that provider).  ``complete`` output is written as one
-  whole version per epoch.
+* **Single statistics** (``aggregate_updates``, ``top_n_updates``): a native
+  streaming aggregation whose state lives in Spark's state store
+  (RocksDB-backed when the session selects that provider), run in ``update``
+  mode so that each epoch writes only the keys it changed.
 
 There is no watermark anywhere: event time only labels day or night, so late
 and out-of-order events always count.
@@ -19,8 +19,6 @@ and out-of-order events always count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,19 +120,54 @@ def ingest_messages(
     return _start(messages.writeStream.foreachBatch(land), checkpoint, trigger)
 
 
-def aggregate_stream(
-    aggregate: DataFrame,
-    output: VersionedTable,
-    checkpoint: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda df: df,
-    trigger: dict | None = None,
+def aggregate_updates(
+    aggregate: DataFrame, log: EpochLog, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Run a streaming aggregation in ``update`` mode, appending changed rows per epoch.
+
+    Each epoch writes only the keys whose value changed (with the epoch id)
+    to ``log``; ``latest_values`` reads the current value of every key.  The
+    cost of an epoch grows with the keys it touched, not with all keys ever
+    seen.
+    """
+
+    def publish(changed: DataFrame, epoch: int) -> None:
+        log.write(changed.withColumn("epoch", F.lit(epoch).cast("bigint")), epoch)
+
+    return _start(aggregate.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
+
+
+def update_log_schema(aggregate: DataFrame) -> T.StructType:
+    """The schema of an update log: the aggregate's columns plus ``epoch``."""
+    return T.StructType(aggregate.schema.fields + [T.StructField("epoch", T.LongType())])
+
+
+def latest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest value of every key in an update log (combined map-side per key)."""
+    values = [c for c in updates.columns if c not in keys and c != "epoch"]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def top_n_updates(
+    counts: DataFrame, output: VersionedTable, checkpoint: str, n: int = 10, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode, writing ``finish(result)`` each epoch."""
+    """Keep the all-time top ``n`` of a streaming per-publisher count.
+
+    Counts only grow, so a publisher in the top ``n`` after an epoch either
+    changed in that epoch or was already in the previous top ``n``: each epoch
+    ranks the previous top ``n`` together with the changed publishers only.
+    """
 
-    def publish(result: DataFrame, epoch: int) -> None:
-        output.write(finish(result), epoch)
+    def publish(changed: DataFrame, epoch: int) -> None:
+        fresh = changed.select(PUBLISHER_ID, "count")
+        previous = output.read()
+        if previous is not None:
+            fresh = previous.select(PUBLISHER_ID, "count").unionByName(fresh)
+        best = fresh.groupBy(PUBLISHER_ID).agg(F.max("count").alias("count"))
+        output.write(R.top_n(best, n), epoch)
 
-    return _start(aggregate.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 
 
 def latest_message_top(
