@@ -173,3 +173,28 @@ def test_registered_stream_jobs_equal_batch(spark, odd_dir):
     landed = ST.message_ingest_stream(spark, odd_dir)
     assert landed.columns == ["offset", "position", "received_at", *EVENT_FIELDS]
     assert _sorted(landed.select("offset", "position", *EVENT_FIELDS)) == _sorted(events)
+
+
+def test_crash_between_tables_and_marker_then_restart(spark, odd_dir, landed_messages, scratch):
+    store = seeded_store(spark, odd_dir, f"{scratch}/state")
+    quarantine = EpochLog(spark, f"{scratch}/quarantine", J.REJECTS_SCHEMA)
+    ckpt = f"{scratch}/checkpoint"
+    real_write = store._commits.write_json
+    calls = {"n": 0}
+
+    def crash_on_third_marker(name, value):
+        # Simulated failure: the process dies after writing the tables of the
+        # third commit but before its marker.
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("simulated crash before the commit marker")
+        real_write(name, value)
+
+    store._commits.write_json = crash_on_third_marker
+    with pytest.raises(Exception):
+        J.run_to_end(J.running_statistics(message_stream(spark, landed_messages, 1), store, ckpt, quarantine))
+    store._commits.write_json = real_write
+    J.run_to_end(J.running_statistics(message_stream(spark, landed_messages, 1), store, ckpt, quarantine))
+    _check_with_sql(spark, odd_dir, store.read().publisher_report(), scratch)
+    rejects = decode_messages(TB.view_messages(spark, odd_dir)).rejects
+    assert _sorted(quarantine.read()) == _sorted(rejects)
