@@ -4,8 +4,12 @@ The running state is three tables (publisher totals, publisher/clip pairs and
 country day/night counts) plus a log of the delivery batches folded into
 them.  All four are replaced together:
 
-1. the four tables are written (concurrently) under a fresh version folder
-   ``<root>/versions/<version>-<tag>/<table>``;
+1. the tables are written (concurrently) under a fresh version folder
+   ``<root>/versions/<version>-<tag>/<table>``; publisher totals, country
+   counts and the batch log are rewritten whole (one row per key), while
+   the publisher/clip pairs are an append-only list of segments: a commit
+   writes only the pairs not stored yet, and when the list grows past a
+   limit, one commit writes a single compacted segment instead;
 2. one small JSON marker ``<root>/commits/<version>-<tag>.json`` is written
    atomically (temporary file, then rename), naming the folder, the batch
    ids it applied, the whole applied-batch list, the time zone and the
@@ -46,6 +50,13 @@ from viewpulse.schema import (
 from viewpulse.sources.storage import Folder, version_name, version_of
 
 TABLES = ("publisher_totals", "publisher_clips", "country_daynight", "applied_batches")
+WHOLE_TABLES = ("publisher_totals", "country_daynight", "applied_batches")
+
+# Segments of the pair state before a commit compacts them into one.
+PAIR_SEGMENT_LIMIT = 32
+# New pairs of one commit up to this many rows are broadcast to find the
+# ones already stored (a semi-join that only scans the stored pairs).
+BROADCAST_PAIRS_LIMIT = 2_000_000
 
 _SCHEMAS = {
     "publisher_totals": PUBLISHER_TOTALS_SCHEMA,
@@ -69,6 +80,7 @@ class Commit:
     updated_at: float
     reset: bool
     applied: tuple[int, ...] = ()
+    pair_segments: tuple[str, ...] = ()
 
     def as_json(self) -> dict:
         return {
@@ -82,6 +94,7 @@ class Commit:
             "updated_at": self.updated_at,
             "reset": self.reset,
             "applied": list(self.applied),
+            "pair_segments": list(self.pair_segments),
         }
 
     @staticmethod
@@ -97,6 +110,7 @@ class Commit:
             updated_at=float(d.get("updated_at") or 0.0),
             reset=bool(d.get("reset")),
             applied=tuple(d.get("applied") or ()),
+            pair_segments=tuple(d.get("pair_segments") or ()),
         )
 
 
@@ -122,10 +136,19 @@ class State:
 class RunningTotalsStore:
     """Running totals kept under ``root`` (any Hadoop-compatible path)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        pair_segment_limit: int = PAIR_SEGMENT_LIMIT,
+        broadcast_pairs_limit: int = BROADCAST_PAIRS_LIMIT,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.pair_segment_limit = pair_segment_limit
+        self.broadcast_pairs_limit = broadcast_pairs_limit
         self._commits = Folder(spark, f"{self.root}/commits")
+        self._cached: list[DataFrame] = []
 
     # -- reading ---------------------------------------------------------------
     def last_commit(self) -> Commit | None:
@@ -140,6 +163,10 @@ class RunningTotalsStore:
         return self.spark.createDataFrame([], _SCHEMAS[name])
 
     def _table(self, commit: Commit | None, name: str) -> DataFrame:
+        if name == "publisher_clips":
+            if commit is None or not commit.pair_segments:
+                return self._empty(name)
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(*commit.pair_segments)
         if commit is None or commit.folder is None:
             return self._empty(name)
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{commit.folder}/{name}")
@@ -160,19 +187,30 @@ class RunningTotalsStore:
         skip_through: int | None = None,
         reset: bool = False,
         applied: list[int] | None = None,
+        pairs: tuple[DataFrame | None, tuple[str, ...]] = (None, ()),
     ) -> Commit:
+        """Write the tables and the new pair segment, then the marker.
+
+        ``pairs`` is ``(segment, kept)``: the pairs to write as a new segment
+        (or ``None``) and the earlier segments that stay in the state.
+        """
         version = (previous.version + 1) if previous else 0
         name = version_name(version)
         folder = f"{self.root}/versions/{name}"
+        segment, kept = pairs
+        jobs = {t: tables[t] for t in WHOLE_TABLES}
+        if segment is not None:
+            jobs["publisher_clips"] = segment
 
         def write(table: str) -> None:
-            df = tables[table].select(*[F.col(f.name).cast(f.dataType) for f in _SCHEMAS[table].fields])
+            df = jobs[table].select(*[F.col(f.name).cast(f.dataType) for f in _SCHEMAS[table].fields])
             df.write.mode("errorifexists").parquet(f"{folder}/{table}")
 
-        # The four tables are independent jobs; submitting them together lets
+        # The tables are independent jobs; submitting them together lets
         # Spark schedule their stages side by side.
-        with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
-            list(pool.map(write, TABLES))
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            list(pool.map(write, jobs))
+        segments = tuple(kept) + ((f"{folder}/publisher_clips",) if segment is not None else ())
         commit = Commit(
             version=version,
             folder=folder,
@@ -184,8 +222,11 @@ class RunningTotalsStore:
             updated_at=time.time(),
             reset=reset,
             applied=tuple(sorted(applied if applied is not None else (previous.applied if previous else ()))),
+            pair_segments=segments,
         )
         self._commits.write_json(f"{name}.json", commit.as_json())
+        while self._cached:
+            self._cached.pop().unpersist()
         return commit
 
     def initialize(
@@ -206,19 +247,43 @@ class RunningTotalsStore:
         log = applied.where(F.col(BATCH_ID).isNotNull()).dropDuplicates([BATCH_ID])
         tables = {
             "publisher_totals": M.stored_publisher_totals(prior_totals),
-            "publisher_clips": M.stored_clip_pairs(prior_clips).distinct().transform(pairs_with_placeholders),
             "country_daynight": M.stored_country_counts(prior_country),
             "applied_batches": log,
         }
+        seed_pairs = M.stored_clip_pairs(prior_clips).distinct().transform(pairs_with_placeholders)
         ids = sorted(int(r[0]) for r in log.select(BATCH_ID).collect())
-        return self._commit(tables, None, ids, tz, applied=ids)
+        return self._commit(tables, None, ids, tz, applied=ids, pairs=(seed_pairs, ()))
 
-    def _fold(self, state: State, fresh: DataFrame, tz: str) -> dict[str, DataFrame]:
-        return {
+    def _fold(self, state: State, fresh: DataFrame, tz: str) -> tuple[dict[str, DataFrame], tuple]:
+        tables = {
             "publisher_totals": M.merge_publisher_totals(state.publisher_totals, fresh),
-            "publisher_clips": M.merge_clip_pairs(state.publisher_clips, fresh),
             "country_daynight": M.merge_country_counts(state.country_daynight, fresh, tz),
         }
+        return tables, self._new_pairs(state, fresh)
+
+    def _new_pairs(self, state: State, fresh: DataFrame) -> tuple[DataFrame | None, tuple[str, ...]]:
+        """The pair segment to write and the segments kept.
+
+        Usually only the pairs not stored yet are written: the new distinct
+        pairs (broadcast when their count is within the limit) pick out the
+        stored pairs they repeat with a semi-join that scans the stored
+        segments without shuffling them.  Past the segment limit, all pairs
+        are written as one compacted segment.
+        """
+        kept = state.commit.pair_segments if state.commit else ()
+        new_pairs = (
+            fresh.where(F.col("publisher_id").isNotNull() & F.col("clip").isNotNull())
+            .select("publisher_id", "clip")
+            .distinct()
+        )
+        if len(kept) + 1 > self.pair_segment_limit:
+            compacted = state.publisher_clips.unionByName(new_pairs).distinct().transform(pairs_with_placeholders)
+            return compacted, ()
+        new_pairs = new_pairs.persist()
+        self._cached.append(new_pairs)
+        probe = F.broadcast(new_pairs) if new_pairs.count() <= self.broadcast_pairs_limit else new_pairs
+        repeated = state.publisher_clips.join(probe, ["publisher_id", "clip"], "left_semi")
+        return new_pairs.join(repeated, ["publisher_id", "clip"], "left_anti"), tuple(kept)
 
     def pending(self, events: DataFrame, state: State | None = None) -> DataFrame:
         """Rows of ``events`` whose delivery batch has not been applied yet."""
@@ -244,14 +309,14 @@ class RunningTotalsStore:
         ids = sorted(int(r[0]) for r in fresh.select(BATCH_ID).distinct().collect())
         if not ids:
             return None
-        tables = self._fold(state, fresh, tz)
+        tables, pairs = self._fold(state, fresh, tz)
         now = F.current_timestamp()
         new_log = self.spark.createDataFrame([(i,) for i in ids], "batch_id bigint").select(
             BATCH_ID, now.alias("committed_at"), F.lit(tz).alias("tz")
         )
         tables["applied_batches"] = state.applied_batches.unionByName(new_log)
         applied = sorted(set(state.commit.applied if state.commit else ()) | set(ids))
-        return self._commit(tables, state.commit, ids, tz, applied=applied)
+        return self._commit(tables, state.commit, ids, tz, applied=applied, pairs=pairs)
 
     def apply_epoch(self, events: DataFrame, epoch: int, tz: str = "UTC") -> Commit | None:
         """Fold one streaming micro-batch, identified by its epoch id.
@@ -262,9 +327,9 @@ class RunningTotalsStore:
         state = self.read()
         if state.commit is not None and state.commit.epoch is not None and epoch <= state.commit.epoch:
             return None
-        tables = self._fold(state, events, tz)
+        tables, pairs = self._fold(state, events, tz)
         tables["applied_batches"] = state.applied_batches
-        return self._commit(tables, state.commit, [], tz, epoch=epoch)
+        return self._commit(tables, state.commit, [], tz, epoch=epoch, pairs=pairs)
 
     def reset(self, tz: str = "UTC") -> Commit:
         """Commit empty totals, keeping the batch log and a skip mark at its maximum.
@@ -277,6 +342,6 @@ class RunningTotalsStore:
         known = [i for i in ((prev.last_batch_id if prev else None), (prev.skip_through if prev else None)) if i is not None]
         if prev is not None and prev.applied:
             known.append(max(prev.applied))
-        tables = {name: self._empty(name) for name in TABLES}
+        tables = {name: self._empty(name) for name in WHOLE_TABLES}
         tables["applied_batches"] = state.applied_batches
         return self._commit(tables, prev, [], tz, skip_through=max(known) if known else None, reset=True)
