@@ -37,6 +37,7 @@ CASES = {
     "country_daynight_views_tz": (C.country_daynight_views_tz, Q.COUNTRY_DAYNIGHT_VIEWS_TZ_SQL),
     "country_daynight_pivot": (C.country_daynight_pivot, Q.COUNTRY_DAYNIGHT_PIVOT_SQL),
     "records_roundtrip": (C.records_roundtrip, Q.COUNTRY_DAYNIGHT_VIEWS_SQL),
+    "cumulative_country_daynight": (C.cumulative_country_daynight, Q.CUMULATIVE_COUNTRY_DAYNIGHT_SQL),
     "merge_viewable_time": (I.merge_viewable_time, Q.MERGE_VIEWABLE_TIME_SQL),
     "merge_publisher_counts": (I.merge_publisher_counts, Q.MERGE_PUBLISHER_COUNTS_SQL),
     "merge_clip_sets": (I.merge_clip_sets, Q.MERGE_CLIP_SETS_SQL),

@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "country_daynight_views_tz": countries.country_daynight_views_tz,
     "country_daynight_pivot": countries.country_daynight_pivot,
     "records_roundtrip": countries.records_roundtrip,
+    "cumulative_country_daynight": countries.cumulative_country_daynight,
     "merge_viewable_time": incremental.merge_viewable_time,
     "merge_publisher_counts": incremental.merge_publisher_counts,
     "merge_clip_sets": incremental.merge_clip_sets,

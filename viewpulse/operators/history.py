@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.measures import amount_total, total_to_double
+from viewpulse.functions.time import daynight
 from viewpulse.operators.ranking import _check_n, top_n_per_group
-from viewpulse.schema import BATCH_ID, EVENT_ID, PUBLISHER_ID, VIEWABLE_TIME
+from viewpulse.schema import BATCH_ID, COUNTRY, DAYNIGHT, EVENT_ID, PUBLISHER_ID, TIMESTAMP, VIEWABLE_TIME
 
 
 def batch_publisher_partials(events: DataFrame) -> DataFrame:
@@ -48,6 +49,20 @@ def cumulative_publisher_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def cumulative_country_daynight(events: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``batch_id, country, daynight, count``: views over batches <= batch_id.
+
+    One row per (batch, country, daynight) where that pair has views in the
+    batch; the running sum per pair is ordered by batch.
+    """
+    labelled = events.select(BATCH_ID, COUNTRY, daynight(TIMESTAMP, tz).alias(DAYNIGHT)).where(
+        F.col(COUNTRY).isNotNull() & F.col(DAYNIGHT).isNotNull()
+    )
+    per_batch = labelled.groupBy(BATCH_ID, COUNTRY, DAYNIGHT).agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy(COUNTRY, DAYNIGHT).orderBy(BATCH_ID).rowsBetween(Window.unboundedPreceding, 0)
+    return per_batch.select(BATCH_ID, COUNTRY, DAYNIGHT, F.sum("count").over(w).cast("bigint").alias("count"))
+
+
 def top_publishers_per_batch(events: DataFrame, n: int = 10) -> DataFrame:
     """``batch_id, rank, publisher_id, count``: the top ``n`` within each batch."""
     counts = events.where(F.col(PUBLISHER_ID).isNotNull()).groupBy(BATCH_ID, PUBLISHER_ID).agg(

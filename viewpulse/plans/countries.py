@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.functions.time import daynight, wall_time
+from viewpulse.operators import history as H
 from viewpulse.operators import reports as RP
 from viewpulse.operators import statistics as S
 from viewpulse.schema import EVENT_ID, TIMESTAMP
@@ -42,6 +43,11 @@ def country_daynight_pivot(spark: SparkSession, tables_dir: str, tz: str = "UTC"
     )
 
 
+def cumulative_country_daynight(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Views per country and day/night as they stood after each delivery batch."""
+    return H.cumulative_country_daynight(view_events(spark, tables_dir), tz)
+
+
 def records_roundtrip(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
     """The country statistic nested as a list of records and expanded back."""
     counts = S.country_daynight_counts(view_events(spark, tables_dir), tz)

@@ -144,6 +144,15 @@ FROM (SELECT country, {_ROME_LABEL} AS daynight FROM view_events)
 WHERE country IS NOT NULL AND daynight IS NOT NULL GROUP BY country, daynight
 """
 
+CUMULATIVE_COUNTRY_DAYNIGHT_SQL = f"""
+SELECT batch_id, country, daynight,
+       CAST(sum(n) OVER (PARTITION BY country, daynight ORDER BY batch_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS "count"
+FROM (SELECT batch_id, country, daynight, count(*) AS n
+      FROM (SELECT batch_id, country, {_UTC_LABEL} AS daynight FROM view_events)
+      WHERE country IS NOT NULL AND daynight IS NOT NULL GROUP BY batch_id, country, daynight)
+"""
+
 COUNTRY_DAYNIGHT_PIVOT_SQL = f"""
 SELECT country, count(*) FILTER (WHERE daynight = 'day') AS "day",
        count(*) FILTER (WHERE daynight = 'night') AS night
