@@ -55,3 +55,9 @@ def test_global_rank_reads_one_materialized_sort(spark, sf001):
     # Both the numbering and the partition sizes read the same checkpointed rows.
     assert plan.count("Scan ExistingRDD") == 2
     assert "rangepartitioning" not in plan
+
+
+def test_heavy_hitters_summarise_once(spark, sf001):
+    plan = _plan(P.approx_top_publishers(spark, sf001))
+    assert plan.count("MapInPandas") == 1
+    assert "TakeOrderedAndProject" in plan

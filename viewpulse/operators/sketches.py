@@ -20,11 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewpulse.operators.ranking import top_n
 from viewpulse.schema import CLIP, EVENT_ID, PUBLISHER_ID
 
 # log2 of the number of HLL buckets: 2**12 buckets, about 1.6% relative error.
@@ -107,14 +106,25 @@ def approx_top_publishers(events: DataFrame, k: int = 10, eps: float = 0.001) ->
     """
     if not 0 < eps < 1:
         raise ValueError("eps must be in (0, 1)")
+    if k < 0:
+        raise ValueError(f"k must be zero or positive, got {k}")
     capacity = max(int(np.ceil(1.0 / eps)), k)
     keys = events.where(F.col(PUBLISHER_ID).isNotNull() & F.col(EVENT_ID).isNotNull()).select(
         F.col(PUBLISHER_ID).alias("key")
     )
     summaries = keys.mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("key").agg(F.sum("counter").alias("counter"))
-    # The sum of every task's subtractions is the common overcount bound; it is
-    # the same for all publishers, so it is added after the top k is chosen.
-    slack = merged.where(F.col("key").isNull()).select(F.coalesce(F.sum("counter"), F.lit(0)))
-    best = top_n(merged.where(F.col("key").isNotNull()).withColumnRenamed("key", PUBLISHER_ID), k, count_col="counter")
-    return best.select("rank", PUBLISHER_ID, (F.col("counter") + slack.scalar()).cast("bigint").alias("est_count"))
+    # One pass: the row with a null key (the sum of every task's subtractions,
+    # the common overcount bound) sorts first, followed by the k best
+    # publishers; the bound is then added to those at most k rows.
+    best = merged.orderBy(F.col("key").isNull().desc(), F.col("counter").desc(), F.col("key").asc()).limit(k + 1)
+    slack = F.max(F.when(F.col("key").isNull(), F.col("counter"))).over(Window.partitionBy())
+    estimates = best.select("key", "counter", F.coalesce(slack, F.lit(0)).alias("_slack")).where(
+        F.col("key").isNotNull()
+    )
+    ranked = estimates.select(
+        F.row_number().over(Window.orderBy(F.col("counter").desc(), F.col("key").asc())).cast("int").alias("rank"),
+        F.col("key").alias(PUBLISHER_ID),
+        (F.col("counter") + F.col("_slack")).cast("bigint").alias("est_count"),
+    )
+    return ranked

@@ -40,7 +40,10 @@ def merged_top_publishers(spark: SparkSession, tables_dir: str, n: int = TOP_N)
 def merge_clip_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored clip sets united with the clips of new events, recounted."""
     stored = M.stored_clip_pairs(TB.prior_publisher_clips(spark, tables_dir))
-    pairs = M.merge_clip_pairs(stored, TB.view_events(spark, tables_dir))
+    fresh = TB.view_events(spark, tables_dir).where(F.col(PUBLISHER_ID).isNotNull()).select(PUBLISHER_ID, "clip")
+    # Distinct pairs, null clips included: collect_list skips them, so a
+    # publisher with no clip gets an empty set without a separate pass.
+    pairs = stored.unionByName(fresh).distinct()
     return S.clip_sets_from_pairs(pairs).select(
         PUBLISHER_ID, "unique_clips", F.size("unique_clips").cast("bigint").alias("unique_clips_count")
     )
