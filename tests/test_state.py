@@ -102,3 +102,13 @@ def test_pair_segments_append_and_compact(spark, sf001, scratch):
         assert pairs.count() == pairs.distinct().count()
     assert sizes == [1, 2, 3, 4, 1, 2, 3, 4, 1]
     assert _report(store.read()) == _one_shot(events.where("batch_id < 9"))
+
+
+def test_one_commit_per_batch_equals_one_commit(spark, sf001, scratch):
+    events = TB.view_events(spark, sf001).where("batch_id < 5")
+    per_batch = RunningTotalsStore(spark, f"{scratch}/a")
+    last = per_batch.apply_batches(events, one_commit_per_batch=True)
+    assert last.version == 4 and last.batch_ids == (4,)
+    together = RunningTotalsStore(spark, f"{scratch}/b")
+    assert together.apply_batches(events).batch_ids == (0, 1, 2, 3, 4)
+    assert _report(per_batch.read()) == _report(together.read()) == _one_shot(events)

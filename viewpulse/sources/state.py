@@ -296,19 +296,25 @@ class RunningTotalsStore:
             fresh = fresh.where(F.col(BATCH_ID) > F.lit(commit.skip_through))
         return fresh
 
-    def apply_batches(self, events: DataFrame, tz: str = "UTC") -> Commit | None:
+    def apply_batches(self, events: DataFrame, tz: str = "UTC", one_commit_per_batch: bool = False) -> Commit | None:
         """Fold every not-yet-applied delivery batch of ``events`` into the totals.
 
-        All pending batches are folded in one new version (the result equals
-        applying them one at a time in ascending order, since every merge is
-        a sum or a union).  Returns the new commit, or ``None`` when nothing
-        was pending.
+        By default all pending batches are folded in one new version (the
+        result equals applying them one at a time in ascending order, since
+        every merge is a sum or a union).  With ``one_commit_per_batch`` each
+        pending batch gets its own version, in ascending batch id.  Returns
+        the last new commit, or ``None`` when nothing was pending.
         """
         state = self.read()
         fresh = self.pending(events, state)
         ids = sorted(int(r[0]) for r in fresh.select(BATCH_ID).distinct().collect())
         if not ids:
             return None
+        if one_commit_per_batch and len(ids) > 1:
+            commit = None
+            for batch in ids:
+                commit = self.apply_batches(events.where(F.col(BATCH_ID) == F.lit(batch)), tz)
+            return commit
         tables, pairs = self._fold(state, fresh, tz)
         now = F.current_timestamp()
         new_log = self.spark.createDataFrame([(i,) for i in ids], "batch_id bigint").select(
