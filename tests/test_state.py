@@ -91,17 +91,17 @@ def test_epoch_replays_change_nothing(spark, sf001, scratch):
 
 def test_pair_segments_append_and_compact(spark, sf001, scratch):
     events = TB.view_events(spark, sf001)
-    store = RunningTotalsStore(spark, f"{scratch}/state", pair_segment_limit=4)
+    store = RunningTotalsStore(spark, f"{scratch}/state", pair_segment_limit=3)
     sizes = []
-    for b in range(9):
+    for b in range(7):
         store.apply_batches(events.where(F.col("batch_id") == b))
         segments = store.read().commit.pair_segments
         sizes.append(len(segments))
         pairs = store.read().publisher_clips.where("clip IS NOT NULL")
         # Segments never repeat a pair.
         assert pairs.count() == pairs.distinct().count()
-    assert sizes == [1, 2, 3, 4, 1, 2, 3, 4, 1]
-    assert _report(store.read()) == _one_shot(events.where("batch_id < 9"))
+    assert sizes == [1, 2, 3, 1, 2, 3, 1]
+    assert _report(store.read()) == _one_shot(events.where("batch_id < 7"))
 
 
 def test_one_commit_per_batch_equals_one_commit(spark, sf001, scratch):

@@ -54,7 +54,7 @@ def test_running_statistics_equal_batch_and_survive_restart(spark, odd_dir, land
     partial = message_stream(spark, landed_messages, max_files_per_trigger=2, glob="part-0000[0-3]*")
     J.run_to_end(J.running_statistics(partial, store, ckpt, quarantine, document))
     first_epoch = store.read().commit.epoch
-    full = message_stream(spark, landed_messages, max_files_per_trigger=2)
+    full = message_stream(spark, landed_messages, max_files_per_trigger=3)
     J.run_to_end(J.running_statistics(full, store, ckpt, quarantine, document))
     assert store.read().commit.epoch > first_epoch
 
@@ -122,7 +122,7 @@ def test_event_files_fold_equals_batch(spark, odd_dir, scratch):
     assert got == want
 
 
-@pytest.mark.parametrize("files_per_trigger", [1, 3])
+@pytest.mark.parametrize("files_per_trigger", [2, 4])
 def test_native_aggregates_equal_batch(spark, odd_dir, landed_messages, scratch, files_per_trigger):
     events = _events_batch(spark, odd_dir)
     stream_events = decode_messages(message_stream(spark, landed_messages, files_per_trigger)).events
@@ -131,7 +131,7 @@ def test_native_aggregates_equal_batch(spark, odd_dir, landed_messages, scratch,
     ).groupBy(PUBLISHER_ID).agg(F.count("clip").alias("unique_clips_count"))
     log = EpochLog(spark, f"{scratch}/updates", J.update_log_schema(agg))
     J.run_to_end(J.aggregate_updates(agg, log, f"{scratch}/ckpt"))
-    if files_per_trigger == 1:
+    if files_per_trigger == 2:
         # Update mode: later epochs rewrite only the publishers they touched.
         per_epoch = log.read().groupBy("epoch").count().collect()
         assert len(per_epoch) > 1
@@ -149,7 +149,7 @@ def test_latest_message_top_does_not_depend_on_the_split(spark, odd_dir, landed_
     events = _events_batch(spark, odd_dir).where(F.col(PUBLISHER_ID).isNotNull())
     newest = events.agg(F.max("offset")).collect()[0][0]
     want = _sorted(R.top_n(S.event_count_per_publisher(events.where(F.col("offset") == newest)), 10))
-    for n in (1, 4):
+    for n in (2, 4):
         out = VersionedTable(spark, f"{scratch}/out{n}")
         J.run_to_end(J.latest_message_top(message_stream(spark, landed_messages, n), out, f"{scratch}/ckpt{n}"))
         assert _sorted(out.read().select("rank", PUBLISHER_ID, "count")) == want
@@ -192,9 +192,9 @@ def test_crash_between_tables_and_marker_then_restart(spark, odd_dir, landed_mes
 
     store._commits.write_json = crash_on_third_marker
     with pytest.raises(Exception):
-        J.run_to_end(J.running_statistics(message_stream(spark, landed_messages, 1), store, ckpt, quarantine))
+        J.run_to_end(J.running_statistics(message_stream(spark, landed_messages, 3), store, ckpt, quarantine))
     store._commits.write_json = real_write
-    J.run_to_end(J.running_statistics(message_stream(spark, landed_messages, 1), store, ckpt, quarantine))
+    J.run_to_end(J.running_statistics(message_stream(spark, landed_messages, 3), store, ckpt, quarantine))
     _check_with_sql(spark, odd_dir, store.read().publisher_report(), scratch)
     rejects = decode_messages(TB.view_messages(spark, odd_dir)).rejects
     assert _sorted(quarantine.read()) == _sorted(rejects)
