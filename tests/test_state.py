@@ -112,3 +112,14 @@ def test_one_commit_per_batch_equals_one_commit(spark, sf001, scratch):
     together = RunningTotalsStore(spark, f"{scratch}/b")
     assert together.apply_batches(events).batch_ids == (0, 1, 2, 3, 4)
     assert _report(per_batch.read()) == _report(together.read()) == _one_shot(events)
+
+
+def test_empty_epochs_commit_nothing(spark, sf001, scratch):
+    events = TB.view_events(spark, sf001)
+    store = RunningTotalsStore(spark, f"{scratch}/state")
+    store.apply_epoch(events.where("batch_id = 0"), 0)
+    version = store.read().commit.version
+    assert store.apply_epoch(events.limit(0), 1) is None
+    assert store.read().commit.version == version
+    store.apply_epoch(events.where("batch_id = 1"), 2)
+    assert _report(store.read()) == _one_shot(events.where("batch_id <= 1"))

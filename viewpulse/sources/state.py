@@ -328,11 +328,14 @@ class RunningTotalsStore:
         """Fold one streaming micro-batch, identified by its epoch id.
 
         An epoch at or below the last committed epoch is a replay and changes
-        nothing.
+        nothing; an epoch without events commits nothing.
         """
         state = self.read()
         if state.commit is not None and state.commit.epoch is not None and epoch <= state.commit.epoch:
             return None
+        if events.isEmpty():
+            # Nothing to fold (control messages or rejects only): no new version.
+            return None
         tables, pairs = self._fold(state, events, tz)
         tables["applied_batches"] = state.applied_batches
         return self._commit(tables, state.commit, [], tz, epoch=epoch, pairs=pairs)
