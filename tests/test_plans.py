@@ -61,3 +61,10 @@ def test_heavy_hitters_summarise_once(spark, sf001):
     plan = _plan(P.approx_top_publishers(spark, sf001))
     assert plan.count("MapInPandas") == 1
     assert "TakeOrderedAndProject" in plan
+
+
+def test_clip_pairs_scan_the_events_once(spark, sf001):
+    df = P.publisher_clip_pairs(spark, sf001)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final

@@ -60,8 +60,18 @@ def publisher_clip_pairs(events: DataFrame) -> DataFrame:
     A publisher with rows but no non-null clip keeps one ``(publisher_id,
     NULL)`` row so that it still reports zero clips.
     """
-    pairs = _with_publisher(events).select(PUBLISHER_ID, CLIP).distinct()
-    return pairs_with_placeholders(pairs)
+    pairs = _with_publisher(events).groupBy(PUBLISHER_ID, CLIP).agg(F.count(F.lit(1)).alias("_n"))
+    # Both branches read the aggregate's ``_n``: Catalyst then cannot push
+    # the null-clip test below the distinct in one branch only, the two
+    # branches keep one identical exchange, and the events are scanned once.
+    clips = pairs.where(F.col(CLIP).isNotNull() | (F.col("_n") < 0)).select(PUBLISHER_ID, CLIP)
+    empty = (
+        pairs.groupBy(PUBLISHER_ID)
+        .agg(F.count(F.when(F.col("_n") > 0, F.col(CLIP))).alias("_c"))
+        .where(F.col("_c") == 0)
+        .select(PUBLISHER_ID, F.lit(None).cast("string").alias(CLIP))
+    )
+    return clips.unionByName(empty)
 
 
 def pairs_with_placeholders(pairs: DataFrame) -> DataFrame:
