@@ -81,6 +81,7 @@ class Commit:
     reset: bool
     applied: tuple[int, ...] = ()
     pair_segments: tuple[str, ...] = ()
+    applied_folder: str | None = None
 
     def as_json(self) -> dict:
         return {
@@ -95,6 +96,7 @@ class Commit:
             "reset": self.reset,
             "applied": list(self.applied),
             "pair_segments": list(self.pair_segments),
+            "applied_folder": self.applied_folder,
         }
 
     @staticmethod
@@ -111,6 +113,7 @@ class Commit:
             reset=bool(d.get("reset")),
             applied=tuple(d.get("applied") or ()),
             pair_segments=tuple(d.get("pair_segments") or ()),
+            applied_folder=d.get("applied_folder"),
         )
 
 
@@ -167,6 +170,10 @@ class RunningTotalsStore:
             if commit is None or not commit.pair_segments:
                 return self._empty(name)
             return self.spark.read.schema(_SCHEMAS[name]).parquet(*commit.pair_segments)
+        if name == "applied_batches":
+            if commit is None or commit.applied_folder is None:
+                return self._empty(name)
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(commit.applied_folder)
         if commit is None or commit.folder is None:
             return self._empty(name)
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{commit.folder}/{name}")
@@ -198,9 +205,15 @@ class RunningTotalsStore:
         name = version_name(version)
         folder = f"{self.root}/versions/{name}"
         segment, kept = pairs
-        jobs = {t: tables[t] for t in WHOLE_TABLES}
+        # A batch log that did not change is not rewritten: the new marker
+        # names the folder of the previous one.
+        jobs = {t: tables[t] for t in WHOLE_TABLES if t in tables}
         if segment is not None:
             jobs["publisher_clips"] = segment
+        if "applied_batches" in jobs:
+            applied_folder = f"{folder}/applied_batches"
+        else:
+            applied_folder = previous.applied_folder if previous else None
 
         def write(table: str) -> None:
             df = jobs[table].select(*[F.col(f.name).cast(f.dataType) for f in _SCHEMAS[table].fields])
@@ -223,6 +236,7 @@ class RunningTotalsStore:
             reset=reset,
             applied=tuple(sorted(applied if applied is not None else (previous.applied if previous else ()))),
             pair_segments=segments,
+            applied_folder=applied_folder,
         )
         self._commits.write_json(f"{name}.json", commit.as_json())
         while self._cached:
@@ -337,7 +351,6 @@ class RunningTotalsStore:
             # Nothing to fold (control messages or rejects only): no new version.
             return None
         tables, pairs = self._fold(state, events, tz)
-        tables["applied_batches"] = state.applied_batches
         return self._commit(tables, state.commit, [], tz, epoch=epoch, pairs=pairs)
 
     def reset(self, tz: str = "UTC") -> Commit:
@@ -351,6 +364,5 @@ class RunningTotalsStore:
         known = [i for i in ((prev.last_batch_id if prev else None), (prev.skip_through if prev else None)) if i is not None]
         if prev is not None and prev.applied:
             known.append(max(prev.applied))
-        tables = {name: self._empty(name) for name in WHOLE_TABLES}
-        tables["applied_batches"] = state.applied_batches
+        tables = {name: self._empty(name) for name in ("publisher_totals", "country_daynight")}
         return self._commit(tables, prev, [], tz, skip_through=max(known) if known else None, reset=True)
