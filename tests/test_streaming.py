@@ -48,7 +48,7 @@ def _events_batch(spark, odd_dir):
 def test_running_statistics_equal_batch_and_survive_restart(spark, odd_dir, landed_messages, scratch):
     store = seeded_store(spark, odd_dir, f"{scratch}/state")
     quarantine = EpochLog(spark, f"{scratch}/quarantine", J.REJECTS_SCHEMA)
-    document = VersionedTable(spark, f"{scratch}/document")
+    document = VersionedTable(spark, f"{scratch}/document", fmt="json")
     ckpt = f"{scratch}/checkpoint"
     # First run sees only some files; the restart from the same checkpoint sees the rest.
     partial = message_stream(spark, landed_messages, max_files_per_trigger=2, glob="part-0000[0-3]*")

@@ -56,7 +56,7 @@ def running_statistics_stream(spark: SparkSession, tables_dir: str, tz: str = "U
     run = run_folder(spark, "running_statistics_stream")
     store = seeded_store(spark, tables_dir, f"{run}/state", tz)
     quarantine = EpochLog(spark, f"{run}/quarantine", J.REJECTS_SCHEMA)
-    document = VersionedTable(spark, f"{run}/document")
+    document = VersionedTable(spark, f"{run}/document", fmt="json")
     q = J.running_statistics(_messages(spark, tables_dir), store, f"{run}/checkpoint", quarantine, document, tz)
     J.run_to_end(q)
     return store.read().publisher_report()

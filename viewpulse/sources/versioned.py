@@ -16,11 +16,14 @@ from viewpulse.sources.storage import Folder, version_name, version_of
 
 
 class VersionedTable:
-    """A Parquet table at ``root`` whose readers always see one whole version."""
+    """A table at ``root`` (Parquet, or JSON lines for documents) whose readers see one whole version."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        if fmt not in ("parquet", "json"):
+            raise ValueError(f"unsupported format {fmt!r}")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
         self._folder = Folder(spark, self.root)
 
     def _latest(self) -> str | None:
@@ -39,7 +42,7 @@ class VersionedTable:
             latest = self._latest()
             version = version_of(latest) + 1 if latest else 0
         folder = f"{self.root}/{version_name(version)}"
-        df.write.mode("errorifexists").parquet(folder)
+        df.write.mode("errorifexists").format(self.fmt).save(folder)
         return folder
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
@@ -48,4 +51,4 @@ class VersionedTable:
         if latest is None:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(f"{self.root}/{latest}")
+        return reader.format(self.fmt).load(f"{self.root}/{latest}")
