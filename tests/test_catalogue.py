@@ -27,3 +27,11 @@ def test_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == 200_000
     assert large["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_cli_writes_a_job_result(spark, sf001, scratch):
+    out = f"{scratch}/top"
+    assert main(["top_publishers", sf001, out]) == 0
+    written = spark.read.parquet(out).orderBy("rank").collect()
+    assert [r["rank"] for r in written] == list(range(1, 11))
+    assert written[0]["count"] >= written[-1]["count"]
