@@ -123,3 +123,10 @@ def test_sorted_set_union_treats_null_as_empty(spark):
     df = spark.createDataFrame([(["b", None, "a"], None, ["c", "a"])], "x array<string>, y array<string>, z array<string>")
     assert df.select(sorted_set_union("x", "y", "z")).collect()[0][0] == ["a", "b", "c"]
     assert df.select(sorted_set_union("y")).collect()[0][0] == []
+
+
+def test_label_daynight_adds_the_label(golden):
+    labelled = S.label_daynight(golden).orderBy("event_id").select("event_id", "daynight").collect()
+    assert [r["daynight"] for r in labelled] == [
+        "night", "day", "day", "day", "night", "night", "day", "night", "night", "day"
+    ]
