@@ -14,7 +14,10 @@ links.  The steps:
    several components get the missing comparisons: each class outside the
    band's largest component with each class of another component.
 4. Candidates whose odd sketches are far from the required similarity are
-   dropped; the others are compared by their full sets.
+   dropped.  A second bitmap holds the parity of the whole shingle set; two of
+   them never differ in more bits than the sets in shingles, so it rules out
+   pairs without any error, most sharply for short texts.  What is left is
+   compared by the full sets.
 
 With 24 bands of 4 samples a pair at a similarity of 0.8 shares no band with a
 chance of 3 in a million, and more similar pairs less often still.
@@ -40,7 +43,7 @@ from viewpulse.llm.common import SequenceHash, WordHashes, Workspace, documents,
 from viewpulse.llm.components import connected_components
 
 BANDS, ROWS = 24, 4
-SKETCH_LONGS = 8
+SKETCH_LONGS, PARITY_LONGS = 8, 16
 CORPUS_SHINGLE_WORDS, PIPELINE_SHINGLE_WORDS = 4, 5
 
 
@@ -59,7 +62,7 @@ class Shingles:
         return np.unique(self.hash.of(words))
 
 
-_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
+_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>, parity array<long>"
 
 
 def _signatures(length: int):
@@ -68,9 +71,14 @@ def _signatures(length: int):
         factors = (mixed(np.arange(1, samples + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
         band_salt = mixed(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
         sample_salt = mixed(np.arange(2000, 2000 + samples, dtype=np.uint64))
-        shingles, bits = Shingles(length), 64 * SKETCH_LONGS
+        shingles = Shingles(length)
+
+        def parity(values: np.ndarray, longs: int) -> np.ndarray:
+            flips = np.bincount((values % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) & 1
+            return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
         for batch in batches:
-            n, sets, bands, sketches = [], [], [], []
+            n, sets, bands, sketches, parities = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 found = shingles.of(text)
                 n.append(len(found))
@@ -78,6 +86,7 @@ def _signatures(length: int):
                     sets.append((0, 0))
                     bands.append(None)
                     sketches.append(None)
+                    parities.append(None)
                     continue
                 least = np.full(samples, np.iinfo(np.uint64).max, np.uint64)
                 for i in range(0, len(found), 512):  # a block fits the processor's cache
@@ -88,11 +97,11 @@ def _signatures(length: int):
                 for column in least.reshape(BANDS, ROWS).T:
                     keys = mixed(keys ^ column)
                 bands.append(keys.view(np.int64))
-                flips = np.bincount((mixed(least ^ sample_salt) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-                sketches.append(np.packbits(flips.astype(np.uint8)).view(np.int64))
+                sketches.append(parity(mixed(least ^ sample_salt), SKETCH_LONGS))
+                parities.append(parity(found, PARITY_LONGS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), *(pa.array([s[i] for s in sets], pa.int64()) for i in (0, 1)), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+                [batch.column(0), pa.array(n, pa.int64()), *(pa.array([s[i] for s in sets], pa.int64()) for i in (0, 1)), *(pa.array(x, pa.list_(pa.int64())) for x in (bands, sketches, parities))],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch", "parity"])
 
     return run
 
@@ -106,8 +115,14 @@ def furthest_sketch_distance(similarity: float) -> int:
     return math.ceil(mean + 3 * math.sqrt(mean))
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.expr(" + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_LONGS)))
+def _may_be_linked(similarity: float) -> Column:
+    """Whether the bitmaps in the structs ``a_marks`` and ``b_marks`` allow the similarity."""
+    def differing(bitmap: str, longs: int) -> Column:
+        return F.expr(" + ".join(f"bit_count(a_marks.{bitmap}[{i}] ^ b_marks.{bitmap}[{i}])" for i in range(longs)))
+
+    hundredths = round(100 * similarity)
+    both = F.col("a_marks.n_shingles") + F.col("b_marks.n_shingles")
+    return (differing("parity", PARITY_LONGS) * (100 + hundredths) <= both * (100 - hundredths)) & (differing("sketch", SKETCH_LONGS) <= furthest_sketch_distance(similarity))
 
 
 def _confirm(length: int, similarity: float):
@@ -145,10 +160,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = PIPELINE_SHINGLE
     banded = heads.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where("n > 1")
     shared = work.save(banded.join(shared.select("band", "pivot"), "band"), "shared_bands")
-    sketches = work.save(heads.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch"), "sketches")
+    sketches = work.save(heads.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.struct("n_shingles", "sketch", "parity").alias("marks")), "sketches")
     # Texts move once; both rounds of comparisons read this part of them.
     involved = work.save(texts.join(sketches.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    furthest = furthest_sketch_distance(similarity)
+    possible = _may_be_linked(similarity)
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         a = involved.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
@@ -157,14 +172,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = PIPELINE_SHINGLE
         return work.save(both.mapInArrow(_confirm(shingle_words, similarity), "a long, b long"), name)
 
     def near(pairs: DataFrame) -> DataFrame:
-        a = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("a_sketch"))
-        b = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("b_sketch"))
-        return pairs.join(a, "a").join(b, "b").where(_distance("a_sketch", "b_sketch") <= furthest).select("a", "b")
+        a = sketches.select(F.col("doc_id").alias("a"), F.col("marks").alias("a_marks"))
+        b = sketches.select(F.col("doc_id").alias("b"), F.col("marks").alias("b_marks"))
+        return pairs.join(a, "a").join(b, "b").where(possible).select("a", "b")
 
     stars = shared.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     stars = linked(near(stars), "star_links")
     joined = work.save(connected_components(stars, work, "stars"), "star_components")
-    crossing = work.save(_crossing_pairs(shared, joined, sketches, furthest, work), "crossing_pairs")
+    crossing = work.save(_crossing_pairs(shared, joined, sketches, possible, work), "crossing_pairs")
     links = stars.unionAll(linked(crossing, "crossing_links"))
 
     same_id = full.join(classes, ["set_a", "set_b"]).where("doc_id <> class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
@@ -182,15 +197,15 @@ def _members(full: DataFrame, classes: DataFrame, groups: DataFrame, same_id: Da
     return copies.unionAll(heads).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
 
 
-def _crossing_pairs(shared: DataFrame, joined: DataFrame, sketches: DataFrame, furthest: int, work: Workspace) -> DataFrame:
+def _crossing_pairs(shared: DataFrame, joined: DataFrame, sketches: DataFrame, possible: Column, work: Workspace) -> DataFrame:
     """The pairs that share a band but no component yet and have near sketches."""
     placed = shared.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     split = sizes.groupBy("band").agg(F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("largest")).where("components > 1")
     rest = work.save(placed.join(split.select("band", "largest"), "band").join(sketches, "doc_id"), "split_bands")
-    a = rest.where("component <> largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("sketch").alias("a_sketch"))
-    b = rest.select("band", F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("sketch").alias("b_sketch"))
-    pairs = a.join(b, "band").where(F.col("a_component") != F.col("b_component")).where(_distance("a_sketch", "b_sketch") <= furthest)
+    a = rest.where("component <> largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("marks").alias("a_marks"))
+    b = rest.select("band", F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("marks").alias("b_marks"))
+    pairs = a.join(b, "band").where(F.col("a_component") != F.col("b_component")).where(possible)
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
