@@ -69,6 +69,10 @@ def test_payload_shapes(spark):
         '[{}]',
         ' [{"clip": "x"}] ',
         '[{"clip": "x"}] trailing',
+        '[{"clip": "a"}]]',
+        '[{"clip": "a"}] [{"clip": "b"}]',
+        '[{"clip": "a"}],[{"clip": "b"}]',
+        '[{"clip": "a"}]]} [1]',
     ]
     rows = [(i, "message", "events", p, None) for i, p in enumerate(payloads)]
     rows.append((99, "subscribe", "events", "1", None))
@@ -76,13 +80,20 @@ def test_payload_shapes(spark):
     _check_against_brute_force(spark, df)
     decoded = decode_messages(df)
     rejects = {r[0] for r in decoded.rejects.collect()}
-    assert rejects == {1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 15}
+    assert rejects == {1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 15, 16, 17, 18, 19}
     ev = {(r["offset"], r["position"]): r for r in decoded.events.collect()}
     assert ev[(11, 0)]["country"] == " us" and math.isnan(ev[(11, 0)]["viewable_time"])
     assert ev[(12, 0)]["timestamp"] == 1704092400.0 and ev[(12, 0)]["clip"] == "it's"
     assert ev[(13, 0)]["clip"] is None
 
 
+def test_payloads_are_parsed_once(spark, odd_dir):
+    decoded = decode_messages(TB.view_messages(spark, odd_dir))
+    for df in decoded:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().count("from_json") + plan.lower().count("jsontostructs") == 1
+
+
 def test_packing_round_trips_every_row(spark, odd_dir):
     events = TB.view_events(spark, odd_dir).select(*EVENT_FIELDS)
     packed = encode_events(events.repartition(5), max_events=1000)

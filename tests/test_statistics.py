@@ -98,6 +98,12 @@ def test_exact_sums_do_not_depend_on_the_split(spark):
         assert again == whole
 
 
+def test_very_large_viewable_times_count_as_they_are(spark):
+    values = [1e12, 5e15, 0.5, float("inf"), float("-inf"), float("nan"), None]
+    events = make_events(spark, [(0, f"e{i}", "p", "c", "IT", v, 0.0) for i, v in enumerate(values)])
+    assert [r["viewable_time"] for r in S.viewable_time_per_publisher(events).collect()] == [5e15 + 1e12 + 0.5]
+
+
 def test_global_rank_is_a_dense_order(spark):
     df = spark.range(5000).selectExpr("cast(id % 97 as bigint) as count", "format_string('p%05d', id) as publisher_id")
     ranked = R.global_rank(df.repartition(7), R.ranking_order()).toPandas()

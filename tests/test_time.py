@@ -44,6 +44,16 @@ def test_missing_times_have_no_label(spark):
     assert all(w is None and d is None for w, d in got)
 
 
+def test_times_far_ahead_are_labelled(spark):
+    # Seconds beyond year 9999, and a time in milliseconds; Python has no such dates.
+    df = spark.createDataFrame([(2.6e11,), (1772323200000.0,), (-2.6e11,)], "ts double")
+    for tz in ("UTC", "Europe/Rome"):
+        labels = [r[0] for r in df.select(daynight("ts", tz)).collect()]
+        assert None not in labels
+        if tz == "UTC":
+            assert labels == ["day" if 7 <= int(s) % 86400 // 3600 < 19 else "night" for s in (2.6e11, 1772323200000, -2.6e11)]
+
+
 def test_time_zone_and_daylight_saving(spark):
     # e01 in Rome is 07:59:59, day.
     assert _labels(spark, [1704092399.0], "Europe/Rome")[0] == (dt.datetime(2024, 1, 1, 7, 59, 59), "day")

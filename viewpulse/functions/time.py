@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wall-clock times outside years 0001..9999 cannot be represented; event times
-# beyond about +-2.5e11 seconds get no wall time (and no day/night label).
-_MAX_ABS_SECONDS = 2.5e11
+# Microseconds since the epoch fit a bigint up to about 9.22e12 seconds, so a
+# time sent in milliseconds is still labelled; only times beyond are not.
+_MAX_ABS_SECONDS = 9.2e12
 
 # Day runs from 07:00:00 inclusive to 19:00:00 exclusive, local wall time.
 DAY_START_HOUR = 7

@@ -21,7 +21,7 @@ _ROME_LABEL = (
     f" WHEN hour(timezone('Europe/Rome', make_timestamp({_MICROS})::TIMESTAMPTZ)) BETWEEN 7 AND 18"
     " THEN 'day' ELSE 'night' END"
 )
-_AMOUNT = "CAST(CASE WHEN isnan(viewable_time) THEN NULL ELSE viewable_time END AS DECIMAL(18,6))"
+_AMOUNT = "CAST(CASE WHEN isnan(viewable_time) THEN NULL ELSE viewable_time END AS DECIMAL(28,6))"
 _STORED = "COALESCE(CAST(CASE WHEN isnan(viewable_time) THEN NULL ELSE viewable_time END AS DECIMAL(38,6)), 0)"
 
 VIEWABLE_TIME_PER_PUBLISHER_SQL = f"""

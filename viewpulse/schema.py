@@ -48,9 +48,9 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 # Exact amounts: each viewable time is taken to six decimals; per-batch sums
-# use decimal(18,6) inputs and stored totals are kept at the widest precision
+# use decimal(28,6) inputs and stored totals are kept at the widest precision
 # so that merging any number of batches never changes the scale.
-AMOUNT_TYPE = T.DecimalType(18, 6)
+AMOUNT_TYPE = T.DecimalType(28, 6)
 TOTAL_TYPE = T.DecimalType(38, 6)
 
 # Stored running state (one versioned directory per commit).

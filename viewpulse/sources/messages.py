@@ -8,6 +8,9 @@ messages (``subscribe`` and the like) are neither decoded nor rejected.
 
 Decoding is one ``from_json`` with the declared event schema followed by
 ``posexplode``: it runs in the JVM, per row, with no Python and no shuffle.
+The JSON reader stops after the first value of a text, so the payload is parsed
+inside an object that ends with a field of its own: anything after the array
+makes the whole text malformed or gives a second value.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from viewpulse.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 MESSAGE_TYPE = "message"
 EVENT_LIST = T.ArrayType(EVENT_SCHEMA)
+_WRAPPED = T.StructType([T.StructField("payload", T.ArrayType(EVENT_LIST)), T.StructField("complete", T.BooleanType())])
 
 # JSON writer options: keep null fields as JSON null instead of dropping them.
 _JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
@@ -36,10 +40,15 @@ class DecodedMessages(NamedTuple):
 
 def _payload_events(data: Column) -> Column:
     """The decoded event array, or null when the payload is not a list of objects."""
-    parsed = F.from_json(data, EVENT_LIST)
-    is_array_text = data.rlike(r"^\s*\[") & data.rlike(r"\]\s*$")
-    no_null_items = ~F.exists(parsed, lambda e: e.isNull())
-    return F.when(is_array_text & parsed.isNotNull() & no_null_items, parsed)
+    wrapped = F.from_json(F.concat(F.lit('{"payload":['), data, F.lit('],"complete":true}')), _WRAPPED)
+
+    def only_list(parsed: Column) -> Column:
+        events = F.get(parsed["payload"], F.lit(0))
+        whole = parsed["complete"] & (F.size(parsed["payload"]) == 1) & ~F.exists(events, lambda e: e.isNull())
+        return F.when(whole & data.rlike(r"^\s*\[") & data.rlike(r"\]\s*$"), events)
+
+    # As the element of a transformed array the parsed value is computed once, however often it is used.
+    return F.transform(F.array(wrapped), only_list)[0]
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) -> DecodedMessages:
@@ -55,8 +64,9 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) ->
         *{c: None for c in (*keep, "offset", "received_at", "data")}.keys(),
         _payload_events(F.col("data")).alias("_events"),
     )
-    events = payloads.where(F.col("_events").isNotNull()).select(
-        *keep, F.posexplode("_events").alias("position", "_e")
+    # A filter on the position, unlike one on the events, does not parse the payload again.
+    events = payloads.select(*keep, F.posexplode_outer("_events").alias("position", "_e")).where(
+        F.col("position").isNotNull()
     ).select(*keep, "position", *[F.col("_e")[f].alias(f) for f in EVENT_FIELDS])
     rejects = payloads.where(F.col("_events").isNull()).select("offset", "received_at", "data")
     return DecodedMessages(events, rejects)
