@@ -40,6 +40,9 @@ JOBS: dict[str, Job] = {
     "merged_top_publishers": incremental.merged_top_publishers,
     "incremental_batch_update": incremental.incremental_batch_update,
     "reset_running_totals": incremental.reset_running_totals,
+    "running_totals_after_reset_and_refold": incremental.running_totals_after_reset_and_refold,
+    "audit_stored_totals": incremental.audit_stored_totals,
+    "publisher_statistics_with_corrections": publishers.publisher_statistics_with_corrections,
     "decode_event_messages": messages.decode_event_messages,
     "message_rejects": messages.message_rejects,
     "publish_event_messages": messages.publish_event_messages,

@@ -87,3 +87,31 @@ def reset_running_totals(spark: SparkSession, tables_dir: str, root: str | None
     store = seeded_store(spark, tables_dir, root or run_folder(spark, "running_totals"))
     store.reset()
     return store.read().totals_report()
+
+
+def running_totals_after_reset_and_refold(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Totals of the batches above the last applied one, after a reset of the stored totals."""
+    store = seeded_store(spark, tables_dir, root or run_folder(spark, "running_totals"))
+    store.reset()
+    store.apply_batches(TB.view_events(spark, tables_dir))
+    return store.read().publisher_report()
+
+
+def audit_stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishers with what their stored totals lack of the batches recorded as applied.
+
+    Stored totals may cover older events too, so only a shortfall is a fault:
+    fewer events than the applied batches hold, or clips missing in the set.
+    """
+    applied = TB.applied_batches(spark, tables_dir).select("batch_id").distinct()
+    events = TB.view_events(spark, tables_dir).join(applied, "batch_id", "left_semi").where(F.col(PUBLISHER_ID).isNotNull())
+    counts = events.groupBy(PUBLISHER_ID).agg(F.count("event_id").alias("applied_count"))
+    stored_counts = TB.prior_publisher_totals(spark, tables_dir).select(PUBLISHER_ID, F.col("count").alias("stored_count"))
+    stored_pairs = M.stored_clip_pairs(TB.prior_publisher_clips(spark, tables_dir)).distinct()
+    pairs = events.where("clip is not null").select(PUBLISHER_ID, "clip").distinct()
+    missing = pairs.join(stored_pairs, [PUBLISHER_ID, "clip"], "left_anti").groupBy(PUBLISHER_ID).agg(F.count("*").alias("missing_clips"))
+    known = TB.prior_publisher_clips(spark, tables_dir).select(PUBLISHER_ID).distinct()
+    joined = stored_counts.join(known, PUBLISHER_ID, "full").join(counts, PUBLISHER_ID, "full").join(missing, PUBLISHER_ID, "left")
+    filled = joined.fillna(0, ["stored_count", "applied_count", "missing_clips"])
+    faulty = (F.col("applied_count") > F.col("stored_count")) | (F.col("missing_clips") > 0)
+    return filled.select(PUBLISHER_ID, "stored_count", "applied_count", "missing_clips", faulty.alias("incomplete"))

@@ -1,10 +1,11 @@
 """The streaming jobs run over the stored channel and event tables until caught up.
 
-Each function starts its stream with ``trigger(availableNow=True)`` on a
-fresh run folder under the session's checkpoint folder, waits until every
-available file is processed, and returns the job's output as a DataFrame.
-In production the same jobs run with a processing-time trigger on a landing
-folder and keep going.
+Each function runs its stream until every available file is processed and
+returns the job's output as a DataFrame.  State, checkpoint and output lie in
+``root``: a later call with the same ``root`` reads only what is new and goes on
+from there.  By default a run has a fresh folder under the session's checkpoint
+folder.  With a ``trigger`` such as ``{"processingTime": "10 seconds"}`` the
+stream keeps going, and the function returns only after it is stopped.
 """
 
 from __future__ import annotations
@@ -51,44 +52,46 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(_messages(spark, tables_dir)).events
 
 
-def running_statistics_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+def running_statistics_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC", root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """All-time publisher and country statistics over the channel, from the stored totals."""
-    run = run_folder(spark, "running_statistics_stream")
+    run = root or run_folder(spark, "running_statistics_stream")
     store = seeded_store(spark, tables_dir, f"{run}/state", tz)
     quarantine = EpochLog(spark, f"{run}/quarantine", J.REJECTS_SCHEMA)
     document = VersionedTable(spark, f"{run}/document", fmt="json")
-    q = J.running_statistics(_messages(spark, tables_dir), store, f"{run}/checkpoint", quarantine, document, tz)
+    q = J.running_statistics(_messages(spark, tables_dir), store, f"{run}/checkpoint", quarantine, document, tz, trigger)
     J.run_to_end(q)
     return store.read().publisher_report()
 
 
-def running_statistics_from_files(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+def running_statistics_from_files(spark: SparkSession, tables_dir: str, tz: str = "UTC", root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """All-time publisher statistics over event files as they land, from empty totals."""
-    run = run_folder(spark, "running_statistics_from_files")
+    run = root or run_folder(spark, "running_statistics_from_files")
     store = RunningTotalsStore(spark, f"{run}/state")
     events = event_file_stream(spark, table_path(tables_dir, "view_events"))
-    J.run_to_end(J.fold_event_files(events, store, f"{run}/checkpoint", tz))
+    J.run_to_end(J.fold_event_files(events, store, f"{run}/checkpoint", tz, trigger))
     return store.read().publisher_report()
 
 
-def message_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def message_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Decoded events landed from the channel, each exactly once."""
-    run = run_folder(spark, "message_ingest_stream")
+    run = root or run_folder(spark, "message_ingest_stream")
     landed = EpochLog(spark, f"{run}/events", LANDED_SCHEMA)
     quarantine = EpochLog(spark, f"{run}/quarantine", J.REJECTS_SCHEMA)
-    J.run_to_end(J.ingest_messages(_messages(spark, tables_dir), landed, quarantine, f"{run}/checkpoint"))
+    J.run_to_end(J.ingest_messages(_messages(spark, tables_dir), landed, quarantine, f"{run}/checkpoint", trigger))
     return landed.read()
 
 
-def _latest(spark: SparkSession, job: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+def _latest(
+    spark: SparkSession, job: str, aggregate: DataFrame, keys: list[str], root: str | None, trigger: dict | None
+) -> DataFrame:
     """Run ``aggregate`` over the whole stream in update mode and read each key's newest value."""
-    run = run_folder(spark, job)
+    run = root or run_folder(spark, job)
     log = EpochLog(spark, f"{run}/updates", J.update_log_schema(aggregate))
-    J.run_to_end(J.aggregate_updates(aggregate, log, f"{run}/checkpoint"))
+    J.run_to_end(J.aggregate_updates(aggregate, log, f"{run}/checkpoint", trigger))
     return J.latest_values(log.read(), keys)
 
 
-def streaming_viewable_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_viewable_time(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Total viewable time per publisher, kept current over the message stream."""
     agg = (
         _events(spark, tables_dir)
@@ -96,11 +99,11 @@ def streaming_viewable_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(PUBLISHER_ID)
         .agg(F.sum(exact_amount(VIEWABLE_TIME)).alias("_t"))
     )
-    latest = _latest(spark, "streaming_viewable_time", agg, [PUBLISHER_ID])
+    latest = _latest(spark, "streaming_viewable_time", agg, [PUBLISHER_ID], root, trigger)
     return latest.select(PUBLISHER_ID, total_to_double("_t").alias(VIEWABLE_TIME))
 
 
-def streaming_top_publishers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def streaming_top_publishers(spark: SparkSession, tables_dir: str, n: int = 10, root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """All-time top ``n`` publishers by event count over the message stream."""
     counts = (
         _events(spark, tables_dir)
@@ -108,16 +111,16 @@ def streaming_top_publishers(spark: SparkSession, tables_dir: str, n: int = 10)
         .groupBy(PUBLISHER_ID)
         .agg(F.count(EVENT_ID).alias("count"))
     )
-    run = run_folder(spark, "streaming_top_publishers")
+    run = root or run_folder(spark, "streaming_top_publishers")
     out = VersionedTable(spark, f"{run}/output")
-    J.run_to_end(J.top_n_updates(counts, out, f"{run}/checkpoint", n))
+    J.run_to_end(J.top_n_updates(counts, out, f"{run}/checkpoint", n, trigger))
     result = out.read()
     if result is None:
         return spark.createDataFrame([], "rank int, publisher_id string, count bigint")
     return result
 
 
-def streaming_clip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_clip_count(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Exact distinct clips per publisher over the stream (pairs deduplicated in state)."""
     agg = (
         _events(spark, tables_dir)
@@ -127,10 +130,10 @@ def streaming_clip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(PUBLISHER_ID)
         .agg(F.count(CLIP).alias("unique_clips_count"))
     )
-    return _latest(spark, "streaming_clip_count", agg, [PUBLISHER_ID])
+    return _latest(spark, "streaming_clip_count", agg, [PUBLISHER_ID], root, trigger)
 
 
-def streaming_clip_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_clip_sets(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Distinct clips per publisher over the stream, sorted."""
     agg = (
         _events(spark, tables_dir)
@@ -138,11 +141,11 @@ def streaming_clip_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(PUBLISHER_ID)
         .agg(F.collect_set(CLIP).alias("_clips"))
     )
-    latest = _latest(spark, "streaming_clip_sets", agg, [PUBLISHER_ID])
+    latest = _latest(spark, "streaming_clip_sets", agg, [PUBLISHER_ID], root, trigger)
     return latest.select(PUBLISHER_ID, F.array_sort("_clips").alias("unique_clips"))
 
 
-def streaming_country_daynight(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+def streaming_country_daynight(spark: SparkSession, tables_dir: str, tz: str = "UTC", root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Views per country and day/night over the stream."""
     agg = (
         _events(spark, tables_dir)
@@ -151,10 +154,10 @@ def streaming_country_daynight(spark: SparkSession, tables_dir: str, tz: str = "
         .groupBy(COUNTRY, DAYNIGHT)
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return _latest(spark, "streaming_country_daynight", agg, [COUNTRY, DAYNIGHT])
+    return _latest(spark, "streaming_country_daynight", agg, [COUNTRY, DAYNIGHT], root, trigger)
 
 
-def streaming_approx_clip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_approx_clip_count(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Estimated distinct clips per publisher over the stream; state is one sketch per publisher."""
     agg = (
         _events(spark, tables_dir)
@@ -162,17 +165,17 @@ def streaming_approx_clip_count(spark: SparkSession, tables_dir: str) -> DataFra
         .groupBy(PUBLISHER_ID)
         .agg(F.hll_sketch_agg(CLIP, HLL_LG_K).alias("sketch"))
     )
-    latest = _latest(spark, "streaming_approx_clip_count", agg, [PUBLISHER_ID])
+    latest = _latest(spark, "streaming_approx_clip_count", agg, [PUBLISHER_ID], root, trigger)
     return latest.select(
         PUBLISHER_ID, F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias("approx_clips")
     )
 
 
-def streaming_latest_message_top(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def streaming_latest_message_top(spark: SparkSession, tables_dir: str, n: int = 10, root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Top ``n`` publishers of the newest message that has any publisher."""
-    run = run_folder(spark, "streaming_latest_message_top")
+    run = root or run_folder(spark, "streaming_latest_message_top")
     out = VersionedTable(spark, f"{run}/output")
-    J.run_to_end(J.latest_message_top(_messages(spark, tables_dir), out, f"{run}/checkpoint", n))
+    J.run_to_end(J.latest_message_top(_messages(spark, tables_dir), out, f"{run}/checkpoint", n, trigger))
     result = out.read()
     if result is None:
         return spark.createDataFrame([], "rank int, publisher_id string, count bigint")

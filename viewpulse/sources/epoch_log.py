@@ -6,15 +6,21 @@ writes another folder with the same rows; readers take one finished folder
 per epoch, so a row is never read twice, and nothing is ever deleted.  The
 folder list has one entry per epoch, bounded by the number of micro-batches,
 not by the data.
+
+Epochs are numbered by the stream's checkpoint, so a folder's tag starts with
+the id of the stream.  A stream with another checkpoint is refused unless it
+takes over; the rows of both then stay.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewpulse.sources.storage import Folder, version_name, version_of
+from viewpulse.sources.storage import Folder, OwnedByAnotherQuery, version_name, version_of
 
 
 class EpochLog:
@@ -24,15 +30,22 @@ class EpochLog:
         self.schema = schema
         self._folder = Folder(spark, self.root)
 
-    def write(self, df: DataFrame, epoch: int) -> None:
+    def _owner(self, name: str) -> str:
+        return name.split("-", 1)[1].rpartition(".")[0]
+
+    def write(self, df: DataFrame, epoch: int, owner: str = "", takeover: bool = False) -> None:
+        """Append one epoch of the stream ``owner``."""
+        newest = max(self._folder.children(), key=lambda nt: (nt[1], nt[0]), default=None)
+        if newest and self._owner(newest[0]) != owner and not takeover:
+            raise OwnedByAnotherQuery(self.root)
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        df.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{version_name(epoch)}")
+        df.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{version_name(epoch, f'{owner}.{uuid.uuid4().hex}')}")
 
     def folders(self) -> list[str]:
         """One finished folder per epoch (the newest when an epoch was replayed)."""
-        newest: dict[int, tuple[int, str]] = {}
+        newest: dict[tuple[int, str], tuple[int, str]] = {}
         for name, mtime in self._folder.complete_children():
-            epoch = version_of(name)
+            epoch = (version_of(name), self._owner(name))
             if epoch not in newest or (mtime, name) > newest[epoch]:
                 newest[epoch] = (mtime, name)
         return [f"{self.root}/{name}" for _, (_, name) in sorted(newest.items())]

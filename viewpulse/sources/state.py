@@ -47,16 +47,13 @@ from viewpulse.schema import (
     PUBLISHER_CLIPS_SCHEMA,
     PUBLISHER_TOTALS_SCHEMA,
 )
-from viewpulse.sources.storage import Folder, version_name, version_of
+from viewpulse.sources.storage import Folder, OwnedByAnotherQuery, version_name, version_of
 
 TABLES = ("publisher_totals", "publisher_clips", "country_daynight", "applied_batches")
 WHOLE_TABLES = ("publisher_totals", "country_daynight", "applied_batches")
 
 # Segments of the pair state before a commit compacts them into one.
 PAIR_SEGMENT_LIMIT = 32
-# New pairs of one commit up to this many rows are broadcast to find the
-# ones already stored (a semi-join that only scans the stored pairs).
-BROADCAST_PAIRS_LIMIT = 2_000_000
 
 _SCHEMAS = {
     "publisher_totals": PUBLISHER_TOTALS_SCHEMA,
@@ -82,6 +79,7 @@ class Commit:
     applied: tuple[int, ...] = ()
     pair_segments: tuple[str, ...] = ()
     applied_folder: str | None = None
+    owner: str = ""
 
     def as_json(self) -> dict:
         return {
@@ -97,6 +95,7 @@ class Commit:
             "applied": list(self.applied),
             "pair_segments": list(self.pair_segments),
             "applied_folder": self.applied_folder,
+            "owner": self.owner,
         }
 
     @staticmethod
@@ -114,6 +113,7 @@ class Commit:
             applied=tuple(d.get("applied") or ()),
             pair_segments=tuple(d.get("pair_segments") or ()),
             applied_folder=d.get("applied_folder"),
+            owner=d.get("owner") or "",
         )
 
 
@@ -144,12 +144,10 @@ class RunningTotalsStore:
         spark: SparkSession,
         root: str,
         pair_segment_limit: int = PAIR_SEGMENT_LIMIT,
-        broadcast_pairs_limit: int = BROADCAST_PAIRS_LIMIT,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.pair_segment_limit = pair_segment_limit
-        self.broadcast_pairs_limit = broadcast_pairs_limit
         self._commits = Folder(spark, f"{self.root}/commits")
         self._cached: list[DataFrame] = []
 
@@ -195,6 +193,7 @@ class RunningTotalsStore:
         reset: bool = False,
         applied: list[int] | None = None,
         pairs: tuple[DataFrame | None, tuple[str, ...]] = (None, ()),
+        owner: str = "",
     ) -> Commit:
         """Write the tables and the new pair segment, then the marker.
 
@@ -237,6 +236,7 @@ class RunningTotalsStore:
             applied=tuple(sorted(applied if applied is not None else (previous.applied if previous else ()))),
             pair_segments=segments,
             applied_folder=applied_folder,
+            owner=owner or (previous.owner if previous else ""),
         )
         self._commits.write_json(f"{name}.json", commit.as_json())
         while self._cached:
@@ -278,26 +278,26 @@ class RunningTotalsStore:
     def _new_pairs(self, state: State, fresh: DataFrame) -> tuple[DataFrame | None, tuple[str, ...]]:
         """The pair segment to write and the segments kept.
 
-        Usually only the pairs not stored yet are written: the new distinct
-        pairs (broadcast when their count is within the limit) pick out the
-        stored pairs they repeat with a semi-join that scans the stored
-        segments without shuffling them.  Past the segment limit, all pairs
-        are written as one compacted segment.
+        Usually only the pairs not stored yet are written.  A publisher seen
+        without a clip is stored with a null clip, so that it is listed even
+        if it never has one.  Past the segment limit, all pairs are written as
+        one compacted segment.
         """
         kept = state.commit.pair_segments if state.commit else ()
-        new_pairs = (
-            fresh.where(F.col("publisher_id").isNotNull() & F.col("clip").isNotNull())
-            .select("publisher_id", "clip")
-            .distinct()
-        )
+        new_pairs = fresh.where(F.col("publisher_id").isNotNull()).select("publisher_id", "clip").distinct()
         if len(kept) + 1 > self.pair_segment_limit:
             compacted = state.publisher_clips.unionByName(new_pairs).distinct().transform(pairs_with_placeholders)
             return compacted, ()
         new_pairs = new_pairs.persist()
         self._cached.append(new_pairs)
-        probe = F.broadcast(new_pairs) if new_pairs.count() <= self.broadcast_pairs_limit else new_pairs
-        repeated = state.publisher_clips.join(probe, ["publisher_id", "clip"], "left_semi")
-        return new_pairs.join(repeated, ["publisher_id", "clip"], "left_anti"), tuple(kept)
+
+        def same(a: DataFrame, b: DataFrame):
+            return (a.publisher_id == b.publisher_id) & a.clip.eqNullSafe(b.clip)
+
+        # The semi-join leaves only the stored pairs that come again, so few are compared last.
+        stored = state.publisher_clips
+        repeated = stored.join(new_pairs, same(stored, new_pairs), "left_semi").toDF("publisher_id", "clip")
+        return new_pairs.join(repeated, same(new_pairs, repeated), "left_anti"), tuple(kept)
 
     def pending(self, events: DataFrame, state: State | None = None) -> DataFrame:
         """Rows of ``events`` whose delivery batch has not been applied yet."""
@@ -338,20 +338,27 @@ class RunningTotalsStore:
         applied = sorted(set(state.commit.applied if state.commit else ()) | set(ids))
         return self._commit(tables, state.commit, ids, tz, applied=applied, pairs=pairs)
 
-    def apply_epoch(self, events: DataFrame, epoch: int, tz: str = "UTC") -> Commit | None:
-        """Fold one streaming micro-batch, identified by its epoch id.
+    def apply_epoch(
+        self, events: DataFrame, epoch: int, tz: str = "UTC", owner: str = "", takeover: bool = False
+    ) -> Commit | None:
+        """Fold one streaming micro-batch, identified by its epoch id and the stream ``owner``.
 
         An epoch at or below the last committed epoch is a replay and changes
-        nothing; an epoch without events commits nothing.
+        nothing; an epoch without events commits nothing.  Another stream
+        numbers its epochs anew: it is refused unless it takes over.
         """
         state = self.read()
-        if state.commit is not None and state.commit.epoch is not None and epoch <= state.commit.epoch:
-            return None
+        if state.commit is not None and state.commit.epoch is not None:
+            if state.commit.owner != owner:
+                if not takeover:
+                    raise OwnedByAnotherQuery(self.root)
+            elif epoch <= state.commit.epoch:
+                return None
         if events.isEmpty():
             # Nothing to fold (control messages or rejects only): no new version.
             return None
         tables, pairs = self._fold(state, events, tz)
-        return self._commit(tables, state.commit, [], tz, epoch=epoch, pairs=pairs)
+        return self._commit(tables, state.commit, [], tz, epoch=epoch, pairs=pairs, owner=owner)
 
     def reset(self, tz: str = "UTC") -> Commit:
         """Commit empty totals, keeping the batch log and a skip mark at its maximum.

@@ -17,6 +17,21 @@ from pyspark.sql import SparkSession
 SUCCESS = "_SUCCESS"
 
 
+class OwnedByAnotherQuery(RuntimeError):
+    """Stored state was written by a stream with another checkpoint."""
+
+    def __init__(self, root: str):
+        super().__init__(
+            f"{root} was written by a stream with another checkpoint, whose micro-batches have numbers of their own. "
+            "Start from that checkpoint, or pass takeover=True to go on with this one."
+        )
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the streaming query of a checkpoint; it outlives restarts."""
+    return Folder(spark, checkpoint).read_json("metadata")["id"].replace("-", "")
+
+
 class Folder:
     """A folder addressed through the session's Hadoop configuration."""
 
@@ -49,6 +64,13 @@ class Folder:
         """Sub-folders that a Spark write finished (they hold ``_SUCCESS``)."""
         return [(n, t) for n, t in self.children() if self._fs.exists(self._p(f"{n}/{SUCCESS}"))]
 
+    def newest_complete(self, order) -> str | None:
+        """The finished sub-folder that sorts last by ``order(name, time)``; checks from the newest on."""
+        for name, _ in sorted(self.children(), key=lambda nt: order(*nt), reverse=True):
+            if self._fs.exists(self._p(f"{name}/{SUCCESS}")):
+                return name
+        return None
+
     def write_json(self, name: str, value: dict) -> None:
         """Write ``value`` as ``name`` atomically: a temporary file renamed into place."""
         tmp = self._p(f"_tmp-{uuid.uuid4().hex}")

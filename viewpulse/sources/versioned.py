@@ -27,10 +27,12 @@ class VersionedTable:
         self._folder = Folder(spark, self.root)
 
     def _latest(self) -> str | None:
-        done = self._folder.complete_children()
-        if not done:
-            return None
-        return max(done, key=lambda nt: (version_of(nt[0]), nt[1], nt[0]))[0]
+        return self._folder.newest_complete(lambda name, modified: (version_of(name), modified, name))
+
+    def version(self) -> int | None:
+        """The number of the current version."""
+        latest = self._latest()
+        return None if latest is None else version_of(latest)
 
     def write(self, df: DataFrame, version: int | None = None) -> str:
         """Write ``df`` as the new current version; returns its folder.

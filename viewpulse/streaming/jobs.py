@@ -31,6 +31,7 @@ from viewpulse.schema import EVENT_FIELDS, MESSAGE_SCHEMA, PUBLISHER_ID
 from viewpulse.sources.epoch_log import EpochLog
 from viewpulse.sources.messages import decode_messages
 from viewpulse.sources.state import RunningTotalsStore
+from viewpulse.sources.storage import stream_id
 from viewpulse.sources.versioned import VersionedTable
 
 # Quarantined messages: offset, arrival time and the raw payload.
@@ -60,21 +61,26 @@ def running_statistics(
     tz: str = "UTC",
     trigger: dict | None = None,
     top: int = 10,
+    takeover: bool = False,
 ) -> StreamingQuery:
     """Fold decoded channel messages into the running totals, one commit per epoch.
 
-    Undecodable payloads go to ``quarantine`` with their offset; after each
-    commit the statistics document (records layout, one row per record) is
-    written as the new version of ``document``.
+    Undecodable payloads go to ``quarantine`` with their offset.  The statistics
+    document (records layout, one row per record) has the version of the commit
+    it shows; after each epoch it is written if it is behind the newest one, so
+    a crash between the two leaves nothing stale.
     """
 
     def fold(batch: DataFrame, epoch: int) -> None:
+        owner = stream_id(batch.sparkSession, checkpoint)
         batch = batch.persist()
         try:
             decoded = decode_messages(batch)
-            quarantine.write(decoded.rejects, epoch)
-            commit = store.apply_epoch(decoded.events, epoch, tz)
-            if commit is not None and document is not None:
+            store.apply_epoch(decoded.events, epoch, tz, owner, takeover)
+            quarantine.write(decoded.rejects, epoch, owner, takeover)
+            commit = store.last_commit()
+            shown = document.version() if document is not None else None
+            if document is not None and commit is not None and (shown is None or shown < commit.version):
                 state = store.read()
                 totals = state.totals_report()
                 doc = RP.statistics_records(
@@ -93,27 +99,30 @@ def running_statistics(
 
 
 def fold_event_files(
-    events: DataFrame, store: RunningTotalsStore, checkpoint: str, tz: str = "UTC", trigger: dict | None = None
+    events: DataFrame, store: RunningTotalsStore, checkpoint: str, tz: str = "UTC", trigger: dict | None = None,
+    takeover: bool = False,
 ) -> StreamingQuery:
     """Fold each micro-batch of landed event files into the running totals."""
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        store.apply_epoch(batch, epoch, tz)
+        store.apply_epoch(batch, epoch, tz, stream_id(batch.sparkSession, checkpoint), takeover)
 
     return _start(events.writeStream.foreachBatch(fold), checkpoint, trigger)
 
 
 def ingest_messages(
-    messages: DataFrame, events_log: EpochLog, quarantine: EpochLog, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame, events_log: EpochLog, quarantine: EpochLog, checkpoint: str, trigger: dict | None = None,
+    takeover: bool = False,
 ) -> StreamingQuery:
     """Land decoded events (with offset, position and arrival time) and quarantine rejects."""
 
     def land(batch: DataFrame, epoch: int) -> None:
+        owner = stream_id(batch.sparkSession, checkpoint)
         batch = batch.persist()
         try:
             decoded = decode_messages(batch, keep=("offset", "received_at"))
-            events_log.write(decoded.events.select("offset", "position", "received_at", *EVENT_FIELDS), epoch)
-            quarantine.write(decoded.rejects, epoch)
+            events_log.write(decoded.events.select("offset", "position", "received_at", *EVENT_FIELDS), epoch, owner, takeover)
+            quarantine.write(decoded.rejects, epoch, owner, takeover)
         finally:
             batch.unpersist()
 
@@ -132,7 +141,7 @@ def aggregate_updates(
     """
 
     def publish(changed: DataFrame, epoch: int) -> None:
-        log.write(changed.withColumn("epoch", F.lit(epoch).cast("bigint")), epoch)
+        log.write(changed.withColumn("epoch", F.lit(epoch).cast("bigint")), epoch, stream_id(changed.sparkSession, checkpoint))
 
     return _start(aggregate.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 
