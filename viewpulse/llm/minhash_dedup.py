@@ -180,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = PIPELINE_SHINGLE
     stars = linked(near(stars), "star_links")
     joined = work.save(connected_components(stars, work, "stars"), "star_components")
     crossing = work.save(_crossing_pairs(shared, joined, sketches, possible, work), "crossing_pairs")
-    links = stars.unionAll(linked(crossing, "crossing_links"))
+    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(linked(crossing, "crossing_links"))
 
     same_id = full.join(classes, ["set_a", "set_b"]).where("doc_id <> class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     groups = connected_components(links, work, "groups").withColumnsRenamed({"node": "class_id"})
