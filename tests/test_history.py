@@ -42,6 +42,15 @@ def test_leaderboard_history_matches_brute_force(spark, seed):
     assert got == _brute_standing(rows, n)
 
 
+def test_leaderboard_history_expands_few_candidates(spark):
+    # Each batch brings new publishers that are never updated again: the longest possible spans.
+    batches, n = 100, 2
+    rows = [(b, f"e{b}-{p}-{i}", f"p{b:03d}-{p}", "0001", "IT", 1.0, 1704110400.0) for b in range(batches) for p in range(n) for i in range(1 + b % 7)]
+    events = make_events(spark, rows)
+    assert H.standing_candidates(events, n).count() <= 2 * n * batches**1.5
+    assert {r[0]: r[1] for r in H.leaderboard_history(events, n).collect()} == _brute_standing(rows, n)
+
+
 def test_cumulative_totals_end_at_all_time_totals(spark):
     rng = random.Random(9)
     rows = [(rng.randint(0, 9), f"e{i}", f"p{rng.randint(0, 5)}", "0001", "IT", round(rng.random() * 30, 1), 1.7e9)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from viewpulse.operators import ranking as R
 from viewpulse.plans import countries as C
+from viewpulse.plans import documents as D
 from viewpulse.plans import incremental as I
 from viewpulse.plans import publishers as P
+from viewpulse.sources.export import keyed_events
+from viewpulse.sources.tables import view_events
 
 
 def _plan(df) -> str:
@@ -68,3 +71,19 @@ def test_clip_pairs_scan_the_events_once(spark, sf001):
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+def test_documents_take_time_and_count_from_one_aggregate(spark, sf001):
+    for job in (D.statistics_document, D.statistics_map_document):
+        df = job(spark, sf001)
+        df.collect()
+        final = _plan(df).split("\n+- == Initial Plan ==")[0]
+        # Publisher totals, clip sets and country counts are scanned; the ranking and its string reuse the totals.
+        assert final.count("ColumnarToRow") == 3, job.__name__
+        assert final.count("ReusedExchange") == 2, job.__name__
+
+
+def test_export_ships_each_field_once(spark, sf001):
+    optimized = _optimized(keyed_events(view_events(spark, sf001)))
+    ordering = next(line for line in optimized.splitlines() if "max(struct(" in line)
+    assert ordering.count(" viewable_time#") == ordering.count(" clip#") == ordering.count(" country#") == 1

@@ -12,15 +12,17 @@ These operators compute the same history from the events in one job:
   (its count is unchanged since, everyone else's can only have grown), and then
   it ranked in the top N among the publishers updated in ``b'``.  So the
   candidates are the top N of each batch's updated publishers, at most N per
-  batch, each valid until that publisher's next update.  Only candidates are
-  expanded over the batches they stay valid for, at most ``N * batches**2``
-  rows whatever the data size, and the exact top N of each batch is taken
-  among them.
+  batch, each valid until that publisher's next update.  The batches are cut
+  into blocks of about the square root of their number: a candidate is expanded
+  only within its block, and each block starts with the top N at the end of the
+  one before, found in the same way with whole blocks in place of batches.
+  That makes at most about ``2 * N * batches**1.5`` rows whatever the data
+  size, and the exact top N of each batch is taken among them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.measures import amount_total, total_to_double
@@ -72,7 +74,7 @@ def top_publishers_per_batch(events: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _batch_index(events: DataFrame) -> DataFrame:
-    """Distinct batch ids with a dense 0-based index and the number of batches.
+    """Distinct batch ids with a dense 0-based index, their number and the number of batches in a block.
 
     One row per batch: the window runs over the batch list, which grows with
     the number of deliveries, not with their size.
@@ -80,38 +82,54 @@ def _batch_index(events: DataFrame) -> DataFrame:
     batches = events.select(BATCH_ID).distinct()
     return batches.select(
         BATCH_ID,
-        (F.row_number().over(Window.orderBy(BATCH_ID)) - 1).alias("_idx"),
+        (F.row_number().over(Window.orderBy(BATCH_ID)) - 1).cast("bigint").alias("_idx"),
         F.count(F.lit(1)).over(Window.partitionBy()).alias("_batches"),
-    )
+    ).withColumn("_size", F.ceil(F.sqrt("_batches")))
 
 
-def standing_top_n(events: DataFrame, n: int = 10) -> DataFrame:
-    """``batch_id, rank, publisher_id, count``: all-time top ``n`` after each batch."""
-    _check_n(n)
-    by_publisher = Window.partitionBy(PUBLISHER_ID).orderBy(BATCH_ID)
+def _each_from(start: Column | str, stop: Column) -> Column:
+    """A row for each index from ``start`` up to ``stop``, exclusive; ``stop`` lies above ``start``."""
+    return F.explode(F.sequence(start, stop - 1))
+
+
+def standing_candidates(events: DataFrame, n: int = 10) -> DataFrame:
+    """``_at, publisher_id, count``: for each batch index, rows that include the all-time top ``n`` after it."""
+    by_publisher = Window.partitionBy(PUBLISHER_ID).orderBy("_idx")
     counts = events.where(F.col(PUBLISHER_ID).isNotNull()).groupBy(BATCH_ID, PUBLISHER_ID).agg(
         F.count(EVENT_ID).alias("count")
     )
-    # One window pass: the running count and the publisher's next update batch.
-    cum = counts.select(
-        F.col(BATCH_ID).alias("_from"),
+    # One window pass: the running count and the publisher's next update, or the end of the history.
+    updates = counts.join(_batch_index(events), BATCH_ID).select(
+        "_idx",
         PUBLISHER_ID,
         F.sum("count").over(by_publisher.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
-        F.lead(BATCH_ID).over(by_publisher).alias("_next"),
+        F.coalesce(F.lead("_idx").over(by_publisher), "_batches").alias("_stop"),
+        F.floor(F.col("_idx") / F.col("_size")).alias("_block"),
+        "_size",
     )
-    candidates = top_n_per_group(cum, "_from", n, keep=("_next",))
-    index = _batch_index(events)
-    starts = index.select(F.col(BATCH_ID).alias("_from"), F.col("_idx").alias("_start"), "_batches")
-    ends = index.select(F.col(BATCH_ID).alias("_next"), F.col("_idx").alias("_stop"))
-    spans = candidates.join(starts, "_from").join(ends, "_next", "left").select(
-        PUBLISHER_ID,
-        "count",
-        F.explode(
-            F.sequence(F.col("_start"), F.coalesce(F.col("_stop"), F.col("_batches")) - 1)
-        ).alias("_idx"),
+    next_block = (F.col("_block") + 1) * F.col("_size")
+    updated = top_n_per_group(updates, "_idx", n, keep=("_stop", "_block", "_size"))
+    within = updated.select(_each_from("_idx", F.least("_stop", next_block)).alias("_at"), PUBLISHER_ID, "count")
+
+    # Whole blocks in place of batches: a publisher's last count in a block opens all blocks that start before its next update.
+    last = top_n_per_group(updates.where(F.col("_stop") > next_block), "_block", n, keep=("_stop", "_size"))
+    opening = last.select(
+        _each_from(F.col("_block") + 1, F.ceil(F.col("_stop") / F.col("_size"))).alias("_block"),
+        PUBLISHER_ID, "count", "_stop", "_size",
     )
-    standing = spans.join(index.select(BATCH_ID, "_idx"), "_idx").drop("_idx")
-    return top_n_per_group(standing, BATCH_ID, n)
+    opening = top_n_per_group(opening, "_block", n, keep=("_stop", "_size"))
+    opened = opening.select(
+        _each_from(F.col("_block") * F.col("_size"), F.least("_stop", next_block)).alias("_at"), PUBLISHER_ID, "count"
+    )
+    return within.unionAll(opened)
+
+
+def standing_top_n(events: DataFrame, n: int = 10) -> DataFrame:
+    """``batch_id, rank, publisher_id, count``: all-time top ``n`` after each batch."""
+    _check_n(n)
+    top = top_n_per_group(standing_candidates(events, n), "_at", n)
+    index = _batch_index(events).select(BATCH_ID, F.col("_idx").alias("_at"))
+    return top.join(index, "_at").select(BATCH_ID, "rank", PUBLISHER_ID, "count")
 
 
 def leaderboard_history(events: DataFrame, n: int = 10) -> DataFrame:

@@ -39,6 +39,14 @@ def publisher_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def time_and_count_per_publisher(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Viewable time and events per publisher as two tables that share one aggregate."""
+    # The test holds for every row but reads both totals: column pruning then
+    # leaves both tables the same aggregate, and its exchange is reused.
+    totals = publisher_totals(events).where((F.col("count") >= 0) | (F.col(VIEWABLE_TIME) >= 0))
+    return totals.select(PUBLISHER_ID, total_to_double(VIEWABLE_TIME).alias(VIEWABLE_TIME)), totals.select(PUBLISHER_ID, "count")
+
+
 def viewable_time_per_publisher(events: DataFrame) -> DataFrame:
     """Total viewable time per publisher: ``publisher_id, viewable_time double``."""
     return (

@@ -20,8 +20,7 @@ def statistics_document(
     """The records layout: one row per record of the four statistics, with the update time."""
     events = view_events(spark, tables_dir)
     return RP.statistics_records(
-        S.viewable_time_per_publisher(events),
-        S.event_count_per_publisher(events),
+        *S.time_and_count_per_publisher(events),
         S.clip_set_per_publisher(events),
         S.country_daynight_counts(events, tz),
         n,
@@ -35,8 +34,7 @@ def statistics_map_document(
     """The map layout: one row per (section, key), with the update time."""
     events = view_events(spark, tables_dir)
     return RP.statistics_map_records(
-        S.viewable_time_per_publisher(events),
-        S.event_count_per_publisher(events),
+        *S.time_and_count_per_publisher(events),
         S.clip_set_per_publisher(events),
         S.country_daynight_pivot(S.country_daynight_counts(events, tz)),
         n,

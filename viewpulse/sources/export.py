@@ -19,13 +19,11 @@ from viewpulse.sources.messages import event_json
 def keyed_events(events: DataFrame, key: str = EVENT_ID) -> DataFrame:
     """``key string, value string``: one JSON event per distinct non-null key."""
     ts_rank = F.nanvl(F.col(TIMESTAMP), F.lit(None).cast("double"))
+    ranked = (VIEWABLE_TIME, CLIP, COUNTRY, PUBLISHER_ID)
     order = F.struct(
         ts_rank.alias("_ts"),
-        F.col(VIEWABLE_TIME).alias("_vt"),
-        F.col(CLIP).alias("_clip"),
-        F.col(COUNTRY).alias("_country"),
-        F.col(PUBLISHER_ID).alias("_pub"),
-        *[F.col(f).alias(f) for f in EVENT_FIELDS],
+        *ranked,
+        *[f for f in EVENT_FIELDS if f not in ranked],
     )
     best = events.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(order).alias("_b"))
     return best.select(
