@@ -10,7 +10,7 @@ from viewpulse.session import cluster_settings
 
 
 def test_every_job_takes_a_session_and_a_tables_folder():
-    assert len(JOBS) == 49
+    assert len(JOBS) == 51
     for name, job in JOBS.items():
         params = list(inspect.signature(job).parameters)
         assert params[:2] == ["spark", "tables_dir"], name
@@ -25,7 +25,7 @@ def test_cli_lists_jobs(capsys):
 def test_settings_scale_with_input():
     small, large = cluster_settings(10 << 30), cluster_settings(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.enabled"] == "true"
 
 

@@ -13,6 +13,10 @@ def _report(state):
     return sorted(tuple(r) for r in state.publisher_report().collect())
 
 
+def _applied(store):
+    return sorted(r["batch_id"] for r in store.read().applied_batches.collect())
+
+
 def _one_shot(events):
     totals = S.publisher_totals(events).select(
         "publisher_id", F.col("viewable_time").cast("double").alias("viewable_time"), "count"
@@ -27,7 +31,7 @@ def test_batches_one_at_a_time_equal_one_shot(spark, sf001, scratch):
     for b in (3, 0, 5, 1, 4, 2):
         assert store.apply_batches(events.where(F.col("batch_id") == b)) is not None
     assert _report(store.read()) == _one_shot(events)
-    assert sorted(store.read().commit.batch_ids) == [2]
+    assert _applied(store) == [0, 1, 2, 3, 4, 5] and store.read().commit.last_batch_id == 5
     country = sorted(tuple(r) for r in store.read().country_daynight.collect())
     assert country == sorted(tuple(r) for r in S.country_daynight_counts(events).collect())
 
@@ -108,9 +112,10 @@ def test_one_commit_per_batch_equals_one_commit(spark, sf001, scratch):
     events = TB.view_events(spark, sf001).where("batch_id < 5")
     per_batch = RunningTotalsStore(spark, f"{scratch}/a")
     last = per_batch.apply_batches(events, one_commit_per_batch=True)
-    assert last.version == 4 and last.batch_ids == (4,)
+    assert last.version == 4 and last.last_batch_id == 4
     together = RunningTotalsStore(spark, f"{scratch}/b")
-    assert together.apply_batches(events).batch_ids == (0, 1, 2, 3, 4)
+    assert together.apply_batches(events).version == 0
+    assert _applied(per_batch) == _applied(together) == [0, 1, 2, 3, 4]
     assert _report(per_batch.read()) == _report(together.read()) == _one_shot(events)
 
 

@@ -4,7 +4,8 @@
     python -m viewpulse <job> <tables_dir> <output_dir>
 
 A streaming job started with ``--root <folder>`` keeps its state there and
-continues from it when started again; with ``--every "10 seconds"`` it keeps
+continues from it when started again (``continuous_statistics`` finds its folder
+by ``--name`` alone); with ``--every "10 seconds"`` it keeps
 running until it is stopped, and its documents and logs are read in the folder.
 
 ``python -m viewpulse --list`` prints the job names.  The session comes from
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output_dir", nargs="?", help="where to write the result (must not exist)")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--root", help="folder of a job that continues where it left off")
+    parser.add_argument("--name", help="name under which a continuous job keeps its state")
     parser.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, with a micro-batch in each interval")
     args = parser.parse_args(argv)
     if args.list:
@@ -38,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables_dir and output_dir are required")
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see --list")
-    options = {k: v for k, v in (("root", args.root), ("trigger", args.every and {"processingTime": args.every})) if v}
+    options = {k: v for k, v in (("root", args.root), ("name", args.name), ("trigger", args.every and {"processingTime": args.every})) if v}
     if not options.keys() <= inspect.signature(JOBS[args.job]).parameters.keys():
         parser.error(f"{args.job} does not take --{' or --'.join('every' if k == 'trigger' else k for k in options)}")
     spark = SparkSession.builder.appName(f"viewpulse-{args.job}").getOrCreate()

@@ -35,13 +35,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def has_time(ts: Column | str) -> Column:
+    """Whether an event time can be labelled: not null, NaN, infinite or out of range."""
+    return F.abs(_col(ts)) < F.lit(_MAX_ABS_SECONDS)
+
+
 def epoch_micros(ts: Column | str) -> Column:
     """Epoch seconds (double) to epoch microseconds (bigint), half-even.
 
     Null, NaN, infinite and out-of-range inputs give null.
     """
     t = _col(ts)
-    t = F.when(F.abs(t) < F.lit(_MAX_ABS_SECONDS), t)  # drops null, NaN and inf
+    t = F.when(has_time(t), t)
     whole = F.floor(t)
     frac_us = F.rint((t - whole) * F.lit(1e6)).cast("bigint")
     return whole * F.lit(1_000_000) + frac_us

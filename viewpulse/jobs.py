@@ -51,6 +51,8 @@ JOBS: dict[str, Job] = {
     "statistics_document": documents.statistics_document,
     "statistics_map_document": documents.statistics_map_document,
     "running_statistics_stream": streams.running_statistics_stream,
+    "continuous_statistics": streams.continuous_statistics,
+    "recover_rejected_messages": streams.recover_rejected_messages,
     "running_statistics_from_files": streams.running_statistics_from_files,
     "message_ingest_stream": streams.message_ingest_stream,
     "streaming_viewable_time": streams.streaming_viewable_time,

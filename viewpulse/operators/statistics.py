@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.measures import amount_total, total_to_double
-from viewpulse.functions.time import daynight
+from viewpulse.functions.time import daynight, has_time
 from viewpulse.schema import CLIP, COUNTRY, DAYNIGHT, EVENT_ID, PUBLISHER_ID, TIMESTAMP, VIEWABLE_TIME
 
 
@@ -130,8 +130,8 @@ def label_daynight(events: DataFrame, tz: str = "UTC") -> DataFrame:
 def country_daynight_counts(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Views per ``(country, daynight)``; events without country or time are left out."""
     return (
-        events.select(COUNTRY, daynight(TIMESTAMP, tz).alias(DAYNIGHT))
-        .where(F.col(COUNTRY).isNotNull() & F.col(DAYNIGHT).isNotNull())
+        events.where(F.col(COUNTRY).isNotNull() & has_time(TIMESTAMP))
+        .select(COUNTRY, daynight(TIMESTAMP, tz).alias(DAYNIGHT))
         .groupBy(COUNTRY, DAYNIGHT)
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -17,16 +17,19 @@ from pyspark.sql import types as T
 from viewpulse.functions.measures import exact_amount, total_to_double
 from viewpulse.functions.time import daynight
 from viewpulse.operators.sketches import HLL_LG_K
+from viewpulse.operators.statistics import clip_sets_from_pairs
 from viewpulse.plans.incremental import seeded_store
 from viewpulse.schema import CLIP, COUNTRY, DAYNIGHT, EVENT_ID, PUBLISHER_ID, TIMESTAMP, VIEWABLE_TIME
-from viewpulse.session import run_folder
+from viewpulse.session import checkpoint_root, run_folder
 from viewpulse.sources.epoch_log import EpochLog
 from viewpulse.sources.messages import decode_messages
+from viewpulse.sources.recovery import recovered_events
 from viewpulse.sources.state import RunningTotalsStore
 from viewpulse.sources.tables import table_path
 from viewpulse.sources.versioned import VersionedTable
 from viewpulse.streaming import jobs as J
 from viewpulse.streaming.sources import event_file_stream, message_stream
+from viewpulse.streaming.update_log import UpdateLog
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -52,10 +55,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(_messages(spark, tables_dir)).events
 
 
-def running_statistics_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC", root: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """All-time publisher and country statistics over the channel, from the stored totals."""
-    run = root or run_folder(spark, "running_statistics_stream")
-    store = seeded_store(spark, tables_dir, f"{run}/state", tz)
+def _channel_statistics(spark: SparkSession, tables_dir: str, store: RunningTotalsStore, run: str, tz: str, trigger: dict | None) -> DataFrame:
     quarantine = EpochLog(spark, f"{run}/quarantine", J.REJECTS_SCHEMA)
     document = VersionedTable(spark, f"{run}/document", fmt="json")
     q = J.running_statistics(_messages(spark, tables_dir), store, f"{run}/checkpoint", quarantine, document, tz, trigger)
@@ -63,6 +63,23 @@ def running_statistics_stream(spark: SparkSession, tables_dir: str, tz: str = "U
     return store.read().publisher_report()
 
 
+def running_statistics_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC", root: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """All-time publisher and country statistics over the channel, from the stored totals."""
+    run = root or run_folder(spark, "running_statistics_stream")
+    return _channel_statistics(spark, tables_dir, seeded_store(spark, tables_dir, f"{run}/state", tz), run, tz, trigger)
+
+
+def continuous_statistics(spark: SparkSession, tables_dir: str, name: str = "continuous_statistics", tz: str = "UTC", root: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Publisher and country statistics over the channel from empty totals, kept under the job's name.
+
+    A later start under the same ``name`` reads only messages not yet counted.
+    The statistics document is in the folder ``document`` of the job, which by
+    default lies in ``viewpulse/jobs/<name>`` under the checkpoint folder.
+    """
+    run = root or f"{checkpoint_root(spark)}/viewpulse/jobs/{name}"
+    return _channel_statistics(spark, tables_dir, RunningTotalsStore(spark, f"{run}/state"), run, tz, trigger)
+
+
 def running_statistics_from_files(spark: SparkSession, tables_dir: str, tz: str = "UTC", root: str | None = None, trigger: dict | None = None) -> DataFrame:
     """All-time publisher statistics over event files as they land, from empty totals."""
     run = root or run_folder(spark, "running_statistics_from_files")
@@ -81,14 +98,29 @@ def message_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None
     return landed.read()
 
 
+def recover_rejected_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Events of quarantined messages that are written in Python notation, landed with the others.
+
+    The channel is ingested first, as ``message_ingest_stream`` does in the same
+    ``root``.  Messages recovered by an earlier run are not landed again.
+    """
+    run = root or run_folder(spark, "recover_rejected_messages")
+    message_ingest_stream(spark, tables_dir, run)
+    landed = EpochLog(spark, f"{run}/events", LANDED_SCHEMA)
+    known = landed.read(source="recovery").select("offset").distinct()
+    rejects = EpochLog(spark, f"{run}/quarantine", J.REJECTS_SCHEMA).read().join(known, "offset", "left_anti")
+    landed.append(recovered_events(rejects), "recovery")
+    return landed.read(source="recovery").drop("received_at")
+
+
 def _latest(
     spark: SparkSession, job: str, aggregate: DataFrame, keys: list[str], root: str | None, trigger: dict | None
 ) -> DataFrame:
     """Run ``aggregate`` over the whole stream in update mode and read each key's newest value."""
     run = root or run_folder(spark, job)
-    log = EpochLog(spark, f"{run}/updates", J.update_log_schema(aggregate))
+    log = UpdateLog(spark, run, aggregate, keys)
     J.run_to_end(J.aggregate_updates(aggregate, log, f"{run}/checkpoint", trigger))
-    return J.latest_values(log.read(), keys)
+    return log.read()
 
 
 def streaming_viewable_time(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None) -> DataFrame:
@@ -134,15 +166,18 @@ def streaming_clip_count(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def streaming_clip_sets(spark: SparkSession, tables_dir: str, root: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Distinct clips per publisher over the stream, sorted."""
-    agg = (
+    """Distinct clips per publisher over the stream, sorted.
+
+    State and log hold single pairs, so a publisher with very many clips is
+    spread over the tasks, and a new clip costs one row.
+    """
+    pairs = (
         _events(spark, tables_dir)
         .where(F.col(PUBLISHER_ID).isNotNull())
-        .groupBy(PUBLISHER_ID)
-        .agg(F.collect_set(CLIP).alias("_clips"))
+        .select(PUBLISHER_ID, CLIP)
+        .dropDuplicates([PUBLISHER_ID, CLIP])
     )
-    latest = _latest(spark, "streaming_clip_sets", agg, [PUBLISHER_ID], root, trigger)
-    return latest.select(PUBLISHER_ID, F.array_sort("_clips").alias("unique_clips"))
+    return clip_sets_from_pairs(_latest(spark, "streaming_clip_sets", pairs, [PUBLISHER_ID, CLIP], root, trigger))
 
 
 def streaming_country_daynight(spark: SparkSession, tables_dir: str, tz: str = "UTC", root: str | None = None, trigger: dict | None = None) -> DataFrame:
@@ -180,5 +215,3 @@ def streaming_latest_message_top(spark: SparkSession, tables_dir: str, n: int =
     if result is None:
         return spark.createDataFrame([], "rank int, publisher_id string, count bigint")
     return result.select("rank", PUBLISHER_ID, "count")
-
-

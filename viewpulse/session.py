@@ -56,7 +56,7 @@ def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20)
     payload packer move every event once) and adaptive execution coalesces
     them at run time and splits skewed partitions of joins.
     """
-    shuffle_partitions = max(200, min(200_000, input_bytes // target_partition_bytes))
+    shuffle_partitions = max(200, input_bytes // target_partition_bytes)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

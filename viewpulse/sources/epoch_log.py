@@ -9,7 +9,8 @@ not by the data.
 
 Epochs are numbered by the stream's checkpoint, so a folder's tag starts with
 the id of the stream.  A stream with another checkpoint is refused unless it
-takes over; the rows of both then stay.
+takes over; the rows of both then stay.  Rows that come from no stream, such as
+recovered ones, are appended under the name of their source and hinder no stream.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from pyspark.sql import types as T
 from viewpulse.sources.storage import Folder, OwnedByAnotherQuery, version_name, version_of
 
 
+_NO_STREAM = "from."
+
+
 class EpochLog:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
@@ -35,23 +39,37 @@ class EpochLog:
 
     def write(self, df: DataFrame, epoch: int, owner: str = "", takeover: bool = False) -> None:
         """Append one epoch of the stream ``owner``."""
-        newest = max(self._folder.children(), key=lambda nt: (nt[1], nt[0]), default=None)
+        of_streams = (nt for nt in self._folder.children() if not self._owner(nt[0]).startswith(_NO_STREAM))
+        newest = max(of_streams, key=lambda nt: (nt[1], nt[0]), default=None)
         if newest and self._owner(newest[0]) != owner and not takeover:
             raise OwnedByAnotherQuery(self.root)
+        self._write(df, epoch, owner)
+
+    def append(self, df: DataFrame, source: str) -> None:
+        """Append rows of ``source``, which is no stream."""
+        own = [version_of(name) for name, _ in self._folder.children() if self._owner(name) == _NO_STREAM + source]
+        self._write(df, max(own, default=-1) + 1, _NO_STREAM + source)
+
+    def _write(self, df: DataFrame, epoch: int, owner: str) -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         df.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{version_name(epoch, f'{owner}.{uuid.uuid4().hex}')}")
 
-    def folders(self) -> list[str]:
-        """One finished folder per epoch (the newest when an epoch was replayed)."""
+    def folders(self, after: int = -1, source: str | None = None) -> list[str]:
+        """One finished folder per epoch above ``after`` (the newest when an epoch was replayed).
+
+        With ``source``, only what was appended under that name.
+        """
         newest: dict[tuple[int, str], tuple[int, str]] = {}
-        for name, mtime in self._folder.complete_children():
+        for name, mtime in self._folder.complete_children(after):
             epoch = (version_of(name), self._owner(name))
+            if source is not None and epoch[1] != _NO_STREAM + source:
+                continue
             if epoch not in newest or (mtime, name) > newest[epoch]:
                 newest[epoch] = (mtime, name)
         return [f"{self.root}/{name}" for _, (_, name) in sorted(newest.items())]
 
-    def read(self) -> DataFrame:
-        folders = self.folders()
+    def read(self, after: int = -1, source: str | None = None) -> DataFrame:
+        folders = self.folders(after, source)
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

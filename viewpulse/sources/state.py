@@ -11,9 +11,8 @@ them.  All four are replaced together:
    writes only the pairs not stored yet, and when the list grows past a
    limit, one commit writes a single compacted segment instead;
 2. one small JSON marker ``<root>/commits/<version>-<tag>.json`` is written
-   atomically (temporary file, then rename), naming the folder, the batch
-   ids it applied, the whole applied-batch list, the time zone and the
-   update time.
+   atomically (temporary file, then rename), naming the folder, the
+   greatest batch id applied so far, the time zone and the update time.
 
 Readers use the marker with the greatest version, found with one directory
 listing, so they see either the old state or the new one, never a mix.  A
@@ -24,9 +23,10 @@ is assumed (a streaming query and its checkpoint give exactly that).
 Idempotency: a delivery batch whose id is in the applied list, or not above
 the ``skip_through`` mark left by a reset, changes nothing; a streaming
 micro-batch whose epoch is not above the last committed epoch changes
-nothing.  Retries are therefore safe.  The applied list grows with the number
-of delivery batches, not with their size, and filters new events with a
-plain ``isin`` that reaches the scan.
+nothing.  Retries are therefore safe.  The applied list is the table
+``applied_batches``; new events are filtered by an anti-join with it, so the
+ids never pass through the driver.  Events without a batch id belong to no
+batch and are never folded in.
 """
 
 from __future__ import annotations
@@ -69,14 +69,12 @@ class Commit:
 
     version: int
     folder: str | None
-    batch_ids: tuple[int, ...]
     last_batch_id: int | None
     skip_through: int | None
     epoch: int | None
     tz: str
     updated_at: float
     reset: bool
-    applied: tuple[int, ...] = ()
     pair_segments: tuple[str, ...] = ()
     applied_folder: str | None = None
     owner: str = ""
@@ -85,14 +83,12 @@ class Commit:
         return {
             "version": self.version,
             "folder": self.folder,
-            "batch_ids": list(self.batch_ids),
             "last_batch_id": self.last_batch_id,
             "skip_through": self.skip_through,
             "epoch": self.epoch,
             "tz": self.tz,
             "updated_at": self.updated_at,
             "reset": self.reset,
-            "applied": list(self.applied),
             "pair_segments": list(self.pair_segments),
             "applied_folder": self.applied_folder,
             "owner": self.owner,
@@ -103,14 +99,12 @@ class Commit:
         return Commit(
             version=int(d["version"]),
             folder=d.get("folder"),
-            batch_ids=tuple(d.get("batch_ids") or ()),
             last_batch_id=d.get("last_batch_id"),
             skip_through=d.get("skip_through"),
             epoch=d.get("epoch"),
             tz=d.get("tz") or "UTC",
             updated_at=float(d.get("updated_at") or 0.0),
             reset=bool(d.get("reset")),
-            applied=tuple(d.get("applied") or ()),
             pair_segments=tuple(d.get("pair_segments") or ()),
             applied_folder=d.get("applied_folder"),
             owner=d.get("owner") or "",
@@ -186,12 +180,11 @@ class RunningTotalsStore:
         self,
         tables: dict[str, DataFrame],
         previous: Commit | None,
-        batch_ids: list[int],
         tz: str,
         epoch: int | None = None,
         skip_through: int | None = None,
         reset: bool = False,
-        applied: list[int] | None = None,
+        last_batch_id: int | None = None,
         pairs: tuple[DataFrame | None, tuple[str, ...]] = (None, ()),
         owner: str = "",
     ) -> Commit:
@@ -199,6 +192,7 @@ class RunningTotalsStore:
 
         ``pairs`` is ``(segment, kept)``: the pairs to write as a new segment
         (or ``None``) and the earlier segments that stay in the state.
+        ``last_batch_id`` is the greatest batch id that this version adds.
         """
         version = (previous.version + 1) if previous else 0
         name = version_name(version)
@@ -226,14 +220,12 @@ class RunningTotalsStore:
         commit = Commit(
             version=version,
             folder=folder,
-            batch_ids=tuple(sorted(batch_ids)),
-            last_batch_id=max(batch_ids) if batch_ids else (previous.last_batch_id if previous else None),
+            last_batch_id=max((i for i in (last_batch_id, previous and previous.last_batch_id) if i is not None), default=None),
             skip_through=skip_through if skip_through is not None else (previous.skip_through if previous else None),
             epoch=epoch if epoch is not None else (previous.epoch if previous else None),
             tz=tz,
             updated_at=time.time(),
             reset=reset,
-            applied=tuple(sorted(applied if applied is not None else (previous.applied if previous else ()))),
             pair_segments=segments,
             applied_folder=applied_folder,
             owner=owner or (previous.owner if previous else ""),
@@ -265,8 +257,7 @@ class RunningTotalsStore:
             "applied_batches": log,
         }
         seed_pairs = M.stored_clip_pairs(prior_clips).distinct().transform(pairs_with_placeholders)
-        ids = sorted(int(r[0]) for r in log.select(BATCH_ID).collect())
-        return self._commit(tables, None, ids, tz, applied=ids, pairs=(seed_pairs, ()))
+        return self._commit(tables, None, tz, last_batch_id=log.agg(F.max(BATCH_ID)).first()[0], pairs=(seed_pairs, ()))
 
     def _fold(self, state: State, fresh: DataFrame, tz: str) -> tuple[dict[str, DataFrame], tuple]:
         tables = {
@@ -302,13 +293,10 @@ class RunningTotalsStore:
     def pending(self, events: DataFrame, state: State | None = None) -> DataFrame:
         """Rows of ``events`` whose delivery batch has not been applied yet."""
         state = state or self.read()
-        commit = state.commit
-        fresh = events
-        if commit is not None and commit.applied:
-            fresh = fresh.where(~F.col(BATCH_ID).isin(list(commit.applied)))
-        if commit is not None and commit.skip_through is not None:
-            fresh = fresh.where(F.col(BATCH_ID) > F.lit(commit.skip_through))
-        return fresh
+        fresh = events.where(F.col(BATCH_ID).isNotNull())
+        if state.commit is not None and state.commit.skip_through is not None:
+            fresh = fresh.where(F.col(BATCH_ID) > F.lit(state.commit.skip_through))
+        return fresh.join(state.applied_batches.select(BATCH_ID), BATCH_ID, "left_anti").select(*events.columns)
 
     def apply_batches(self, events: DataFrame, tz: str = "UTC", one_commit_per_batch: bool = False) -> Commit | None:
         """Fold every not-yet-applied delivery batch of ``events`` into the totals.
@@ -319,24 +307,20 @@ class RunningTotalsStore:
         pending batch gets its own version, in ascending batch id.  Returns
         the last new commit, or ``None`` when nothing was pending.
         """
-        state = self.read()
-        fresh = self.pending(events, state)
-        ids = sorted(int(r[0]) for r in fresh.select(BATCH_ID).distinct().collect())
-        if not ids:
-            return None
-        if one_commit_per_batch and len(ids) > 1:
+        if one_commit_per_batch:
             commit = None
-            for batch in ids:
+            while (batch := self.pending(events).agg(F.min(BATCH_ID)).first()[0]) is not None:
                 commit = self.apply_batches(events.where(F.col(BATCH_ID) == F.lit(batch)), tz)
             return commit
+        state = self.read()
+        fresh = self.pending(events, state)
+        last = fresh.agg(F.max(BATCH_ID)).first()[0]
+        if last is None:
+            return None
         tables, pairs = self._fold(state, fresh, tz)
-        now = F.current_timestamp()
-        new_log = self.spark.createDataFrame([(i,) for i in ids], "batch_id bigint").select(
-            BATCH_ID, now.alias("committed_at"), F.lit(tz).alias("tz")
-        )
+        new_log = fresh.select(BATCH_ID).distinct().select(BATCH_ID, F.current_timestamp().alias("committed_at"), F.lit(tz).alias("tz"))
         tables["applied_batches"] = state.applied_batches.unionByName(new_log)
-        applied = sorted(set(state.commit.applied if state.commit else ()) | set(ids))
-        return self._commit(tables, state.commit, ids, tz, applied=applied, pairs=pairs)
+        return self._commit(tables, state.commit, tz, last_batch_id=last, pairs=pairs)
 
     def apply_epoch(
         self, events: DataFrame, epoch: int, tz: str = "UTC", owner: str = "", takeover: bool = False
@@ -358,7 +342,7 @@ class RunningTotalsStore:
             # Nothing to fold (control messages or rejects only): no new version.
             return None
         tables, pairs = self._fold(state, events, tz)
-        return self._commit(tables, state.commit, [], tz, epoch=epoch, pairs=pairs, owner=owner)
+        return self._commit(tables, state.commit, tz, epoch=epoch, pairs=pairs, owner=owner)
 
     def reset(self, tz: str = "UTC") -> Commit:
         """Commit empty totals, keeping the batch log and a skip mark at its maximum.
@@ -368,8 +352,6 @@ class RunningTotalsStore:
         """
         state = self.read()
         prev = state.commit
-        known = [i for i in ((prev.last_batch_id if prev else None), (prev.skip_through if prev else None)) if i is not None]
-        if prev is not None and prev.applied:
-            known.append(max(prev.applied))
+        known = [i for i in (prev and prev.last_batch_id, prev and prev.skip_through) if i is not None]
         tables = {name: self._empty(name) for name in ("publisher_totals", "country_daynight")}
-        return self._commit(tables, prev, [], tz, skip_through=max(known) if known else None, reset=True)
+        return self._commit(tables, prev, tz, skip_through=max(known) if known else None, reset=True)

@@ -60,9 +60,9 @@ class Folder:
                 out.append((name, int(status.getModificationTime())))
         return out
 
-    def complete_children(self) -> list[tuple[str, int]]:
-        """Sub-folders that a Spark write finished (they hold ``_SUCCESS``)."""
-        return [(n, t) for n, t in self.children() if self._fs.exists(self._p(f"{n}/{SUCCESS}"))]
+    def complete_children(self, after: int = -1) -> list[tuple[str, int]]:
+        """Sub-folders of versions above ``after`` that a Spark write finished (they hold ``_SUCCESS``)."""
+        return [(n, t) for n, t in self.children() if version_of(n) > after and self._fs.exists(self._p(f"{n}/{SUCCESS}"))]
 
     def newest_complete(self, order) -> str | None:
         """The finished sub-folder that sorts last by ``order(name, time)``; checks from the newest on."""

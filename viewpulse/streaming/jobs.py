@@ -19,6 +19,8 @@ and out-of-order events always count.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,9 @@ from viewpulse.sources.state import RunningTotalsStore
 from viewpulse.sources.storage import stream_id
 from viewpulse.sources.versioned import VersionedTable
 
+if TYPE_CHECKING:
+    from viewpulse.streaming.update_log import UpdateLog
+
 # Quarantined messages: offset, arrival time and the raw payload.
 REJECTS_SCHEMA = T.StructType([MESSAGE_SCHEMA[c] for c in ("offset", "received_at", "data")])
 
@@ -130,7 +135,7 @@ def ingest_messages(
 
 
 def aggregate_updates(
-    aggregate: DataFrame, log: EpochLog, checkpoint: str, trigger: dict | None = None
+    aggregate: DataFrame, log: EpochLog | UpdateLog, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Run a streaming aggregation in ``update`` mode, appending changed rows per epoch.
 
@@ -154,7 +159,7 @@ def update_log_schema(aggregate: DataFrame) -> T.StructType:
 def latest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The newest value of every key in an update log (combined map-side per key)."""
     values = [c for c in updates.columns if c not in keys and c != "epoch"]
-    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct("epoch", *values), "epoch").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 

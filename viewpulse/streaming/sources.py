@@ -1,8 +1,8 @@
 """Streaming sources: channel messages and event files landing in a folder.
 
 Both are file sources with a declared schema (never inferred).  A landing
-folder is read file by file as files arrive; ``max_files_per_trigger`` bounds
-each micro-batch.  The source's offsets live in the query checkpoint, so a
+folder is read as files arrive; a micro-batch takes about ``MICRO_BATCH_BYTES``,
+or ``max_files_per_trigger`` files where that is given.  The source's offsets live in the query checkpoint, so a
 restarted query resumes after the last committed file.  On a cluster with the
 Kafka connector installed, the channel could instead be read with
 ``format("kafka")`` and its ``value`` column decoded the same way.
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.schema import MESSAGE_SCHEMA, VIEW_EVENT_SCHEMA
 
+#: Many small files make one micro-batch, and a long backlog makes several.
+MICRO_BATCH_BYTES = 4 << 30
+
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file source reads folders: a single-file table is read as its parent
@@ -32,20 +35,22 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)
 
 
 def message_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1, glob: str | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, glob: str | None = None
 ) -> DataFrame:
     """Channel messages (``offset, type, channel, data, received_at``) as they land."""
     return _file_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger, glob)
 
 
 def event_file_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1, glob: str | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, glob: str | None = None
 ) -> DataFrame:
     """View-event files (the six event fields and ``batch_id``) as they land."""
     return _file_stream(spark, path, VIEW_EVENT_SCHEMA, max_files_per_trigger, glob)
