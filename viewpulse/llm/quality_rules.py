@@ -5,25 +5,32 @@ Beyond them, each signal (symbols, capitals, repeated words, repeated lines)
 rejects documents from a cutoff on.  Cutoffs are chosen for each stratum (the
 document's language) from labelled documents:
 
-* Cutoffs are tried from the most lenient on.  One is safe when the exact
-  binomial test shows that it rejects less than ``most_lost`` of the good
-  documents; the first that fails ends the search.  Trying them in that order
-  needs no correction, and the error chance is divided by the number of
-  strata, and the permitted loss and the error chance by the number of signals.
-* Of the safe cutoffs the one that rejects most low-quality documents is used,
+* A rule has a cutoff for each signal, or none.  It is safe when the exact
+  binomial test shows that all its cutoffs together reject less than
+  ``most_lost`` of the good documents.  Whatever is more lenient than a safe
+  rule is safe too.
+* Most of the error chance goes to rules in one fixed order, from the most
+  lenient on, each with one cutoff tightened by a step; the first that fails
+  ends them, so they need no correction.  The rest is divided evenly among all
+  rules there are, so that with more labels each signal finds its own cutoff,
+  whatever the others do.  Strata share the error chance evenly.
+* Of the safe rules the one that rejects most low-quality documents is used,
   each good one it loses counting against ``LOSS_WEIGHT`` of them; of equals,
   the most lenient.
 
-A stratum with too few labelled documents to prove anything has no cutoffs, and
-only the base rules apply.  A null text has no words and fails the base rules;
-documents without a language are a stratum of their own.  Labels of unknown
-documents, and null labels, are ignored.
+With four strata, 223 good labelled documents prove a rule of the fixed order
+that loses none of them, and 854 any rule that loses none.  A stratum with too
+few to prove anything has no cutoffs, and only the base rules apply.  A null
+text has no words and fails the base rules; documents without a language are a
+stratum of their own.  Labels of unknown documents, and null labels, are ignored.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,6 +42,8 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: At most this share of a stratum's good documents is lost to the cutoffs, but for this chance of error.
 MOST_LOST, ERROR_CHANCE = 0.02, 0.05
+#: The part of the error chance for the rules in fixed order.
+ORDER_SHARE = 0.9
 LOSS_WEIGHT = 10
 CUTOFFS = (2.0, 1.0, 0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03)
 _SPACE = " \t\n\u000b\f\r"
@@ -98,18 +107,43 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
-def _log_tail(n: Column, k: Column, rate: float) -> Column:
-    """The logarithm of the chance of at most ``k`` hits in ``n`` draws at ``rate``, summed in logarithms."""
-    odds = math.log(rate / (1 - rate))
-    first = n * math.log1p(-rate)
-    start = F.struct(first.alias("term"), first.alias("total"))
+def log_tails(n: int, most: int, rate: float) -> np.ndarray:
+    """For each k up to ``most``, the logarithm of the chance of at most k hits in ``n`` draws at ``rate``."""
+    k = np.arange(1, most + 1)
+    steps = np.log((n - k + 1) / k) + math.log(rate / (1 - rate))
+    return np.logaddexp.accumulate(n * math.log1p(-rate) + np.concatenate([[0.0], np.cumsum(steps)]))
 
-    def add(acc: Column, i: Column) -> Column:
-        term = acc["term"] + F.log((n - i + 1) / i) + odds
-        return F.struct(term.alias("term"), (F.greatest(acc["total"], term) + F.log1p(F.exp(-F.abs(acc["total"] - term)))).alias("total"))
 
-    hits = F.when(k > 0, F.sequence(F.lit(1).cast("long"), k)).otherwise(F.expr("cast(array() as array<bigint>)"))
-    return F.aggregate(hits, start, add)["total"]
+def best_rule(good: np.ndarray, bad: np.ndarray, most_lost: float, error_chance: float) -> tuple[int, ...] | None:
+    """How many of ``CUTOFFS`` each signal uses, the last of them being its cutoff, or None if no safe rule gains anything.
+
+    ``good`` and ``bad`` count documents, with an axis for each signal: the
+    number of cutoffs that its value stays below.
+    """
+    def rejected(counts: np.ndarray) -> np.ndarray:
+        kept = counts
+        for axis in range(counts.ndim):
+            kept = np.flip(np.flip(kept, axis).cumsum(axis), axis)
+        return counts.sum() - kept
+
+    lost, n, signals = rejected(good), int(good.sum()), good.ndim
+    tails = log_tails(n, math.ceil(n * most_lost), most_lost)
+
+    def most(chance: float) -> int:
+        """The most losses that still prove a rule safe; -1 if none do."""
+        return int(np.searchsorted(tails, math.log(chance), side="right")) - 1
+
+    safe = lost <= most(error_chance * (1 - ORDER_SHARE) / lost.size)
+    in_order = most(error_chance * ORDER_SHARE)
+    for step in range(signals * len(CUTOFFS) + 1):
+        rule = tuple((step + signals - 1 - i) // signals for i in range(signals))
+        if lost[rule] > in_order:
+            break
+        safe[tuple(slice(used + 1) for used in rule)] = True
+    gain = np.where(safe, rejected(bad) - LOSS_WEIGHT * lost, 0)
+    if gain.max() <= 0:
+        return None
+    return min((tuple(map(int, rule)) for rule in np.argwhere(gain == gain.max())), key=lambda rule: (sum(rule), rule))
 
 
 def safe_cutoffs(labelled: DataFrame, most_lost: float = MOST_LOST, error_chance: float = ERROR_CHANCE) -> DataFrame:
@@ -117,30 +151,27 @@ def safe_cutoffs(labelled: DataFrame, most_lost: float = MOST_LOST, error_chance
 
     ``labelled`` has the measures, ``stratum`` and ``good``.
     """
-    parts = signals()
-    rate = most_lost / len(parts)
-    levels = F.array(*map(F.lit, CUTOFFS))
+    names, levels = list(signals()), F.array(*map(F.lit, CUTOFFS))
 
     def level(value: Column) -> Column:
         """How many cutoffs the value stays below: it is rejected by those from there on."""
         return F.size(F.filter(levels, lambda cutoff: value < cutoff))
 
-    each = F.explode(F.array(*(F.struct(F.lit(name).alias("signal"), level(value).alias("level")) for name, value in parts.items())))
-    counted = (labelled.select("stratum", "good", each.alias("s")).groupBy("stratum", "s.signal", "s.level")
-               .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
-    of_signal = Window.partitionBy("stratum", "signal")
-    # One row for each cutoff, even if no document lies between it and the next.
-    filled = (counted.groupBy("stratum", "signal").agg(F.sum("good").alias("n_good"))
-              .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(CUTOFFS) - 1))))
-              .join(counted, ["stratum", "signal", "level"], "left").fillna(0, ["good", "bad"]))
-    stricter = of_signal.orderBy("level")
-    reached = (filled.withColumn("lost", F.sum("good").over(stricter)).withColumn("caught", F.sum("bad").over(stricter))
-               .withColumn("strata", F.size(F.collect_set("stratum").over(Window.partitionBy("signal")))))
-    allowed = F.log(F.lit(error_chance / len(parts)) / F.col("strata"))
-    safe = F.when(F.col("lost") < rate * F.col("n_good"), _log_tail(F.col("n_good"), F.col("lost"), rate) <= allowed).otherwise(False)
-    tested = reached.withColumn("safe", F.min(safe).over(stricter)).withColumn("gain", F.col("caught") - LOSS_WEIGHT * F.col("lost")).where("safe and gain > 0")
-    best = tested.groupBy("stratum", "signal").agg(F.max_by("level", F.struct("gain", -F.col("level"))).alias("level"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("signal", F.get(levels, F.col("level")).alias("cutoff")))).alias("cutoffs"))
+    counted = (labelled.select("stratum", "good", *(level(value).alias(name) for name, value in signals().items()))
+               .groupBy("stratum", *names).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
+    # Strata that could prove nothing even alone take no part of the error chance.
+    fewest = math.log(error_chance * ORDER_SHARE) / math.log1p(-most_lost)
+    provable = counted.withColumn("n", F.sum("good").over(Window.partitionBy("stratum"))).where(F.col("n") >= fewest)
+    shape = (len(CUTOFFS) + 1,) * len(names)
+    tables = defaultdict(lambda: (np.zeros(shape, np.int64), np.zeros(shape, np.int64)))
+    # One row for each combination of levels that occurs in a language, however many documents have it.
+    for r in provable.collect():
+        at = tuple(r[name] for name in names)
+        for table, n in zip(tables[r["stratum"]], (r["good"], r["bad"]), strict=True):
+            table[at] = n
+    rules = {stratum: best_rule(good, bad, most_lost, error_chance / len(tables)) for stratum, (good, bad) in tables.items()}
+    rows = [(stratum, {name: CUTOFFS[used - 1] for name, used in zip(names, rule, strict=True) if used}) for stratum, rule in rules.items() if rule]
+    return labelled.sparkSession.createDataFrame(rows, "stratum string, cutoffs map<string, double>")
 
 
 def _stratum() -> Column:
