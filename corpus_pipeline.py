@@ -1,9 +1,9 @@
 """From raw documents to a training mix: the text operators one after another.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns documents with the
-columns it was given, except the last, which says how often the mix takes each
-document.  Between stages the documents are written and read again, so a lost
-executor never repeats more than one stage.
+columns it was given; the last returns those that the mix takes and adds
+``copies``, how many times it takes them.  Between stages the documents are
+written and read again, so a lost executor never repeats more than one stage.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from viewpulse.llm.common import Workspace, documents
 from viewpulse.llm.decontamination import without_contaminated
 from viewpulse.llm.line_dedup import with_unrepeated_text
 from viewpulse.llm.minhash_dedup import one_of_each_group
-from viewpulse.llm.mixing import mix_to_weights
+from viewpulse.llm.mixing import taken_documents
 from viewpulse.llm.quality_rules import passing
 from viewpulse.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return mix_to_weights(docs)
+    return taken_documents(docs)
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the stored documents."""
+    """The training mix of the stored documents: all stages in turn."""
     work = Workspace(spark, "corpus_pipeline")
     docs = documents(spark, tables_dir)
     for name, stage in STAGES[:-1]:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 import texts as T
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from viewpulse.llm import mixing, token_counts, web_archive
 from viewpulse.llm.common import Workspace
@@ -60,6 +62,16 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_to_weights(docs.limit(0)).count() == 0
 
 
+def test_taken_documents_keep_their_columns(spark):
+    docs = T.documents(spark, T.random_texts(12, 300, "a,b", 9) + T.ODD)
+    docs = docs.unionAll(docs.limit(50)).unionAll(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    found = mixing.taken_documents(docs)
+    assert found.columns == [*docs.columns, "copies"]
+    copies = [(r.doc_id, r.source, r.copies) for r in mixing.mix_to_weights(docs).where("copies > 0").collect()]
+    assert Counter((r.doc_id, r.source, r.copies) for r in found.collect()) == Counter(copies) and len(copies) < docs.count()
+    assert found.drop("copies").exceptAll(docs).count() == 0
+
+
 def test_archived_pages_come_back(spark):
     big = "<p>é</p>" * 200
     pages = [(1, "http://www.Example.com:80/a?b#c", big), (2, "https://example.com/a", big), (3, None, big), (4, "not a url", None), (5, "http://a.b/", "x"), (6, "http://a.b/", "x"), (6, "http://a.b/", "x"), (7, "http://a.b/ü r", "\0\r\n\r\n")]
@@ -114,4 +126,8 @@ def test_pipeline_keeps_columns_and_mixes(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf0001)
         assert docs.columns == columns and 0.5 * rows < docs.count() <= rows
-    assert corpus_pipeline.run(spark, sf0001).count() == docs.count()
+    mix = corpus_pipeline.run(spark, sf0001)
+    assert mix.columns == [*columns, "copies"]
+    copies = {r.doc_id: r.copies for r in mixing.mix_to_weights(docs).collect()}
+    expected = sorted((r.doc_id, r.text, copies[r.doc_id]) for r in docs.collect() if copies[r.doc_id])
+    assert sorted((r.doc_id, r.text, r.copies) for r in mix.collect()) == expected

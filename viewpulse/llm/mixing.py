@@ -40,8 +40,8 @@ _GROUP = 1_000
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = pa.array([len((text or b"").split()) for text in batch.column(3).to_pylist()], pa.int64())
-        yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(3)), sizes], names=["doc_id", "text_key", "source", "size"])
+        sizes = pa.array([len((text or b"").split()) for text in batch.column(4).to_pylist()], pa.int64())
+        yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(4)), sizes], names=["row_id", "doc_id", "text_key", "source", "size"])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_share: float = BUDGET_SHARE, most_epochs: int = MOST_EPOCHS) -> DataFrame:
@@ -124,9 +124,24 @@ def mix_to_weights(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_s
 
     ``copies`` is how many times the mix takes the document.
     """
-    work = Workspace(docs.sparkSession, "mix_to_weights")
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "source", F.col("text").cast("binary"))
-    sized = work.save(keyed.mapInArrow(_sizes, "doc_id long, text_key long, source string, size long"), "sizes")
+    rows = docs.select(F.lit(None).cast("long").alias("row_id"), "doc_id", "text", "source")
+    return _copies(rows, weights, budget_share, most_epochs, seed).drop("row_id")
+
+
+def taken_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_share: float = BUDGET_SHARE, most_epochs: int = MOST_EPOCHS, seed: int = SEED) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with all their columns and ``copies``, how many times it takes them."""
+    work = Workspace(docs.sparkSession, "taken_documents")
+    # Written, so that each row keeps its number.
+    numbered = work.save(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "numbered")
+    copies = _copies(numbered.select("row_id", "row.doc_id", "row.text", "row.source"), weights, budget_share, most_epochs, seed)
+    return numbered.join(copies.where("copies > 0").select("row_id", "copies"), "row_id").select("row.*", "copies")
+
+
+def _copies(rows: DataFrame, weights: tuple[int, ...], budget_share: float, most_epochs: int, seed: int) -> DataFrame:
+    """The columns of ``mix_to_weights`` and ``row_id`` for each of ``rows (row_id, doc_id, text, source)``."""
+    work = Workspace(rows.sparkSession, "mix_to_weights")
+    keyed = rows.select("row_id", F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "source", F.col("text").cast("binary"))
+    sized = work.save(keyed.mapInArrow(_sizes, "row_id long, doc_id long, text_key long, source string, size long"), "sizes")
     counts = work.save(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "length_counts")
     per_source = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = work.save(source_targets(per_source, weights, budget_share, most_epochs), "targets")
@@ -145,17 +160,17 @@ def mix_to_weights(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_s
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.lit(1 << 40))
     # A length that many documents share is ranked in groups, each knowing how many come before it.
     group = F.floor(chance / float(1 << 40) * F.ceil(F.col("n") / _GROUP))
-    planned = work.save(planned.select("doc_id", "source", "size", "epochs", "more", chance.alias("chance"), F.coalesce(group, F.lit(0)).alias("group")), "planned")
+    planned = work.save(planned.select("row_id", "doc_id", "source", "size", "epochs", "more", chance.alias("chance"), F.coalesce(group, F.lit(0)).alias("group")), "planned")
     group_sizes = planned.where("more > 0").groupBy("source", "size", "group").agg(F.count("*").alias("in_group"))
     before = F.sum("in_group").over(Window.partitionBy("source", "size").orderBy("group")) - F.col("in_group")
     g = of(group_sizes.withColumn("before", before).drop("in_group"), "source", "size", "group")
     rank = F.row_number().over(Window.partitionBy("source", "size", "group").orderBy("chance", "doc_id"))
     ranked = (planned.where("more > 0").withColumn("rank", rank)
               .join(g, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & (F.col("group") == F.col("_group"))))
-    chosen = ranked.select("doc_id", "source", "size", (F.col("epochs") + (F.col("before") + F.col("rank") <= F.col("more")).cast("long")).alias("copies"))
-    others = planned.where("more is null or more = 0").select("doc_id", "source", "size", F.coalesce("epochs", F.lit(0)).alias("copies"))
+    chosen = ranked.select("row_id", "doc_id", "source", "size", (F.col("epochs") + (F.col("before") + F.col("rank") <= F.col("more")).cast("long")).alias("copies"))
+    others = planned.where("more is null or more = 0").select("row_id", "doc_id", "source", "size", F.coalesce("epochs", F.lit(0)).alias("copies"))
     return (chosen.unionAll(others).join(t, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target", "copies"))
+            .select("row_id", "doc_id", "source", "size", "source_size", "target", "copies"))
 
 
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
