@@ -6,7 +6,7 @@ import random
 
 import pandas as pd
 import pytest
-from conftest import make_events
+from events import make_events
 
 from viewpulse.operators import history as H
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 
 import pytest
-from conftest import make_events
+from events import make_events
 
 from viewpulse.plans import incremental, publishers, streams
 from viewpulse.schema import MESSAGE_SCHEMA

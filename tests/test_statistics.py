@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import make_events
+from events import make_events
 
 from viewpulse.operators import history as H
 from viewpulse.operators import ranking as R
