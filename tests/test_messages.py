@@ -73,6 +73,9 @@ def test_payload_shapes(spark):
         '[{"clip": "a"}] [{"clip": "b"}]',
         '[{"clip": "a"}],[{"clip": "b"}]',
         '[{"clip": "a"}]]} [1]',
+        '[{"clip": "a"}]],"x":[[]',
+        '[{"clip": "a"}]],"payload":[[]',
+        '[{"clip": "a"}]],"x":[]} []',
     ]
     rows = [(i, "message", "events", p, None) for i, p in enumerate(payloads)]
     rows.append((99, "subscribe", "events", "1", None))
@@ -80,7 +83,7 @@ def test_payload_shapes(spark):
     _check_against_brute_force(spark, df)
     decoded = decode_messages(df)
     rejects = {r[0] for r in decoded.rejects.collect()}
-    assert rejects == {1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 15, 16, 17, 18, 19}
+    assert rejects == {1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 15, 16, 17, 18, 19, 20, 21, 22}
     ev = {(r["offset"], r["position"]): r for r in decoded.events.collect()}
     assert ev[(11, 0)]["country"] == " us" and math.isnan(ev[(11, 0)]["viewable_time"])
     assert ev[(12, 0)]["timestamp"] == 1704092400.0 and ev[(12, 0)]["clip"] == "it's"

@@ -9,8 +9,9 @@ messages (``subscribe`` and the like) are neither decoded nor rejected.
 Decoding is one ``from_json`` with the declared event schema followed by
 ``posexplode``: it runs in the JVM, per row, with no Python and no shuffle.
 The JSON reader stops after the first value of a text, so the payload is parsed
-inside an object that ends with a field of its own: anything after the array
-makes the whole text malformed or gives a second value.
+inside an object that ends with a field named by the payload's own hash.  No
+payload can name that field, so one that closes the object itself, or adds
+fields to it, is recognised.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from viewpulse.schema import EVENT_FIELDS, EVENT_SCHEMA
 
 MESSAGE_TYPE = "message"
 EVENT_LIST = T.ArrayType(EVENT_SCHEMA)
-_WRAPPED = T.StructType([T.StructField("payload", T.ArrayType(EVENT_LIST)), T.StructField("complete", T.BooleanType())])
+_WRAPPED = T.MapType(T.StringType(), T.ArrayType(EVENT_LIST))
 
 # JSON writer options: keep null fields as JSON null instead of dropping them.
 _JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
@@ -40,11 +41,13 @@ class DecodedMessages(NamedTuple):
 
 def _payload_events(data: Column) -> Column:
     """The decoded event array, or null when the payload is not a list of objects."""
-    wrapped = F.from_json(F.concat(F.lit('{"payload":['), data, F.lit('],"complete":true}')), _WRAPPED)
+    end = F.xxhash64(data).cast("string")
+    wrapped = F.from_json(F.concat(F.lit('{"payload":['), data, F.lit('],"'), end, F.lit('":[]}')), _WRAPPED)
 
     def only_list(parsed: Column) -> Column:
-        events = F.get(parsed["payload"], F.lit(0))
-        whole = parsed["complete"] & (F.size(parsed["payload"]) == 1) & ~F.exists(events, lambda e: e.isNull())
+        lists = F.get(F.map_values(parsed), F.lit(0))
+        events = F.get(lists, F.lit(0))
+        whole = (F.size(parsed) == 2) & F.array_contains(F.map_keys(parsed), end) & (F.size(lists) == 1) & ~F.exists(events, lambda e: e.isNull())
         return F.when(whole & data.rlike(r"^\s*\[") & data.rlike(r"\]\s*$"), events)
 
     # As the element of a transformed array the parsed value is computed once, however often it is used.
