@@ -10,7 +10,7 @@ from viewpulse.session import cluster_settings
 
 
 def test_every_job_takes_a_session_and_a_tables_folder():
-    assert len(JOBS) == 51
+    assert len(JOBS) == 55
     for name, job in JOBS.items():
         params = list(inspect.signature(job).parameters)
         assert params[:2] == ["spark", "tables_dir"], name

@@ -56,11 +56,12 @@ def test_update_log_reads_the_same_before_and_after_compaction(spark, scratch):
     def changed(rows):
         return spark.createDataFrame(rows, "key string, n long")
 
-    log = UpdateLog(spark, scratch, changed([]), ["key"], most_epochs=3)
+    log = UpdateLog(spark, scratch, changed([]), ["key"], most_segments=3)
     now = {}
     for epoch in range(8):
         rows = {"all": epoch, f"key {epoch % 5}": epoch, None: -epoch}
         now |= rows
         log.write(changed(list(rows.items())).withColumn("epoch", F.lit(epoch).cast("long")), epoch, "stream")
         assert {r["key"]: r["n"] for r in log.read().collect()} == now
-        assert len(log._updates.folders(after=log._covered())) < 3
+        levels = [level for _, level in log.log.tables.snapshot().segments["rows"]]
+        assert all(levels.count(level) < 3 for level in levels)

@@ -45,6 +45,10 @@ CASES = {
     "merged_top_publishers": (I.merged_top_publishers, Q.MERGED_TOP_PUBLISHERS_SQL),
     "incremental_batch_update": (I.incremental_batch_update, Q.INCREMENTAL_BATCH_UPDATE_SQL),
     "reset_running_totals": (I.reset_running_totals, Q.RESET_RUNNING_TOTALS_SQL),
+    "withdraw_delivery_batch": (I.withdraw_delivery_batch, Q.WITHDRAW_DELIVERY_BATCH_SQL),
+    "publisher_statistics_with_corrections": (I.publisher_statistics_with_corrections, Q.PUBLISHER_STATISTICS_WITH_CORRECTIONS_SQL),
+    "changed_statistics_export": (I.changed_statistics_export, Q.CHANGED_STATISTICS_EXPORT_SQL),
+    "delivery_quality_report": (P.delivery_quality_report, Q.DELIVERY_QUALITY_REPORT_SQL),
     "running_statistics_from_files": (ST.running_statistics_from_files, Q.RUNNING_STATISTICS_FROM_FILES_SQL),
 }
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from viewpulse.operators import statistics as S
 from viewpulse.sources import tables as TB
+from viewpulse.sources.segments import ChangedMeanwhile
 from viewpulse.sources.state import RunningTotalsStore
 
 
@@ -13,6 +15,10 @@ def _report(state):
     return sorted(tuple(r) for r in state.publisher_report().collect())
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
 def _applied(store):
     return sorted(r["batch_id"] for r in store.read().applied_batches.collect())
 
@@ -77,8 +83,7 @@ def test_crash_before_the_marker_is_invisible(spark, sf001, scratch):
     store.apply_batches(events.where("batch_id = 0"))
     before = _report(store.read())
     # A writer that dies after writing its tables but before its marker.
-    orphan = f"{scratch}/state/versions/crashed"
-    events.limit(5).write.parquet(f"{orphan}/publisher_totals")
+    store.tables.write({"activity": store.read().activity})
     assert _report(store.read()) == before
     store.apply_batches(events.where("batch_id = 1"))
     assert _report(store.read()) == _one_shot(events.where("batch_id <= 1"))
@@ -93,19 +98,56 @@ def test_epoch_replays_change_nothing(spark, sf001, scratch):
     assert _report(store.read()) == _one_shot(events)
 
 
-def test_pair_segments_append_and_compact(spark, sf001, scratch):
+def test_segments_append_and_merge(spark, sf001, scratch):
     events = TB.view_events(spark, sf001)
-    store = RunningTotalsStore(spark, f"{scratch}/state", pair_segment_limit=3)
-    sizes = []
+    store = RunningTotalsStore(spark, f"{scratch}/state", most_segments=2)
+    levels = []
     for b in range(7):
         store.apply_batches(events.where(F.col("batch_id") == b))
-        segments = store.read().commit.pair_segments
-        sizes.append(len(segments))
-        pairs = store.read().publisher_clips.where("clip IS NOT NULL")
-        # Segments never repeat a pair.
+        levels.append(sorted((level for _, level in store.read().at.segments["activity"]), reverse=True))
+        pairs = store.read().publisher_clips
         assert pairs.count() == pairs.distinct().count()
-    assert sizes == [1, 2, 3, 1, 2, 3, 1]
+    assert levels == [[0], [1], [1, 0], [2], [2, 0], [2, 1], [2, 1, 0]]
     assert _report(store.read()) == _one_shot(events.where("batch_id < 7"))
+    store.tables.compact()
+    assert all(len(segments) == 1 for segments in store.read().at.segments.values())
+    assert _report(store.read()) == _one_shot(events.where("batch_id < 7")) and _applied(store) == list(range(7))
+
+
+def test_a_withdrawn_batch_leaves_nothing_and_can_come_again(spark, odd_dir, scratch):
+    events = TB.view_events(spark, odd_dir).where("batch_id < 5")
+    store = RunningTotalsStore(spark, f"{scratch}/state", most_segments=2)
+    store.apply_batches(events, one_commit_per_batch=True)
+    everything, countries = _report(store.read()), _rows(store.read().country_daynight)
+    store.withdraw(2)
+    rest = events.where("batch_id <> 2")
+    assert _report(store.read()) == _one_shot(rest) and _applied(store) == [0, 1, 3, 4]
+    assert _rows(store.read().country_daynight) == _rows(S.country_daynight_counts(rest))
+    assert store.withdraw(2) is None and store.withdraw(77) is None
+    store.apply_batches(events)
+    assert _report(store.read()) == everything and _rows(store.read().country_daynight) == countries
+    store.withdraw(4)
+    assert store.read().commit.last_batch_id == 3
+    store.reset()
+    assert store.withdraw(3) is None and store.read().publisher_totals.count() == 0
+    store.apply_batches(events)
+    assert _applied(store) == [0, 1, 2, 3, 4] and _report(store.read()) == _one_shot(events.where("batch_id = 4"))
+
+
+def test_a_writer_that_was_overtaken_changes_nothing(spark, sf001, scratch):
+    events = TB.view_events(spark, sf001)
+    store, other = (RunningTotalsStore(spark, f"{scratch}/state") for _ in range(2))
+    write = store.tables.write
+
+    def overtaken(*args):
+        store.tables.write = write
+        other.apply_batches(events.where("batch_id = 1"))
+        return write(*args)
+
+    store.tables.write = overtaken
+    with pytest.raises(ChangedMeanwhile):
+        store.apply_batches(events.where("batch_id = 0"))
+    assert _applied(store) == [1] and _report(store.read()) == _one_shot(events.where("batch_id = 1"))
 
 
 def test_one_commit_per_batch_equals_one_commit(spark, sf001, scratch):

@@ -179,21 +179,21 @@ def test_crash_between_tables_and_marker_then_restart(spark, odd_dir, landed_mes
     store = seeded_store(spark, odd_dir, f"{scratch}/state")
     quarantine = EpochLog(spark, f"{scratch}/quarantine", J.REJECTS_SCHEMA)
     ckpt = f"{scratch}/checkpoint"
-    real_write = store._commits.write_json
+    real_write = store.tables._log.add
     calls = {"n": 0}
 
-    def crash_on_third_marker(name, value):
+    def crash_on_third_marker(number, record):
         # Simulated failure: the process dies after writing the tables of the
         # third commit but before its marker.
         calls["n"] += 1
         if calls["n"] == 3:
             raise RuntimeError("simulated crash before the commit marker")
-        real_write(name, value)
+        return real_write(number, record)
 
-    store._commits.write_json = crash_on_third_marker
+    store.tables._log.add = crash_on_third_marker
     with pytest.raises(Exception):
         J.run_to_end(J.running_statistics(message_stream(spark, landed_messages, 3), store, ckpt, quarantine))
-    store._commits.write_json = real_write
+    store.tables._log.add = real_write
     J.run_to_end(J.running_statistics(message_stream(spark, landed_messages, 3), store, ckpt, quarantine))
     _check_with_sql(spark, odd_dir, store.read().publisher_report(), scratch)
     rejects = decode_messages(TB.view_messages(spark, odd_dir)).rejects

@@ -42,7 +42,10 @@ JOBS: dict[str, Job] = {
     "reset_running_totals": incremental.reset_running_totals,
     "running_totals_after_reset_and_refold": incremental.running_totals_after_reset_and_refold,
     "audit_stored_totals": incremental.audit_stored_totals,
-    "publisher_statistics_with_corrections": publishers.publisher_statistics_with_corrections,
+    "publisher_statistics_with_corrections": incremental.publisher_statistics_with_corrections,
+    "withdraw_delivery_batch": incremental.withdraw_delivery_batch,
+    "changed_statistics_export": incremental.changed_statistics_export,
+    "delivery_quality_report": publishers.delivery_quality_report,
     "decode_event_messages": messages.decode_event_messages,
     "message_rejects": messages.message_rejects,
     "publish_event_messages": messages.publish_event_messages,
@@ -55,6 +58,7 @@ JOBS: dict[str, Job] = {
     "recover_rejected_messages": streams.recover_rejected_messages,
     "running_statistics_from_files": streams.running_statistics_from_files,
     "message_ingest_stream": streams.message_ingest_stream,
+    "compact_landed_events": streams.compact_landed_events,
     "streaming_viewable_time": streams.streaming_viewable_time,
     "streaming_top_publishers": streams.streaming_top_publishers,
     "streaming_clip_count": streams.streaming_clip_count,

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.functions.measures import stored_total, total_to_double
+from viewpulse.functions.measures import stored_total
 from viewpulse.functions.sets import sorted_set_union
 from viewpulse.operators import statistics as S
 from viewpulse.schema import CLIP, COUNTRY, DAYNIGHT, PUBLISHER_ID, TOTAL_TYPE, VIEWABLE_TIME
@@ -64,13 +64,6 @@ def merge_publisher_totals(stored: DataFrame, new_events: DataFrame) -> DataFram
     )
 
 
-def merge_clip_pairs(stored_pairs: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Distinct pairs of the stored state and the new events, null clip only as placeholder."""
-    fresh = new_events.where(F.col(PUBLISHER_ID).isNotNull()).select(PUBLISHER_ID, CLIP)
-    pairs = stored_pairs.select(PUBLISHER_ID, CLIP).unionByName(fresh).distinct()
-    return S.pairs_with_placeholders(pairs)
-
-
 def merge_country_counts(stored: DataFrame, new_events: DataFrame, tz: str = "UTC") -> DataFrame:
     fresh = S.country_daynight_counts(new_events, tz)
     return (
@@ -81,30 +74,6 @@ def merge_country_counts(stored: DataFrame, new_events: DataFrame, tz: str = "UT
     )
 
 
-def totals_as_report(totals: DataFrame) -> DataFrame:
-    """Decimal totals as reported: ``publisher_id, viewable_time double, count``."""
-    return totals.select(PUBLISHER_ID, total_to_double(VIEWABLE_TIME).alias(VIEWABLE_TIME), "count")
-
-
-def publisher_state_report(totals: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``publisher_id, viewable_time, count, unique_clips_count`` from the two state tables.
-
-    Totals and clip counts are both one row per publisher; the join is an
-    equi-join on the key of two aggregated tables.  A publisher known only from
-    its clip set reports zero time and count.
-    """
-    counts = S.clip_counts_from_pairs(pairs)
-    return (
-        totals.join(counts, PUBLISHER_ID, "full")
-        .select(
-            PUBLISHER_ID,
-            total_to_double(VIEWABLE_TIME).alias(VIEWABLE_TIME),
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-            F.coalesce(F.col("unique_clips_count"), F.lit(0)).cast("bigint").alias("unique_clips_count"),
-        )
-    )
-
-
 def merge_clip_set_tables(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merge two per-publisher clip-set tables (``publisher_id, unique_clips``).
 

@@ -238,3 +238,37 @@ SELECT publisher_id, COALESCE(CAST(sum({_AMOUNT}) AS DOUBLE), 0.0) AS viewable_t
        count(event_id) AS "count", count(DISTINCT clip) AS unique_clips_count
 FROM view_events WHERE publisher_id IS NOT NULL GROUP BY publisher_id
 """
+
+def _totals(events: str) -> str:
+    """Publisher totals over ``events`` alone."""
+    return f"""
+SELECT publisher_id, COALESCE(CAST(sum({_AMOUNT}) AS DOUBLE), 0.0) AS viewable_time,
+       count(event_id) AS "count", count(DISTINCT clip) AS unique_clips_count
+FROM {events} WHERE publisher_id IS NOT NULL GROUP BY publisher_id
+"""
+
+
+WITHDRAW_DELIVERY_BATCH_SQL = _totals("(FROM view_events WHERE batch_id <> 12)")
+
+PUBLISHER_STATISTICS_WITH_CORRECTIONS_SQL = _totals("""(
+  SELECT * FROM view_events QUALIFY event_id IS NULL OR row_number() OVER (
+    PARTITION BY event_id ORDER BY batch_id DESC, CASE WHEN isnan("timestamp") THEN NULL ELSE "timestamp" END DESC NULLS LAST,
+    viewable_time DESC NULLS LAST, clip DESC NULLS LAST, country DESC NULLS LAST, publisher_id DESC NULLS LAST) = 1)""")
+
+# What the stored totals hold after the pending batches are folded in, without what they held before.
+CHANGED_STATISTICS_EXPORT_SQL = f"""
+{INCREMENTAL_BATCH_UPDATE_SQL}
+EXCEPT
+({INCREMENTAL_BATCH_UPDATE_SQL.replace("FROM view_events WHERE", "FROM view_events WHERE false AND", 1)})
+"""
+
+DELIVERY_QUALITY_REPORT_SQL = """
+WITH first AS (SELECT batch_id, count(*) AS n FROM (
+  SELECT min(batch_id) AS batch_id FROM view_events WHERE event_id IS NOT NULL GROUP BY event_id) GROUP BY batch_id)
+SELECT e.batch_id, count(*) AS events,
+       count(*) FILTER (clip IS NULL OR country IS NULL OR event_id IS NULL OR publisher_id IS NULL OR viewable_time IS NULL
+         OR isnan(viewable_time) OR "timestamp" IS NULL OR isnan("timestamp")) AS incomplete,
+       count(*) FILTER (country NOT IN ('IT', 'FR', 'EN', 'US', 'CH', 'RU', 'DE', 'NE', 'JP')) AS unknown_country,
+       count(event_id) - COALESCE(any_value(first.n), 0) AS repeated
+FROM view_events e LEFT JOIN first ON e.batch_id = first.batch_id GROUP BY e.batch_id
+"""

@@ -12,7 +12,10 @@ from viewpulse.operators import statistics as S
 from viewpulse.schema import PUBLISHER_ID, VIEWABLE_TIME
 from viewpulse.session import run_folder
 from viewpulse.sources import tables as TB
+from viewpulse.sources.changes import ChangedStatistics
+from viewpulse.sources.corrections import CorrectedTotalsStore
 from viewpulse.sources.state import RunningTotalsStore
+from viewpulse.sources.takeover import read_statistics_document
 
 TOP_N = 10
 
@@ -97,6 +100,46 @@ def running_totals_after_reset_and_refold(spark: SparkSession, tables_dir: str,
     return store.read().publisher_report()
 
 
+def publisher_statistics_with_corrections(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publisher statistics in which the last delivery of an event replaces the earlier ones.
+
+    A later call with the same ``root`` folds in only the batches that are new.
+    """
+    store = CorrectedTotalsStore(spark, root or run_folder(spark, "corrected_totals"))
+    store.apply_batches(TB.view_events(spark, tables_dir))
+    return store.read().publisher_report()
+
+
+def withdraw_delivery_batch(spark: SparkSession, tables_dir: str, batch_id: int = 12, root: str | None = None) -> DataFrame:
+    """Publisher totals of all delivery batches after the faulty batch ``batch_id`` is taken back out."""
+    store = RunningTotalsStore(spark, root or run_folder(spark, "withdraw_delivery_batch"))
+    store.apply_batches(TB.view_events(spark, tables_dir))
+    store.withdraw(batch_id)
+    return store.read().publisher_report()
+
+
+def changed_statistics_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The publisher entries that change when pending batches are folded into the stored totals.
+
+    The export in ``root`` also holds the changed country counts and leaderboard.
+    """
+    run = root or run_folder(spark, "changed_statistics_export")
+    store = seeded_store(spark, tables_dir, f"{run}/state")
+    export = ChangedStatistics(store, f"{run}/export")
+    export.send()
+    store.apply_batches(TB.view_events(spark, tables_dir))
+    export.send()
+    return export.last("publishers")
+
+
+def take_over_statistics(spark: SparkSession, tables_dir: str, document: str, root: str | None = None) -> DataFrame:
+    """Running totals that start from another subscriber's ``document`` and go on with the stored events."""
+    store = RunningTotalsStore(spark, root or run_folder(spark, "take_over_statistics"))
+    store.initialize(*read_statistics_document(spark, document))
+    store.apply_batches(TB.view_events(spark, tables_dir))
+    return store.read().publisher_report()
+
+
 def audit_stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishers with what their stored totals lack of the batches recorded as applied.
 

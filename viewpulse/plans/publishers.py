@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.measures import amount_total, total_to_double
 from viewpulse.operators import history as H
+from viewpulse.operators import quality as Q
 from viewpulse.operators import ranking as R
 from viewpulse.operators import reports as RP
 from viewpulse.operators import sketches as SK
 from viewpulse.operators import statistics as S
-from viewpulse.schema import BATCH_ID, CLIP, COUNTRY, EVENT_ID, PUBLISHER_ID, TIMESTAMP, VIEWABLE_TIME
+from viewpulse.schema import BATCH_ID, CLIP, EVENT_ID, PUBLISHER_ID, TIMESTAMP, VIEWABLE_TIME
 from viewpulse.sources.tables import view_events
 
 TOP_N = 10
@@ -91,24 +92,9 @@ def publisher_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select(PUBLISHER_ID, VIEWABLE_TIME, "count", "unique_clips_count", "rank")
 
 
-def publisher_statistics_with_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publisher statistics in which the last delivery of an event replaces the earlier ones.
-
-    Deliveries of one event share its id.  The last is that of the greatest
-    batch, then of the greatest time (null and NaN lowest) and values, so the
-    result never depends on the order of rows.  Events without an id cannot be
-    matched and count one by one.
-    """
-    time_key = F.nanvl(F.col(TIMESTAMP), F.lit(None).cast("double")).alias("_time")
-    delivery = F.struct(BATCH_ID, time_key, VIEWABLE_TIME, CLIP, COUNTRY, PUBLISHER_ID)
-    events = view_events(spark, tables_dir).select(EVENT_ID, delivery.alias("_d"))
-    last = events.where(F.col(EVENT_ID).isNotNull()).groupBy(EVENT_ID).agg(F.max("_d").alias("_d"))
-    counted = last.unionByName(events.where(F.col(EVENT_ID).isNull())).select(EVENT_ID, "_d.*").where(F.col(PUBLISHER_ID).isNotNull())
-    return counted.groupBy(PUBLISHER_ID).agg(
-        total_to_double(amount_total(VIEWABLE_TIME)).alias(VIEWABLE_TIME),
-        F.count(EVENT_ID).alias("count"),
-        F.count_distinct(CLIP).alias("unique_clips_count"),
-    )
+def delivery_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each delivery batch, how many events are incomplete, repeated or from unknown countries."""
+    return Q.delivery_quality(view_events(spark, tables_dir))
 
 
 def latest_event_per_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:

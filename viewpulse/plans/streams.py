@@ -98,6 +98,19 @@ def message_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None
     return landed.read()
 
 
+def compact_landed_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The landed events after their many small files are merged, as are those of the quarantine.
+
+    The channel is ingested first, as ``message_ingest_stream`` does in the same ``root``.
+    """
+    run = root or run_folder(spark, "compact_landed_events")
+    message_ingest_stream(spark, tables_dir, run)
+    landed = EpochLog(spark, f"{run}/events", LANDED_SCHEMA)
+    for log in (landed, EpochLog(spark, f"{run}/quarantine", J.REJECTS_SCHEMA)):
+        log.compact()
+    return landed.read()
+
+
 def recover_rejected_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Events of quarantined messages that are written in Python notation, landed with the others.
 

@@ -53,17 +53,18 @@ MESSAGE_SCHEMA = T.StructType(
 AMOUNT_TYPE = T.DecimalType(28, 6)
 TOTAL_TYPE = T.DecimalType(38, 6)
 
-# Stored running state (one versioned directory per commit).
-PUBLISHER_TOTALS_SCHEMA = T.StructType(
+# Running state: what events add to each publisher and clip.  ``rows`` counts all
+# of them, also those without an event id; ``batch_id`` is null once batches are merged.
+ACTIVITY_SCHEMA = T.StructType(
     [
         T.StructField(PUBLISHER_ID, T.StringType()),
+        T.StructField(CLIP, T.StringType()),
         T.StructField(VIEWABLE_TIME, TOTAL_TYPE),
         T.StructField("count", T.LongType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField(BATCH_ID, T.LongType()),
     ]
 )
-PUBLISHER_CLIPS_SCHEMA = T.StructType(
-    [T.StructField(PUBLISHER_ID, T.StringType()), T.StructField(CLIP, T.StringType())]
-)
 COUNTRY_DAYNIGHT_SCHEMA = T.StructType(
     [
         T.StructField(COUNTRY, T.StringType()),

@@ -1,75 +1,56 @@
 """An append-only table written once per streaming epoch, exactly once on read.
 
-Each epoch's rows go to a fresh folder ``<root>/<epoch>-<tag>``, finished
-when Spark writes its ``_SUCCESS``.  A replayed epoch (after a failure)
-writes another folder with the same rows; readers take one finished folder
-per epoch, so a row is never read twice, and nothing is ever deleted.  The
-folder list has one entry per epoch, bounded by the number of micro-batches,
-not by the data.
+An epoch at or below the last one of its stream is a replay and adds nothing.
+Small epochs are merged as they gather (see ``segments``), so neither writing nor
+reading gets slower with the age of the stream.
 
-Epochs are numbered by the stream's checkpoint, so a folder's tag starts with
-the id of the stream.  A stream with another checkpoint is refused unless it
-takes over; the rows of both then stay.  Rows that come from no stream, such as
-recovered ones, are appended under the name of their source and hinder no stream.
+Epochs are numbered by the stream's checkpoint.  A stream with another checkpoint
+is refused unless it takes over; the rows of both then stay.  Rows that come from
+no stream, such as recovered ones, are appended under the name of their source.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewpulse.sources.storage import Folder, OwnedByAnotherQuery, version_name, version_of
+from viewpulse.sources.segments import MOST_SEGMENTS, SegmentedTables
+from viewpulse.sources.storage import OwnedByAnotherQuery
 
-
-_NO_STREAM = "from."
+_STREAM = "rows"
 
 
 class EpochLog:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
+    """``merged`` sums up the rows of several epochs, for tables where later rows replace earlier ones."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, merged: Callable[[DataFrame], DataFrame] = lambda rows: rows, most_segments: int = MOST_SEGMENTS):
         self.root = root.rstrip("/")
-        self.schema = schema
-        self._folder = Folder(spark, self.root)
+        self.tables = SegmentedTables(spark, root, defaultdict(lambda: schema), lambda _, rows: merged(rows), most_segments=most_segments)
 
-    def _owner(self, name: str) -> str:
-        return name.split("-", 1)[1].rpartition(".")[0]
+    def expects(self, epoch: int, owner: str = "", takeover: bool = False) -> bool:
+        """Whether the epoch of the stream ``owner`` is new; false for a replay."""
+        last = self.tables.snapshot().facts
+        if last and last["owner"] != owner and not takeover:
+            raise OwnedByAnotherQuery(self.root)
+        return not last or last["owner"] != owner or epoch > last["epoch"]
 
     def write(self, df: DataFrame, epoch: int, owner: str = "", takeover: bool = False) -> None:
         """Append one epoch of the stream ``owner``."""
-        of_streams = (nt for nt in self._folder.children() if not self._owner(nt[0]).startswith(_NO_STREAM))
-        newest = max(of_streams, key=lambda nt: (nt[1], nt[0]), default=None)
-        if newest and self._owner(newest[0]) != owner and not takeover:
-            raise OwnedByAnotherQuery(self.root)
-        self._write(df, epoch, owner)
+        if self.expects(epoch, owner, takeover):
+            self.tables.commit(self.tables.write({_STREAM: df}), {"owner": owner, "epoch": epoch})
 
     def append(self, df: DataFrame, source: str) -> None:
         """Append rows of ``source``, which is no stream."""
-        own = [version_of(name) for name, _ in self._folder.children() if self._owner(name) == _NO_STREAM + source]
-        self._write(df, max(own, default=-1) + 1, _NO_STREAM + source)
-
-    def _write(self, df: DataFrame, epoch: int, owner: str) -> None:
-        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        df.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/{version_name(epoch, f'{owner}.{uuid.uuid4().hex}')}")
-
-    def folders(self, after: int = -1, source: str | None = None) -> list[str]:
-        """One finished folder per epoch above ``after`` (the newest when an epoch was replayed).
+        self.tables.commit(self.tables.write({f"from-{source}": df}))
 
-        With ``source``, only what was appended under that name.
-        """
-        newest: dict[tuple[int, str], tuple[int, str]] = {}
-        for name, mtime in self._folder.complete_children(after):
-            epoch = (version_of(name), self._owner(name))
-            if source is not None and epoch[1] != _NO_STREAM + source:
-                continue
-            if epoch not in newest or (mtime, name) > newest[epoch]:
-                newest[epoch] = (mtime, name)
-        return [f"{self.root}/{name}" for _, (_, name) in sorted(newest.items())]
+    def read(self, source: str | None = None) -> DataFrame:
+        """All rows, or those that were appended under the name ``source``."""
+        now = self.tables.snapshot()
+        return self.tables.read(*([f"from-{source}"] if source else {_STREAM, *now.segments}), at=now)
 
-    def read(self, after: int = -1, source: str | None = None) -> DataFrame:
-        folders = self.folders(after, source)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def compact(self) -> None:
+        """Merge what has been appended so far into one segment; the rows stay the same."""
+        self.tables.compact()

@@ -54,19 +54,16 @@ def _payload_events(data: Column) -> Column:
     return F.transform(F.array(wrapped), only_list)[0]
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) -> DecodedMessages:
-    """Split ``message`` rows into decoded events and rejects.
-
-    ``events`` has the columns in ``keep`` (taken from the message), then
-    ``position`` (0-based index in the payload array) and the six event
-    fields.  ``rejects`` has ``offset``, ``received_at`` and ``data`` of every
-    ``message`` row whose payload does not decode.  ``[]`` decodes to no rows
-    and is not a reject.
-    """
-    payloads = messages.where(F.col("type") == F.lit(MESSAGE_TYPE)).select(
+def decode_payloads(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) -> DataFrame:
+    """The ``message`` rows with their parsed payload, for ``split_payloads``."""
+    return messages.where(F.col("type") == F.lit(MESSAGE_TYPE)).select(
         *{c: None for c in (*keep, "offset", "received_at", "data")}.keys(),
         _payload_events(F.col("data")).alias("_events"),
     )
+
+
+def split_payloads(payloads: DataFrame, keep: tuple[str, ...] = ("offset",)) -> DecodedMessages:
+    """Events and rejects of parsed payloads, which a caller that needs both can persist."""
     # A filter on the position, unlike one on the events, does not parse the payload again.
     events = payloads.select(*keep, F.posexplode_outer("_events").alias("position", "_e")).where(
         F.col("position").isNotNull()
@@ -75,6 +72,18 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) ->
     return DecodedMessages(events, rejects)
 
 
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("offset",)) -> DecodedMessages:
+    """Split ``message`` rows into decoded events and rejects.
+
+    ``events`` has the columns in ``keep`` (taken from the message), then
+    ``position`` (0-based index in the payload array) and the six event
+    fields.  ``rejects`` has ``offset``, ``received_at`` and ``data`` of every
+    ``message`` row whose payload does not decode.  ``[]`` decodes to no rows
+    and is not a reject.
+    """
+    return split_payloads(decode_payloads(messages, keep), keep)
+
+
 def bare_non_numeric(json_text: Column) -> Column:
     """Write NaN and infinities of the numeric event fields as bare JSON tokens.
 

@@ -28,10 +28,15 @@ class _NumberNames(ast.NodeTransformer):
         return ast.Constant(float(node.id)) if node.id in ("nan", "inf") else node
 
 
+def python_literal(text: str) -> object:
+    """The value of a text in Python notation, which is never executed."""
+    return ast.literal_eval(_NumberNames().visit(ast.parse(text.strip(), mode="eval")))
+
+
 def parse_python_events(data: str) -> list[dict]:
     """The dicts of a payload, or none if it is not a list of dicts in Python notation."""
     try:
-        value = ast.literal_eval(_NumberNames().visit(ast.parse(data.strip(), mode="eval")))
+        value = python_literal(data)
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return []
     return value if isinstance(value, list) and all(isinstance(v, dict) for v in value) else []

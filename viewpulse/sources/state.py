@@ -1,294 +1,155 @@
-"""Versioned running totals with an atomic commit marker.
-
-The running state is three tables (publisher totals, publisher/clip pairs and
-country day/night counts) plus a log of the delivery batches folded into
-them.  All four are replaced together:
-
-1. the tables are written (concurrently) under a fresh version folder
-   ``<root>/versions/<version>-<tag>/<table>``; publisher totals, country
-   counts and the batch log are rewritten whole (one row per key), while
-   the publisher/clip pairs are an append-only list of segments: a commit
-   writes only the pairs not stored yet, and when the list grows past a
-   limit, one commit writes a single compacted segment instead;
-2. one small JSON marker ``<root>/commits/<version>-<tag>.json`` is written
-   atomically (temporary file, then rename), naming the folder, the
-   greatest batch id applied so far, the time zone and the update time.
-
-Readers use the marker with the greatest version, found with one directory
-listing, so they see either the old state or the new one, never a mix.  A
-crash before the marker leaves an unreferenced folder that no reader looks
-at.  Nothing is ever deleted or overwritten, and one writer per state folder
-is assumed (a streaming query and its checkpoint give exactly that).
-
-Idempotency: a delivery batch whose id is in the applied list, or not above
-the ``skip_through`` mark left by a reset, changes nothing; a streaming
-micro-batch whose epoch is not above the last committed epoch changes
-nothing.  Retries are therefore safe.  The applied list is the table
-``applied_batches``; new events are filtered by an anti-join with it, so the
-ids never pass through the driver.  Events without a batch id belong to no
-batch and are never folded in.
+"""Running totals: what every delivery batch or micro-batch added, summed up on read.
+
+The totals are kept as segments (see ``segments``).  A commit appends only what
+its events add: activity by publisher and clip, counts by country and time of
+day, and a log of the delivery batches.  So its cost follows the new events, not
+the totals.  Readers see all of it as one commit left it.
+
+A batch whose id the log has, or that is not above the mark a reset leaves,
+changes nothing, and neither does a micro-batch whose number is not above the
+last one's: retries are safe.  A batch can be withdrawn: what it added is read
+from its own segment and taken back, and its id is free for a corrected delivery.
+Events without a batch id belong to no batch and are never folded in by batch.
+
+One writer at a time is assumed, which a streaming query and its checkpoint give;
+a commit that another writer overtook is an error and changes nothing.
 """
 
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from viewpulse.functions.measures import total_to_double
+from viewpulse.operators import activity as A
+from viewpulse.schema import ACTIVITY_SCHEMA, APPLIED_BATCHES_SCHEMA, BATCH_ID, CLIP, COUNTRY, COUNTRY_DAYNIGHT_SCHEMA, DAYNIGHT, PUBLISHER_ID, VIEWABLE_TIME
+from viewpulse.sources.segments import MOST_SEGMENTS, SegmentedTables, Snapshot
+from viewpulse.sources.storage import OwnedByAnotherQuery
 
-from viewpulse.operators import merge as M
-from viewpulse.operators.statistics import pairs_with_placeholders
-from viewpulse.schema import (
-    APPLIED_BATCHES_SCHEMA,
-    BATCH_ID,
-    COUNTRY_DAYNIGHT_SCHEMA,
-    PUBLISHER_CLIPS_SCHEMA,
-    PUBLISHER_TOTALS_SCHEMA,
-)
-from viewpulse.sources.storage import Folder, OwnedByAnotherQuery, version_name, version_of
+#: What happened to a batch in which commit, and the segment that holds what it added.
+_LOG = T.StructType([*APPLIED_BATCHES_SCHEMA, T.StructField("segment", T.StringType()), T.StructField("version", T.LongType()), T.StructField("applied", T.BooleanType())])
+_COUNTRIES = T.StructType([*COUNTRY_DAYNIGHT_SCHEMA, T.StructField(BATCH_ID, T.LongType())])
 
-TABLES = ("publisher_totals", "publisher_clips", "country_daynight", "applied_batches")
-WHOLE_TABLES = ("publisher_totals", "country_daynight", "applied_batches")
 
-# Segments of the pair state before a commit compacts them into one.
-PAIR_SEGMENT_LIMIT = 32
+def _newest(log: DataFrame) -> DataFrame:
+    """The last entry of each batch."""
+    others = [f.name for f in _LOG if f.name != BATCH_ID]
+    return log.groupBy(BATCH_ID).agg(F.max_by(F.struct(*others), "version").alias("_e")).select(BATCH_ID, "_e.*")
 
-_SCHEMAS = {
-    "publisher_totals": PUBLISHER_TOTALS_SCHEMA,
-    "publisher_clips": PUBLISHER_CLIPS_SCHEMA,
-    "country_daynight": COUNTRY_DAYNIGHT_SCHEMA,
-    "applied_batches": APPLIED_BATCHES_SCHEMA,
-}
+
+_MERGED = {"activity": A.merged_activity, "country_daynight": A.merged_country_counts, "applied_batches": _newest}
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The marker of one committed version."""
+    """What the newest commit says besides the tables."""
 
     version: int
-    folder: str | None
-    last_batch_id: int | None
-    skip_through: int | None
-    epoch: int | None
-    tz: str
-    updated_at: float
-    reset: bool
-    pair_segments: tuple[str, ...] = ()
-    applied_folder: str | None = None
+    tz: str = "UTC"
+    updated_at: float = 0.0
+    last_batch_id: int | None = None
+    skip_through: int | None = None
+    reset_version: int = -1
+    epoch: int | None = None
     owner: str = ""
 
-    def as_json(self) -> dict:
-        return {
-            "version": self.version,
-            "folder": self.folder,
-            "last_batch_id": self.last_batch_id,
-            "skip_through": self.skip_through,
-            "epoch": self.epoch,
-            "tz": self.tz,
-            "updated_at": self.updated_at,
-            "reset": self.reset,
-            "pair_segments": list(self.pair_segments),
-            "applied_folder": self.applied_folder,
-            "owner": self.owner,
-        }
-
-    @staticmethod
-    def from_json(d: dict) -> "Commit":
-        return Commit(
-            version=int(d["version"]),
-            folder=d.get("folder"),
-            last_batch_id=d.get("last_batch_id"),
-            skip_through=d.get("skip_through"),
-            epoch=d.get("epoch"),
-            tz=d.get("tz") or "UTC",
-            updated_at=float(d.get("updated_at") or 0.0),
-            reset=bool(d.get("reset")),
-            pair_segments=tuple(d.get("pair_segments") or ()),
-            applied_folder=d.get("applied_folder"),
-            owner=d.get("owner") or "",
-        )
-
 
 @dataclass(frozen=True)
 class State:
-    """The tables of one committed version (typed empty tables before the first)."""
+    """The totals as one commit left them (empty before the first)."""
+
+    tables: SegmentedTables
+    at: Snapshot
+
+    @property
+    def commit(self) -> Commit | None:
+        return Commit(self.at.version, **self.at.facts) if self.at.version >= 0 else None
 
-    publisher_totals: DataFrame
-    publisher_clips: DataFrame
-    country_daynight: DataFrame
-    applied_batches: DataFrame
-    commit: Commit | None
+    @cached_property
+    def activity(self) -> DataFrame:
+        return self.tables.read("activity", at=self.at)
+
+    @cached_property
+    def publisher_totals(self) -> DataFrame:
+        """``publisher_id, viewable_time decimal, count``."""
+        sums = self.activity.groupBy(PUBLISHER_ID).agg(F.sum(VIEWABLE_TIME).alias(VIEWABLE_TIME), F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+        return sums.where("rows > 0").drop("rows")
+
+    @cached_property
+    def publisher_clips(self) -> DataFrame:
+        """Distinct ``publisher_id, clip``; the clip is null for events without one."""
+        return self.activity.groupBy(PUBLISHER_ID, CLIP).agg(F.sum("rows").alias("rows")).where("rows > 0").drop("rows")
+
+    @cached_property
+    def country_daynight(self) -> DataFrame:
+        counts = self.tables.read("country_daynight", at=self.at).groupBy(COUNTRY, DAYNIGHT)
+        return counts.agg(F.sum("count").alias("count")).where("count > 0")
+
+    @cached_property
+    def batch_log(self) -> DataFrame:
+        return _newest(self.tables.read("applied_batches", at=self.at))
+
+    @property
+    def applied_batches(self) -> DataFrame:
+        return self.batch_log.where("applied").select(*APPLIED_BATCHES_SCHEMA.names)
 
     def publisher_report(self) -> DataFrame:
         """``publisher_id, viewable_time, count, unique_clips_count`` of this state."""
-        return M.publisher_state_report(self.publisher_totals, self.publisher_clips)
+        return A.publisher_report(self.activity)
 
     def totals_report(self) -> DataFrame:
         """``publisher_id, viewable_time double, count`` of this state."""
-        return M.totals_as_report(self.publisher_totals)
+        return self.publisher_totals.withColumn(VIEWABLE_TIME, total_to_double(VIEWABLE_TIME))
 
 
 class RunningTotalsStore:
     """Running totals kept under ``root`` (any Hadoop-compatible path)."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        pair_segment_limit: int = PAIR_SEGMENT_LIMIT,
-    ):
+    schemas = {"activity": ACTIVITY_SCHEMA, "country_daynight": _COUNTRIES, "applied_batches": _LOG}
+    merges = _MERGED
+
+    def __init__(self, spark: SparkSession, root: str, most_segments: int = MOST_SEGMENTS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pair_segment_limit = pair_segment_limit
-        self._commits = Folder(spark, f"{self.root}/commits")
-        self._cached: list[DataFrame] = []
+        self.tables = SegmentedTables(spark, self.root, self.schemas, lambda table, rows: self.merges[table](rows), most_segments=most_segments)
+
+    def read(self, version: int | None = None) -> State:
+        """The newest committed state, or that of an earlier commit."""
+        return State(self.tables, self.tables.snapshot(version))
 
-    # -- reading ---------------------------------------------------------------
     def last_commit(self) -> Commit | None:
-        """The newest marker (one directory listing and one small file read)."""
-        markers = [n for n, _ in self._commits.children() if n.endswith(".json")]
-        if not markers:
-            return None
-        newest = max(markers, key=lambda n: (version_of(n), n))
-        return Commit.from_json(self._commits.read_json(newest))
-
-    def _empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], _SCHEMAS[name])
-
-    def _table(self, commit: Commit | None, name: str) -> DataFrame:
-        if name == "publisher_clips":
-            if commit is None or not commit.pair_segments:
-                return self._empty(name)
-            return self.spark.read.schema(_SCHEMAS[name]).parquet(*commit.pair_segments)
-        if name == "applied_batches":
-            if commit is None or commit.applied_folder is None:
-                return self._empty(name)
-            return self.spark.read.schema(_SCHEMAS[name]).parquet(commit.applied_folder)
-        if commit is None or commit.folder is None:
-            return self._empty(name)
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{commit.folder}/{name}")
-
-    def read(self) -> State:
-        """The newest committed state."""
-        commit = self.last_commit()
-        return State(*(self._table(commit, n) for n in TABLES), commit=commit)
+        return self.read().commit
 
     # -- writing ---------------------------------------------------------------
-    def _commit(
-        self,
-        tables: dict[str, DataFrame],
-        previous: Commit | None,
-        tz: str,
-        epoch: int | None = None,
-        skip_through: int | None = None,
-        reset: bool = False,
-        last_batch_id: int | None = None,
-        pairs: tuple[DataFrame | None, tuple[str, ...]] = (None, ()),
-        owner: str = "",
-    ) -> Commit:
-        """Write the tables and the new pair segment, then the marker.
-
-        ``pairs`` is ``(segment, kept)``: the pairs to write as a new segment
-        (or ``None``) and the earlier segments that stay in the state.
-        ``last_batch_id`` is the greatest batch id that this version adds.
-        """
-        version = (previous.version + 1) if previous else 0
-        name = version_name(version)
-        folder = f"{self.root}/versions/{name}"
-        segment, kept = pairs
-        # A batch log that did not change is not rewritten: the new marker
-        # names the folder of the previous one.
-        jobs = {t: tables[t] for t in WHOLE_TABLES if t in tables}
-        if segment is not None:
-            jobs["publisher_clips"] = segment
-        if "applied_batches" in jobs:
-            applied_folder = f"{folder}/applied_batches"
-        else:
-            applied_folder = previous.applied_folder if previous else None
-
-        def write(table: str) -> None:
-            df = jobs[table].select(*[F.col(f.name).cast(f.dataType) for f in _SCHEMAS[table].fields])
-            df.write.mode("errorifexists").parquet(f"{folder}/{table}")
-
-        # The tables are independent jobs; submitting them together lets
-        # Spark schedule their stages side by side.
-        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-            list(pool.map(write, jobs))
-        segments = tuple(kept) + ((f"{folder}/publisher_clips",) if segment is not None else ())
-        commit = Commit(
-            version=version,
-            folder=folder,
-            last_batch_id=max((i for i in (last_batch_id, previous and previous.last_batch_id) if i is not None), default=None),
-            skip_through=skip_through if skip_through is not None else (previous.skip_through if previous else None),
-            epoch=epoch if epoch is not None else (previous.epoch if previous else None),
-            tz=tz,
-            updated_at=time.time(),
-            reset=reset,
-            pair_segments=segments,
-            applied_folder=applied_folder,
-            owner=owner or (previous.owner if previous else ""),
-        )
-        self._commits.write_json(f"{name}.json", commit.as_json())
-        while self._cached:
-            self._cached.pop().unpersist()
-        return commit
-
-    def initialize(
-        self,
-        prior_totals: DataFrame,
-        prior_clips: DataFrame,
-        prior_country: DataFrame,
-        applied: DataFrame,
-        tz: str = "UTC",
-    ) -> Commit:
-        """Seed an empty store with totals stored by an earlier run (version 0).
+    def _commit(self, state: State, written: dict[str, str], replaced: tuple[str, ...] = (), **facts) -> Commit:
+        self.tables.commit(written, {"updated_at": time.time(), **facts}, replaced, after=state.at)
+        return self.last_commit()
+
+    def _changes(self, events: DataFrame, state: State, segment: str) -> tuple[DataFrame, dict[str, str]]:
+        """The events to count, with a sign, and further tables written for them."""
+        return events, {}
+
+    def initialize(self, prior_totals: DataFrame, prior_clips: DataFrame, prior_country: DataFrame, applied: DataFrame | None = None, tz: str = "UTC") -> Commit:
+        """Start an empty store from totals stored by an earlier run.
 
         Does nothing when the store already has a commit.
         """
-        previous = self.last_commit()
-        if previous is not None:
-            return previous
-        log = applied.where(F.col(BATCH_ID).isNotNull()).dropDuplicates([BATCH_ID])
-        tables = {
-            "publisher_totals": M.stored_publisher_totals(prior_totals),
-            "country_daynight": M.stored_country_counts(prior_country),
-            "applied_batches": log,
-        }
-        seed_pairs = M.stored_clip_pairs(prior_clips).distinct().transform(pairs_with_placeholders)
-        return self._commit(tables, None, tz, last_batch_id=log.agg(F.max(BATCH_ID)).first()[0], pairs=(seed_pairs, ()))
-
-    def _fold(self, state: State, fresh: DataFrame, tz: str) -> tuple[dict[str, DataFrame], tuple]:
-        tables = {
-            "publisher_totals": M.merge_publisher_totals(state.publisher_totals, fresh),
-            "country_daynight": M.merge_country_counts(state.country_daynight, fresh, tz),
-        }
-        return tables, self._new_pairs(state, fresh)
-
-    def _new_pairs(self, state: State, fresh: DataFrame) -> tuple[DataFrame | None, tuple[str, ...]]:
-        """The pair segment to write and the segments kept.
-
-        Usually only the pairs not stored yet are written.  A publisher seen
-        without a clip is stored with a null clip, so that it is listed even
-        if it never has one.  Past the segment limit, all pairs are written as
-        one compacted segment.
-        """
-        kept = state.commit.pair_segments if state.commit else ()
-        new_pairs = fresh.where(F.col("publisher_id").isNotNull()).select("publisher_id", "clip").distinct()
-        if len(kept) + 1 > self.pair_segment_limit:
-            compacted = state.publisher_clips.unionByName(new_pairs).distinct().transform(pairs_with_placeholders)
-            return compacted, ()
-        new_pairs = new_pairs.persist()
-        self._cached.append(new_pairs)
-
-        def same(a: DataFrame, b: DataFrame):
-            return (a.publisher_id == b.publisher_id) & a.clip.eqNullSafe(b.clip)
-
-        # The semi-join leaves only the stored pairs that come again, so few are compared last.
-        stored = state.publisher_clips
-        repeated = stored.join(new_pairs, same(stored, new_pairs), "left_semi").toDF("publisher_id", "clip")
-        return new_pairs.join(repeated, same(new_pairs, repeated), "left_anti"), tuple(kept)
+        state = self.read()
+        if state.commit is not None:
+            return state.commit
+        tables = {"activity": A.stored_activity(prior_totals, prior_clips), "country_daynight": A.stored_countries(prior_country)}
+        last = None
+        if applied is not None:
+            log = applied.where(F.col(BATCH_ID).isNotNull()).dropDuplicates([BATCH_ID])
+            last = log.agg(F.max(BATCH_ID)).first()[0]
+            tables["applied_batches"] = log.select("*", F.lit(None).alias("segment"), F.lit(0).alias("version"), F.lit(True).alias("applied"))
+        return self._commit(state, self.tables.write(tables), tz=tz, last_batch_id=last)
 
     def pending(self, events: DataFrame, state: State | None = None) -> DataFrame:
         """Rows of ``events`` whose delivery batch has not been applied yet."""
@@ -301,30 +162,50 @@ class RunningTotalsStore:
     def apply_batches(self, events: DataFrame, tz: str = "UTC", one_commit_per_batch: bool = False) -> Commit | None:
         """Fold every not-yet-applied delivery batch of ``events`` into the totals.
 
-        By default all pending batches are folded in one new version (the
-        result equals applying them one at a time in ascending order, since
-        every merge is a sum or a union).  With ``one_commit_per_batch`` each
-        pending batch gets its own version, in ascending batch id.  Returns
-        the last new commit, or ``None`` when nothing was pending.
+        All pending batches are folded in by one commit, which gives the same as
+        one at a time, or with ``one_commit_per_batch`` by one each, in ascending
+        order.  Returns the last new commit, or ``None`` when nothing was pending.
         """
         if one_commit_per_batch:
             commit = None
             while (batch := self.pending(events).agg(F.min(BATCH_ID)).first()[0]) is not None:
                 commit = self.apply_batches(events.where(F.col(BATCH_ID) == F.lit(batch)), tz)
             return commit
-        state = self.read()
+        state, segment = self.read(), uuid.uuid4().hex
         fresh = self.pending(events, state)
         last = fresh.agg(F.max(BATCH_ID)).first()[0]
         if last is None:
             return None
-        tables, pairs = self._fold(state, fresh, tz)
-        new_log = fresh.select(BATCH_ID).distinct().select(BATCH_ID, F.current_timestamp().alias("committed_at"), F.lit(tz).alias("tz"))
-        tables["applied_batches"] = state.applied_batches.unionByName(new_log)
-        return self._commit(tables, state.commit, tz, last_batch_id=last, pairs=pairs)
-
-    def apply_epoch(
-        self, events: DataFrame, epoch: int, tz: str = "UTC", owner: str = "", takeover: bool = False
-    ) -> Commit | None:
+        changes, written = self._changes(fresh, state, segment)
+        entry = F.current_timestamp().alias("committed_at"), F.lit(tz).alias("tz"), F.lit(segment).alias("segment"), F.lit(state.at.version + 1).alias("version"), F.lit(True).alias("applied")
+        written |= self.tables.write({
+            "activity": A.event_activity(changes, F.col(BATCH_ID)),
+            "country_daynight": A.event_country_counts(changes, F.col(BATCH_ID), tz),
+            "applied_batches": fresh.select(BATCH_ID).distinct().select(BATCH_ID, *entry)}, segment)
+        before = state.commit and state.commit.last_batch_id
+        return self._commit(state, written, tz=tz, last_batch_id=last if before is None else max(last, before))
+
+    def withdraw(self, batch_id: int) -> Commit | None:
+        """Take a delivery batch back out of the totals and free its id.
+
+        Returns ``None`` if the totals do not hold the batch.
+        """
+        state = self.read()
+        entry = state.batch_log.where(F.col(BATCH_ID) == F.lit(batch_id)).first()
+        if entry is None or not entry["applied"] or entry["version"] <= state.commit.reset_version:
+            return None
+        if entry["segment"] is None:
+            raise ValueError(f"batch {batch_id} is part of the totals that the store began with and cannot be told apart")
+
+        def back(table: str) -> DataFrame:
+            return A.taken_back(self.tables.segment_rows(table, [f"{entry['segment']}/{table}"]).where(F.col(BATCH_ID) == F.lit(batch_id)))
+
+        gone = state.batch_log.where(F.col(BATCH_ID) == F.lit(batch_id)).withColumns({"version": F.lit(state.at.version + 1), "applied": F.lit(False)})
+        written = self.tables.write({"activity": back("activity"), "country_daynight": back("country_daynight"), "applied_batches": gone})
+        last = state.applied_batches.where(F.col(BATCH_ID) != F.lit(batch_id)).agg(F.max(BATCH_ID)).first()[0]
+        return self._commit(state, written, last_batch_id=last)
+
+    def apply_epoch(self, events: DataFrame, epoch: int, tz: str = "UTC", owner: str = "", takeover: bool = False) -> Commit | None:
         """Fold one streaming micro-batch, identified by its epoch id and the stream ``owner``.
 
         An epoch at or below the last committed epoch is a replay and changes
@@ -341,17 +222,13 @@ class RunningTotalsStore:
         if events.isEmpty():
             # Nothing to fold (control messages or rejects only): no new version.
             return None
-        tables, pairs = self._fold(state, events, tz)
-        return self._commit(tables, state.commit, tz, epoch=epoch, pairs=pairs, owner=owner)
+        none = F.lit(None)
+        written = self.tables.write({"activity": A.event_activity(events, none), "country_daynight": A.event_country_counts(events, none, tz)})
+        return self._commit(state, written, tz=tz, epoch=epoch, owner=owner)
 
     def reset(self, tz: str = "UTC") -> Commit:
-        """Commit empty totals, keeping the batch log and a skip mark at its maximum.
-
-        After a reset, a delivery batch with an id at or below the greatest
-        applied id changes nothing, and a later batch starts from zero.
-        """
+        """Start again from nothing; batches up to the greatest one applied so far stay out."""
         state = self.read()
-        prev = state.commit
-        known = [i for i in (prev and prev.last_batch_id, prev and prev.skip_through) if i is not None]
-        tables = {name: self._empty(name) for name in ("publisher_totals", "country_daynight")}
-        return self._commit(tables, prev, tz, skip_through=max(known) if known else None, reset=True)
+        known = [i for i in (state.commit and state.commit.last_batch_id, state.commit and state.commit.skip_through) if i is not None]
+        emptied = tuple(t for t in self.schemas if t != "applied_batches")
+        return self._commit(state, {}, emptied, tz=tz, skip_through=max(known, default=None), reset_version=state.at.version + 1)

@@ -2,9 +2,7 @@
 
 Commit markers are tiny JSON files written by the Spark driver through the
 Hadoop ``FileSystem`` API: the text is written under a temporary name and
-renamed into place, so a marker is either absent or complete.  Finding the
-newest marker is one directory listing, not a Spark job, however many
-commits have accumulated.
+renamed into place, so a marker is either absent or complete.
 """
 
 from __future__ import annotations
@@ -14,8 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-SUCCESS = "_SUCCESS"
-
 
 class OwnedByAnotherQuery(RuntimeError):
     """Stored state was written by a stream with another checkpoint."""
@@ -49,38 +45,30 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return bool(self._fs.exists(self._p(name) if name else self._root))
 
-    def children(self) -> list[tuple[str, int]]:
-        """``(name, modification time)`` of visible entries (not starting with ``_`` or ``.``)."""
-        if not self._fs.exists(self._root):
+    def names(self, name: str = "") -> list[str]:
+        """Names of visible entries (not starting with ``_`` or ``.``)."""
+        path = self._p(name) if name else self._root
+        if not self._fs.exists(path):
             return []
-        out = []
-        for status in self._fs.listStatus(self._root):
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                out.append((name, int(status.getModificationTime())))
-        return out
-
-    def complete_children(self, after: int = -1) -> list[tuple[str, int]]:
-        """Sub-folders of versions above ``after`` that a Spark write finished (they hold ``_SUCCESS``)."""
-        return [(n, t) for n, t in self.children() if version_of(n) > after and self._fs.exists(self._p(f"{n}/{SUCCESS}"))]
-
-    def newest_complete(self, order) -> str | None:
-        """The finished sub-folder that sorts last by ``order(name, time)``; checks from the newest on."""
-        for name, _ in sorted(self.children(), key=lambda nt: order(*nt), reverse=True):
-            if self._fs.exists(self._p(f"{name}/{SUCCESS}")):
-                return name
-        return None
-
-    def write_json(self, name: str, value: dict) -> None:
-        """Write ``value`` as ``name`` atomically: a temporary file renamed into place."""
+        return [n for s in self._fs.listStatus(path) if (n := s.getPath().getName())[0] not in "_."]
+
+    def size(self, name: str) -> int:
+        """Bytes of all files below ``name``."""
+        return int(self._fs.getContentSummary(self._p(name)).getLength())
+
+    def write_json(self, name: str, value: dict) -> bool:
+        """Write ``value`` as ``name``, whole or not at all; false if that exists already."""
+        target = self._p(name)
+        if self._fs.exists(target):
+            return False
+        self._fs.mkdirs(target.getParent())
         tmp = self._p(f"_tmp-{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps(value, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
-        if not self._fs.rename(tmp, self._p(name)):
-            raise OSError(f"could not commit {self.path}/{name}")
+        return bool(self._fs.rename(tmp, target))
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._p(name))
@@ -90,10 +78,43 @@ class Folder:
             stream.close()
 
 
-def version_name(version: int, tag: str | None = None) -> str:
-    """A sortable name: zero-padded version, then a unique tag."""
-    return f"{int(version):015d}-{tag or uuid.uuid4().hex}"
+class CommitLog:
+    """Numbered records, of which only the newest counts.
+
+    A record lies in nested folders named by the digits of its number, two at a
+    time.  So finding the newest lists at most a hundred names on each level,
+    however many records have gathered, and folders of old records can expire.
+    """
 
+    _DIGITS = 10
 
-def version_of(name: str) -> int:
-    return int(name.split("-", 1)[0].split(".", 1)[0])
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._newest = -1
+
+    def _name(self, number: int) -> str:
+        digits = f"{number:0{self._DIGITS}d}"
+        return "/".join(digits[i:i + 2] for i in range(0, self._DIGITS, 2)) + ".json"
+
+    def _last_below(self, path: str, levels: int) -> int:
+        for name in sorted(self._folder.names(path), reverse=True):
+            found = f"{path}/{name}" if path else name
+            number = int(found.removesuffix(".json").replace("/", "")) if levels == 1 else self._last_below(found, levels - 1)
+            if number >= 0:
+                return number
+        return -1
+
+    def newest(self) -> int:
+        """The greatest number, or -1 before the first record."""
+        if self._newest < 0:
+            self._newest = self._last_below("", self._DIGITS // 2)
+        while self._newest >= 0 and self._folder.exists(self._name(self._newest + 1)):
+            self._newest += 1
+        return self._newest
+
+    def read(self, number: int) -> dict:
+        return self._folder.read_json(self._name(number))
+
+    def add(self, number: int, record: dict) -> bool:
+        """Add a record; false if another writer has taken the number."""
+        return self._folder.write_json(self._name(number), record)

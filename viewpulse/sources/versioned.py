@@ -1,18 +1,15 @@
-"""A table replaced as a whole by writing a new version folder.
-
-Each write goes to ``<root>/<version>-<tag>``; Spark marks a finished write
-with ``_SUCCESS``.  Readers take the finished folder with the greatest
-version, found with one directory listing, so a reader sees one complete
-version and a crashed write is never read.  Nothing is deleted or
-overwritten.
-"""
+"""A table replaced as a whole: readers see one complete version, also while the next is written."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from viewpulse.sources.storage import Folder, version_name, version_of
+from viewpulse.sources.segments import SegmentedTables
+
+_TABLE = "rows"
 
 
 class VersionedTable:
@@ -21,36 +18,24 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         if fmt not in ("parquet", "json"):
             raise ValueError(f"unsupported format {fmt!r}")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fmt = fmt
-        self._folder = Folder(spark, self.root)
-
-    def _latest(self) -> str | None:
-        return self._folder.newest_complete(lambda name, modified: (version_of(name), modified, name))
+        self._schemas: dict[str, T.StructType] = {}
+        self._tables = SegmentedTables(spark, root, self._schemas, fmt=fmt)
 
     def version(self) -> int | None:
-        """The number of the current version."""
-        latest = self._latest()
-        return None if latest is None else version_of(latest)
-
-    def write(self, df: DataFrame, version: int | None = None) -> str:
-        """Write ``df`` as the new current version; returns its folder.
+        """The number that the current version was written with."""
+        return self._tables.snapshot().facts.get("version")
 
-        ``version`` (for example a streaming epoch) orders versions; by default
-        it is one more than the newest.
-        """
+    def write(self, df: DataFrame, version: int | None = None) -> None:
+        """Write ``df`` as the current version, by default with the next number."""
+        self._schemas[_TABLE] = df.schema
         if version is None:
-            latest = self._latest()
-            version = version_of(latest) + 1 if latest else 0
-        folder = f"{self.root}/{version_name(version)}"
-        df.write.mode("errorifexists").format(self.fmt).save(folder)
-        return folder
+            version = (-1 if (last := self.version()) is None else last) + 1
+        self._tables.commit(self._tables.write({_TABLE: df}), {"version": version, "schema": df.schema.json()}, replaced=(_TABLE,))
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         """The current version, or ``None`` before the first write."""
-        latest = self._latest()
-        if latest is None:
+        now = self._tables.snapshot()
+        if now.version < 0:
             return None
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.format(self.fmt).load(f"{self.root}/{latest}")
+        self._schemas[_TABLE] = T.StructType.fromJson(json.loads(now.facts["schema"]))
+        return self._tables.read(_TABLE, at=now)

@@ -4,8 +4,8 @@ Two kinds of streaming job:
 
 * **Running totals** (``running_statistics``, ``fold_event_files``): each
   micro-batch is decoded and folded into the versioned running totals by
-  ``foreachBatch``.  Publisher totals, clip pairs and country counts are
-  committed together, once per epoch; a replayed epoch is recognised by its
+  ``foreachBatch``.  Publisher activity and country counts are committed
+  together, once per epoch; a replayed epoch is recognised by its
   id and changes nothing, so a restart from the checkpoint neither loses nor
   double-counts a message.
 * **Single statistics** (``aggregate_updates``, ``top_n_updates``): a native
@@ -31,7 +31,7 @@ from viewpulse.operators import reports as RP
 from viewpulse.operators import statistics as S
 from viewpulse.schema import EVENT_FIELDS, MESSAGE_SCHEMA, PUBLISHER_ID
 from viewpulse.sources.epoch_log import EpochLog
-from viewpulse.sources.messages import decode_messages
+from viewpulse.sources.messages import decode_messages, decode_payloads, split_payloads
 from viewpulse.sources.state import RunningTotalsStore
 from viewpulse.sources.storage import stream_id
 from viewpulse.sources.versioned import VersionedTable
@@ -57,6 +57,12 @@ def run_to_end(query: StreamingQuery) -> None:
         raise err
 
 
+def _write_if_any(log: EpochLog, rows: DataFrame, epoch: int, owner: str, takeover: bool) -> None:
+    """Append an epoch's rows, which are at hand, unless there are none."""
+    if log.expects(epoch, owner, takeover) and not rows.isEmpty():
+        log.write(rows, epoch, owner, takeover)
+
+
 def running_statistics(
     messages: DataFrame,
     store: RunningTotalsStore,
@@ -78,11 +84,11 @@ def running_statistics(
 
     def fold(batch: DataFrame, epoch: int) -> None:
         owner = stream_id(batch.sparkSession, checkpoint)
-        batch = batch.persist()
+        payloads = decode_payloads(batch).persist()
         try:
-            decoded = decode_messages(batch)
+            decoded = split_payloads(payloads)
             store.apply_epoch(decoded.events, epoch, tz, owner, takeover)
-            quarantine.write(decoded.rejects, epoch, owner, takeover)
+            _write_if_any(quarantine, decoded.rejects, epoch, owner, takeover)
             commit = store.last_commit()
             shown = document.version() if document is not None else None
             if document is not None and commit is not None and (shown is None or shown < commit.version):
@@ -98,7 +104,7 @@ def running_statistics(
                 )
                 document.write(doc, commit.version)
         finally:
-            batch.unpersist()
+            payloads.unpersist()
 
     return _start(messages.writeStream.foreachBatch(fold), checkpoint, trigger)
 
@@ -123,13 +129,14 @@ def ingest_messages(
 
     def land(batch: DataFrame, epoch: int) -> None:
         owner = stream_id(batch.sparkSession, checkpoint)
-        batch = batch.persist()
+        keep = ("offset", "received_at")
+        payloads = decode_payloads(batch, keep).persist()
         try:
-            decoded = decode_messages(batch, keep=("offset", "received_at"))
-            events_log.write(decoded.events.select("offset", "position", "received_at", *EVENT_FIELDS), epoch, owner, takeover)
-            quarantine.write(decoded.rejects, epoch, owner, takeover)
+            decoded = split_payloads(payloads, keep)
+            _write_if_any(events_log, decoded.events.select("offset", "position", "received_at", *EVENT_FIELDS), epoch, owner, takeover)
+            _write_if_any(quarantine, decoded.rejects, epoch, owner, takeover)
         finally:
-            batch.unpersist()
+            payloads.unpersist()
 
     return _start(messages.writeStream.foreachBatch(land), checkpoint, trigger)
 
@@ -156,11 +163,16 @@ def update_log_schema(aggregate: DataFrame) -> T.StructType:
     return T.StructType(aggregate.schema.fields + [T.StructField("epoch", T.LongType())])
 
 
+def newest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of every key in an update log (combined map-side per key)."""
+    values = [c for c in updates.columns if c not in keys]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    return newest.select(*keys, "_v.*").select(*updates.columns)
+
+
 def latest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest value of every key in an update log (combined map-side per key)."""
-    values = [c for c in updates.columns if c not in keys and c != "epoch"]
-    newest = updates.groupBy(*keys).agg(F.max_by(F.struct("epoch", *values), "epoch").alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """The newest value of every key, without its epoch."""
+    return newest_values(updates, keys).drop("epoch")
 
 
 def top_n_updates(

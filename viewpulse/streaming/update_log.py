@@ -1,10 +1,8 @@
-"""The current values of a streaming aggregation: a compacted base and the updates since.
+"""The current values of a streaming aggregation, kept as the updates of its epochs.
 
-Each epoch appends the keys that it changed.  After ``most_epochs`` of them the
-newest value of every key is written as a new base, and readers skip the epochs
-that it covers.  So neither a read nor a write gets slower with the age of the
-stream.  A replayed epoch repeats values that the base may hold already, which
-changes nothing.
+Each epoch appends the keys that it changed; as epochs gather, only the newest
+value of every key is kept.  So neither a read nor a write gets slower with the
+age of the stream.
 """
 
 from __future__ import annotations
@@ -13,35 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.sources.epoch_log import EpochLog
-from viewpulse.sources.versioned import VersionedTable
-from viewpulse.streaming.jobs import latest_values, update_log_schema
-
-#: Epochs read one by one before they are compacted.
-MOST_EPOCHS = 50
+from viewpulse.sources.segments import MOST_SEGMENTS
+from viewpulse.streaming.jobs import newest_values, update_log_schema
 
 
 class UpdateLog:
-    def __init__(self, spark: SparkSession, root: str, aggregate: DataFrame, keys: list[str], most_epochs: int = MOST_EPOCHS):
-        self.keys = keys
-        self.most_epochs = most_epochs
-        self.schema = update_log_schema(aggregate)
-        self._updates = EpochLog(spark, f"{root}/updates", self.schema)
-        self._base = VersionedTable(spark, f"{root}/base")
-
-    def _covered(self) -> int:
-        """The last epoch in the base."""
-        version = self._base.version()
-        return -1 if version is None else version
+    def __init__(self, spark: SparkSession, root: str, aggregate: DataFrame, keys: list[str], most_segments: int = MOST_SEGMENTS):
+        self.log = EpochLog(spark, root, update_log_schema(aggregate), lambda rows: newest_values(rows, keys), most_segments)
+        self._keys = keys
 
     def write(self, changed: DataFrame, epoch: int, owner: str = "") -> None:
-        """Append one epoch; compact if many have come since the last time."""
-        self._updates.write(changed, epoch, owner)
-        if len(self._updates.folders(after=self._covered())) >= self.most_epochs:
-            newest = self.read().withColumn("epoch", F.lit(epoch).cast("bigint"))
-            self._base.write(newest.select(self.schema.names), epoch)
+        """Append one epoch."""
+        self.log.write(changed, epoch, owner)
 
     def read(self) -> DataFrame:
         """The newest value of every key."""
-        updates = self._updates.read(after=self._covered())
-        base = self._base.read(self.schema)
-        return latest_values(updates if base is None else base.unionByName(updates), self.keys)
+        return newest_values(self.log.read(), self._keys).drop("epoch")
