@@ -10,20 +10,22 @@ token that crosses a boundary is allocated by a rule:
 
 Sections may overlap or leave gaps; tokens in no section are counted as
 ``outside``.  Null and empty texts have no tokens.  Null sections mean none.
-Spans beyond the text are cut to it.
+Spans beyond the text are cut to it.  Texts may be of any length: very long white
+space is encoded apart, into the same tokens.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.common import documents
@@ -32,16 +34,33 @@ RULES = ("start", "share")
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the splitting of texts could not get through at once.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class Encoder:
+    """Encodes texts of any length; ``sizes`` has the number of bytes of each token."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self._split, self._whole = (tiktoken.Encoding("vocabulary", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (pattern, "(?s:.+)"))
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.sizes[rank] = len(token)
+
+    def encode(self, text: str) -> list[int]:
+        tokens, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # The last space before a word goes with the word.
+            end = space.end() - (space.end() < len(text))
+            tokens += self._split.encode_ordinary(text[at:space.start()]) + self._whole.encode_ordinary(text[space.start():end])
+            at = end
+        return tokens + self._split.encode_ordinary(text[at:])
 
 
 @lru_cache(maxsize=2)
-def _encoder(ranks_file: bytes, pattern: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder, and the number of bytes of each token."""
+def _encoder(ranks_file: bytes, pattern: str) -> Encoder:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
-        sizes[rank] = len(token)
-    return tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), sizes
+    return Encoder(ranks, pattern)
 
 
 def attributed(ends: np.ndarray, spans: np.ndarray, rule: str) -> tuple[np.ndarray, float]:
@@ -71,12 +90,14 @@ def _count(shared, pattern: str, rule: str):
     counts = pa.list_(pa.struct([("section", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("n_tokens", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sizes = _encoder(shared.value, pattern)
+        encoder = _encoder(shared.value, pattern)
         for batch in batches:
             n_tokens, outside, found = [], [], []
-            for text, sections in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            texts = batch.column(1).to_pylist()
+            given = batch.column(2).to_pylist() if batch.num_columns > 2 else map(line_sections, texts)
+            for text, sections in zip(texts, given, strict=True):
                 text, sections = text or "", [s for s in sections or [] if s]
-                ends = np.cumsum(sizes[np.array(encoder.encode_ordinary(text), np.int64)])
+                ends = np.cumsum(encoder.sizes[np.array(encoder.encode(text), np.int64)])
                 spans = np.clip(np.array([(s["start"] or 0, s["end"] or 0) for s in sections], np.int64).reshape(-1, 2), 0, len(text))
                 spans[:, 1] = np.maximum(spans[:, 0], spans[:, 1])
                 if not text.isascii():  # code points to bytes
@@ -91,21 +112,21 @@ def _count(shared, pattern: str, rule: str):
     return run
 
 
-def line_sections(text: Column) -> Column:
+def line_sections(text: str | None) -> list[dict]:
     """The lines of a text, without their line ends, as sections named by their number."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr("cast(array() as array<bigint>)").alias("starts"))
-    lengths = F.transform(F.split(text, "\n"), lambda line: F.char_length(line).cast("long"))
-    starts = F.aggregate(lengths, start, lambda acc, n: F.struct((acc["at"] + n + 1).alias("at"), F.concat(acc["starts"], F.array(acc["at"])).alias("starts")))["starts"]
-    spans = F.transform(F.array(F.arrays_zip(lengths.alias("n"), starts.alias("start"))), lambda lines: F.transform(
-        lines, lambda line, i: F.struct(i.cast("string").alias("section"), line["start"].alias("start"), (line["start"] + line["n"]).alias("end"))))
-    return spans[0]
+    sections, start = [], 0
+    for number, line in enumerate((text or "").split("\n")):
+        sections.append({"section": str(number), "start": start, "end": start + len(line)})
+        start += len(line) + 1
+    return [] if text is None else sections
 
 
 def section_token_counts(docs: DataFrame, vocabulary: str, rule: str = "start", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id, n_tokens, outside, sections`` for each row of ``docs (doc_id, text, sections)``.
 
     ``sections`` is an array of ``section, start, end`` in code points, end
-    exclusive; the result adds ``n_tokens`` to each.  ``vocabulary`` is a file
+    exclusive; without that column, lines are sections.  The result adds
+    ``n_tokens`` to each.  ``vocabulary`` is a file
     of byte-pair ranks, read here and sent to the tasks.
     """
     if rule not in RULES:
@@ -113,7 +134,7 @@ def section_token_counts(docs: DataFrame, vocabulary: str, rule: str = "start",
     with open(vocabulary, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     schema = "doc_id long, n_tokens long, outside double, sections array<struct<section:string,start:bigint,end:bigint,n_tokens:double>>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "sections").mapInArrow(_count(shared, pattern, rule), schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *(c for c in ("sections",) if c in docs.columns)).mapInArrow(_count(shared, pattern, rule), schema)
 
 
 def corpus_token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -123,5 +144,5 @@ def corpus_token_counts(spark: SparkSession, tables_dir: str, vocabulary: str |
     environment variable ``TOKENIZER_DIR`` names.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    docs = documents(spark, tables_dir).select("doc_id", "text", line_sections(F.col("text")).alias("sections"))
+    docs = documents(spark, tables_dir).select("doc_id", "text")
     return section_token_counts(docs, vocabulary)
