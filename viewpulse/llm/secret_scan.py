@@ -18,6 +18,7 @@ Every row is scanned on its own, so repeated rows have the same result.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,36 @@ LEAST_RATIO = math.log(1e6)
 _STRING = rf"([A-Za-z0-9+/_=-]{{{LEAST_CHARACTERS},}})"
 _IDENTIFIER = r"[A-Za-z0-9_-]{12,}"
 _CODES = 128
+_STRETCH = 256
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers ``values``, those up to there merged into one.
+
+    Appending to an array copies it, so this works on short stretches of the
+    values first and then carries over what each of them has come to.
+    """
+    def gathered(stretch: Column) -> Column:
+        start = F.struct(F.lit(0).alias("last"), F.expr("cast(array() as array<int>)").alias("all"))
+        return F.aggregate(stretch, start, lambda acc, v: _with(merge(acc["last"], v), lambda m: F.struct(m.alias("last"), F.concat(acc["all"], F.array(m)).alias("all"))))
+
+    def stretches(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_STRETCH))
+        return F.transform(starts, lambda i: gathered(F.slice(values, i, F.lit(_STRETCH))))
+
+    def carried(stretches: Column) -> Column:
+        return _with(gathered(F.transform(stretches, lambda s: s["last"]))["all"], lambda before: F.flatten(F.transform(
+            stretches, lambda s, i: F.when(i == 0, s["all"]).otherwise(F.transform(s["all"], lambda v: merge(F.get(before, i - 1), v))))))
+
+    return _with(_with(values, stretches), carried)
+
+
 def _pattern_spans(text: Column, pattern: str, group: int, least: int, rank: int) -> Column:
     """Spans of the leftmost matches that do not overlap; short values are dropped after matching.
 
@@ -48,16 +76,17 @@ def _pattern_spans(text: Column, pattern: str, group: int, least: int, rank: int
     def place(matches: Column) -> Column:
         values = matches if group == 1 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
         parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-        start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(_SPANS).alias("spans"))
 
-        def add(acc: Column, part: Column) -> Column:
-            first = acc["at"] + F.char_length(part["gap"])
-            end = first + F.coalesce(F.char_length(part["match"]), F.lit(0))
-            span = F.array(F.struct(first.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["value"].alias("value")))
-            spans = F.when(F.char_length(part["value"]) >= least, F.concat(F.coalesce(acc["spans"], F.array().cast(_SPANS)), span)).otherwise(acc["spans"])
-            return F.struct(end.alias("at"), spans.alias("spans"))
+        def spans(parts: Column) -> Column:
+            lengths = F.transform(parts, lambda p: F.char_length(p["gap"]) + F.coalesce(F.char_length(p["match"]), F.lit(0)))
+
+            def span(part: Column, end: Column) -> Column:
+                return F.struct((end - F.char_length(part["match"])).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["value"].alias("value"))
+
+            placed = _with(_running(lengths, lambda a, b: a + b), lambda ends: F.transform(parts, lambda p, i: span(p, F.get(ends, i))))
+            return F.filter(placed, lambda s: F.char_length(s["value"]) >= least)
 
-        return F.when(F.size(matches) > 0, F.aggregate(parts, start, add)["spans"])
+        return F.when(F.size(matches) > 0, _with(parts, spans))
 
     return F.coalesce(F.transform(F.array(matches), place)[0], F.array().cast(_SPANS))
 
@@ -111,12 +140,21 @@ def scan_for_secrets(docs: DataFrame, ratios: list[float], least_ratio: float =
     text = F.coalesce("text", F.lit(""))
     rank = len(PATTERNS)
 
-    def random(span: Column) -> Column:
-        ratio = F.aggregate(_pairs(span["value"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
-        return (ratio >= least_ratio) & ~F.exists("known", lambda k: (k["start"] < span["end"]) & (k["end"] > span["start"]))
+    def random(value: Column) -> Column:
+        return F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) >= least_ratio
+
+    def untouched(spans: Column) -> Column:
+        """The strings among sorted ``spans`` that no find of the patterns touches."""
+        ends = _running(F.transform(spans, lambda s: F.when(s["rank"] < rank, s["end"]).otherwise(0)), lambda a, b: F.greatest(a, b))
+
+        def alone(s: Column, i: Column, ends: Column) -> Column:
+            after = F.get(spans, i + 1)  # of two strings the later one starts behind the earlier
+            return (s["rank"] == rank) & (F.get(ends, i) <= s["start"]) & ~F.coalesce((after["rank"] < rank) & (after["start"] < s["end"]), F.lit(False))
+
+        return _with(ends, lambda ends: F.filter(spans, lambda s, i: alone(s, i, ends) & random(s["value"])))
 
     spans = docs.select(F.col("doc_id"), pattern_spans(text).alias("known"), _pattern_spans(text, _STRING, 1, LEAST_CHARACTERS, rank).alias("strings"))
-    return spans.select("doc_id", "known", F.filter("strings", random).alias("found"))
+    return spans.select("doc_id", "known", F.when(F.size("strings") > 0, _with(F.sort_array(F.concat("known", "strings")), untouched)).otherwise(F.array().cast(_SPANS)).alias("found"))
 
 
 def described(spans: Column) -> Column:
