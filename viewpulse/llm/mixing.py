@@ -6,10 +6,10 @@ source every document is taken as often as the budget allows for all, and the
 rest of the budget is met by choosing documents whose lengths add up to it:
 
 1. Documents are counted by exact length.
-2. An even share of each length is taken; what that leaves open is filled with
-   single documents, and the last stretch by bounded-knapsack dynamic
-   programming over the lengths that are left, as near to the budget as whole
-   documents allow.
+2. An even share of each length is taken, but for a last stretch that is several
+   times as long as the longest document.  Bounded-knapsack dynamic programming
+   fills it from the documents that are left, as near to the budget as whole
+   documents allow.  For a small source that stretch is all of the budget.
 3. For each length that many documents are chosen in the order of a seeded hash.
 
 A length is the number of words between white space; null and empty texts have
@@ -36,6 +36,8 @@ MOST_EPOCHS = 2
 SEED = 17
 #: Documents of one length are ranked in groups of about this many.
 _GROUP = 1_000
+#: Words of a budget that are left to the dynamic programming at least.
+_LEAST_STRETCH = 1 << 16
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,21 +70,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_
 def subset_counts(lengths: np.ndarray, available: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths add up to nearly ``budget``.
 
-    ``lengths`` are distinct and positive.  The result is exact wherever the
-    last stretch can be filled exactly.
+    ``lengths`` are distinct and positive.  No choice of documents comes nearer
+    from below if the budget is at most a stretch, or if the last stretch can be
+    filled exactly.
     """
     total = int((lengths * available).sum())
     if budget >= total:
         return available.copy()
-    taken = (available * (budget / total)).astype(np.int64)
+    stretch = min(budget, max(_LEAST_STRETCH, 4 * int(lengths.max())))
+    taken = (available * ((budget - stretch) / total)).astype(np.int64)
     rest = budget - int((lengths * taken).sum())
-    # Single documents, long ones first, until the open rest is about twice the median length.
-    stop = 2 * int(np.median(lengths))
+    # What the rounding leaves open is filled with single documents, long ones first.
     for i in np.argsort(-lengths, kind="stable"):
-        if rest - lengths[i] >= stop:
-            more = min(int(available[i] - taken[i]), int((rest - stop) // lengths[i]))
-            taken[i] += more
-            rest -= more * int(lengths[i])
+        more = min(int(available[i] - taken[i]), max(0, rest - stretch) // int(lengths[i]))
+        taken[i] += more
+        rest -= more * int(lengths[i])
     return taken + _knapsack(lengths, available - taken, rest)
 
 
@@ -93,7 +95,8 @@ def _knapsack(lengths: np.ndarray, available: np.ndarray, budget: int) -> np.nda
         return chosen
     fits = (1 << (budget + 1)) - 1
     reach, steps = 1, []
-    for i in np.flatnonzero((available > 0) & (lengths <= budget)):
+    # Long and short ones mixed: few documents then reach nearly every sum.
+    for i in np.random.default_rng(SEED).permutation(np.flatnonzero((available > 0) & (lengths <= budget))):
         left, pack = min(int(available[i]), budget // int(lengths[i])), 1
         while left and not reach >> budget & 1:
             pack = min(pack, left)  # 1, 2, 4, ... documents at once reach every number of them
@@ -129,12 +132,15 @@ def mix_to_weights(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_s
 
 
 def taken_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_share: float = BUDGET_SHARE, most_epochs: int = MOST_EPOCHS, seed: int = SEED) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with all their columns and ``copies``, how many times it takes them."""
+    """The rows of ``docs`` that the mix takes, with all their columns and ``copies``, how many times it takes them.
+
+    A column ``copies`` that ``docs`` has already is replaced.
+    """
     work = Workspace(docs.sparkSession, "taken_documents")
     # Written, so that each row keeps its number.
     numbered = work.save(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "numbered")
     copies = _copies(numbered.select("row_id", "row.doc_id", "row.text", "row.source"), weights, budget_share, most_epochs, seed)
-    return numbered.join(copies.where("copies > 0").select("row_id", "copies"), "row_id").select("row.*", "copies")
+    return numbered.join(copies.where("copies > 0").select("row_id", F.col("copies").alias("_taken")), "row_id").select("row.*", "_taken").withColumn("copies", F.col("_taken")).drop("_taken")
 
 
 def _copies(rows: DataFrame, weights: tuple[int, ...], budget_share: float, most_epochs: int, seed: int) -> DataFrame:
