@@ -202,9 +202,9 @@ def learned_cutoffs(measures: DataFrame, labels: DataFrame, work: Workspace) ->
 def passing(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules learned from ``labels``, with their own columns only."""
     work = Workspace(docs.sparkSession, "quality_rules")
-    cutoffs = learned_cutoffs(work.save(measured(docs, "doc_id", "lang"), "measures"), labels, work)
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return judged(measured(rows, "row", "lang"), cutoffs).where("kept").select("row.*")
+    # Written with the rows, so that no text is measured twice.
+    measures = work.save(measured(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang"), "row", "doc_id", "lang"), "measures")
+    return judged(measures, learned_cutoffs(measures, labels, work)).where("kept").select("row.*")
 
 
 def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
