@@ -50,6 +50,25 @@ def test_chosen_lengths_come_near_the_budget(lengths, share):
     assert budget - sizes.max() < (sizes * taken).sum() <= budget
 
 
+def test_small_budgets_are_met_as_nearly_as_possible():
+    chance = np.random.default_rng(3)
+    for _ in range(30):
+        sizes = np.unique(chance.integers(1, 3000, 8))
+        available = chance.integers(1, 3, len(sizes))
+        budget = int(chance.uniform(0.1, 0.9) * (sizes * available).sum())
+        sums = {0}
+        for size, n in zip(sizes.tolist(), available.tolist(), strict=True):
+            sums |= {s + k * size for s in sums for k in range(n + 1)}
+        assert (sizes * mixing.subset_counts(sizes, available, budget)).sum() == max(s for s in sums if s <= budget)
+
+
+def test_large_budgets_are_met_exactly():
+    sizes = np.array([1, 7, 30, 200, 5_000, 20_000])
+    available = np.array([50, 4_000, 9_000, 20_000, 300, 5])
+    for budget in (100_000, 1_234_567, 5_000_001):
+        assert (sizes * mixing.subset_counts(sizes, available, budget)).sum() == budget
+
+
 def test_mix_meets_targets_and_repeats(spark):
     docs = T.documents(spark, T.random_texts(11, 3000, "a,b", 9) + ["same length here"] * 3000 + T.ODD)
     first = sorted(tuple(r) for r in mixing.mix_to_weights(docs).select("doc_id", "size", "copies", "target", "source_size").collect())
@@ -70,6 +89,8 @@ def test_taken_documents_keep_their_columns(spark):
     copies = [(r.doc_id, r.source, r.copies) for r in mixing.mix_to_weights(docs).where("copies > 0").collect()]
     assert Counter((r.doc_id, r.source, r.copies) for r in found.collect()) == Counter(copies) and len(copies) < docs.count()
     assert found.drop("copies").exceptAll(docs).count() == 0
+    again = mixing.taken_documents(docs.withColumn("copies", F.lit("x")))
+    assert again.columns == found.columns and again.exceptAll(found).count() == 0
 
 
 def test_archived_pages_come_back(spark):
@@ -102,6 +123,21 @@ def test_tokens_are_attributed_to_sections(spark):
         assert (two.n_tokens, two.sections[0].n_tokens, three.n_tokens, three.sections) == (0, 0, 0, [])
 
 
+def test_very_long_texts_have_the_tokens_of_short_ones(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY_FILE)
+    texts = ["a" + " " * 2_000_000 + "b", "one two\n" * 200_000, "x" + " \n" * 7_000 + " y", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spaces, lines, mixed, empty, null = token_counts.section_token_counts(docs, vocabulary).orderBy("doc_id").collect()
+    assert spaces.n_tokens > 100_000 and spaces.outside == 0 and len(spaces.sections) == 1
+    assert len(lines.sections) == 200_001 and {s.n_tokens for s in lines.sections[:-1]} == {2.0} and lines.sections[-1].start == 8 * 200_000
+    assert len(mixed.sections) == 7_001 and empty.sections[0].n_tokens == 0 and null.sections == []
+    with open(vocabulary, "rb") as file:
+        encoder = token_counts._encoder(file.read(), token_counts.SPLIT_PATTERN)
+    for space in (" ", " \n", "\t", "\u3000 "):
+        for text in (f"a{space * 12_000}b", f"a{space * 12_000}", f"{space * 12_000}, b{space * 11_000}7"):
+            assert encoder.encode(text) == encoder._split.encode_ordinary(text)
+
+
 def test_attribution_equals_counting_each_token():
     chance = np.random.default_rng(2)
     for _ in range(50):

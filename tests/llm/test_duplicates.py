@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import texts as T
+from pyspark.sql import functions as F
 
 from viewpulse.llm import line_dedup, minhash_dedup, substring_dedup
 
@@ -83,6 +84,19 @@ def test_one_of_each_group_stays_and_nulls_survive(spark):
     docs = T.documents(spark, [text, text, None, "", text + " more", "other words than these are here"])
     assert sorted(r.doc_id for r in minhash_dedup.one_of_each_group(docs).collect()) == [0, 2, 3, 5]
     assert minhash_dedup.one_of_each_group(docs.limit(0)).count() == 0
+    twice = docs.unionAll(docs).withColumn("doc_id", F.when(F.col("doc_id") < 5, F.col("doc_id")))  # repeated and missing ids
+    assert sorted((r.doc_id for r in minhash_dedup.one_of_each_group(twice).collect()), key=str) == [0, 2, 2, 3, 3, None]
+
+
+def test_a_band_of_unlike_texts_is_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BANDS", 200)
+    monkeypatch.setattr(minhash_dedup, "ROWS", 1)  # nearly every pair shares a band
+    monkeypatch.setattr(minhash_dedup, "BAND_PART", 7)
+    chance = random.Random(3)
+    base = [[f"w{chance.randrange(9)}" for _ in range(60)] for _ in range(40)]
+    docs = T.documents(spark, [" ".join(words) for words in base] + [" ".join([*words[:-1], "new"]) for words in base])
+    found = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicate_groups(docs, 3).collect()}
+    assert found == {i: i % 40 for i in range(80)}
 
 
 def test_empty_tables(spark):

@@ -44,6 +44,7 @@ from viewpulse.llm.components import connected_components
 
 BANDS, ROWS = 24, 4
 SKETCH_LONGS, PARITY_LONGS = 8, 16
+BAND_PART = 1_000
 CORPUS_SHINGLE_WORDS, PIPELINE_SHINGLE_WORDS = 4, 5
 
 
@@ -201,18 +202,24 @@ def _crossing_pairs(shared: DataFrame, joined: DataFrame, sketches: DataFrame, p
     """The pairs that share a band but no component yet and have near sketches."""
     placed = shared.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("band").agg(F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("largest")).where("components > 1")
-    rest = work.save(placed.join(split.select("band", "largest"), "band").join(sketches, "doc_id"), "split_bands")
-    a = rest.where("component <> largest").select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("marks").alias("a_marks"))
-    b = rest.select("band", F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("marks").alias("b_marks"))
-    pairs = a.join(b, "band").where(F.col("a_component") != F.col("b_component")).where(possible)
+    split = sizes.groupBy("band").agg(F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("in_band")).where("components > 1")
+    rest = placed.join(split.select("band", "largest", F.ceil(F.col("in_band") / BAND_PART).alias("parts")), "band").join(sketches, "doc_id")
+    rest = work.save(rest.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))), "split_bands")
+    # A band that many documents share is compared part by part: no task holds all of it.
+    a = rest.where("component <> largest").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select("band", "part", F.col("doc_id").alias("a"), F.col("component").alias("a_component"), F.col("marks").alias("a_marks"))
+    b = rest.select("band", "part", F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("marks").alias("b_marks"))
+    pairs = a.join(b, ["band", "part"]).where(F.col("a_component") != F.col("b_component")).where(possible)
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without all near duplicates but the one with the smallest id."""
-    others = near_duplicate_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs.doc_id == F.col("_other"), "left_anti")
+    """``docs`` without all near duplicates but the first row of each group, whatever their ids."""
+    work = Workspace(docs.sparkSession, "one_of_each_group")
+    # Written, so that each row keeps its number.
+    rows = work.save(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(others, "row_id", "left_anti").select("row.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
