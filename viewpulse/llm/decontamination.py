@@ -20,10 +20,12 @@ cut into pieces that overlap by a window less one word, which loses no match.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.common import Workspace, documents
@@ -203,11 +205,12 @@ def _report(coverage_percent: int):
             n_words, n_hit, contaminated, cleaned = [], [], [], []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 words = len(normalised(text).split())
+                spans = merged(spans)
                 hit = sum(end - start for start, end in spans)
                 n_words.append(words)
                 n_hit.append(hit)
                 contaminated.append(hit > 0 and 100 * hit >= coverage_percent * words)
-                cleaned.append(without_words(text, spans) if contaminated[-1] else None)
+                cleaned.append(without_words(text, spans) if spans else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), batch.column(3), batch.column(2), pa.array(contaminated, pa.bool_()), pa.array(cleaned, pa.string())], names=["row", "n_words", "n_hit", "items", "spans", "contaminated", "cleaned"])
 
     return run
@@ -227,19 +230,43 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, keep: tuple[str,
     """One row for each row of ``docs``, judged by its ``text`` against ``items (item_id, text)``.
 
     The columns ``keep`` of the document are in the struct ``row``.  ``spans``
-    are word positions ``[first, end)``; ``cleaned`` is the text of a
-    contaminated document without its spans, else null.
+    are word positions ``[first, end)``; ``cleaned`` is the text
+    without them, and null if there are none.
     """
-    spark = docs.sparkSession
-    found = docs.select(F.struct(*keep).alias("row"), F.col("text").cast("binary").alias("text"), F.expr("cast(array() as array<array<int>>)").alias("spans"), F.expr("cast(array() as array<string>)").alias("items"))
-    row = f"row {found.schema['row'].dataType.simpleString()}"
-    work = None
-    for n, block in enumerate(item_blocks(items, match_words, block_words)):
-        if n:
-            work = work or Workspace(spark, "benchmark_passages")
-            found = work.save(found, f"after-{n}-blocks")
-        found = found.mapInArrow(_find(spark.sparkContext.broadcast(ItemAutomaton(block, match_words))), f"{row}, {_FOUND}")
-    return found.mapInArrow(_report(coverage_percent), f"{row}, {_REPORT}")
+    blocks = item_blocks(items, match_words, block_words)
+    first = [block for _, block in zip(range(2), blocks)]
+    rows = docs.select(F.struct(*keep).alias("row"), F.col("text").cast("binary").alias("text"))
+    if len(first) == 2:
+        found = _found_by_block(rows, chain(first, blocks), match_words)
+    else:
+        found = rows.withColumns(_nothing())
+        for block in first:
+            found = _with_spans(found, block, match_words)
+    return found.mapInArrow(_report(coverage_percent), f"{_row_type(found)}, {_REPORT}")
+
+
+def _nothing() -> dict[str, Column]:
+    return {"spans": F.expr("cast(array() as array<array<int>>)"), "items": F.expr("cast(array() as array<string>)")}
+
+
+def _row_type(rows: DataFrame) -> str:
+    return f"row {rows.schema['row'].dataType.simpleString()}"
+
+
+def _with_spans(rows: DataFrame, block: list[tuple[str | None, list[bytes]]], match_words: int) -> DataFrame:
+    automaton = rows.sparkSession.sparkContext.broadcast(ItemAutomaton(block, match_words))
+    return rows.mapInArrow(_find(automaton), f"{_row_type(rows)}, {_FOUND}")
+
+
+def _found_by_block(rows: DataFrame, blocks: Iterable[list[tuple[str | None, list[bytes]]]], match_words: int) -> DataFrame:
+    """Spans of several blocks: each reads the texts and writes only what it finds in them."""
+    work = Workspace(rows.sparkSession, "benchmark_passages")
+    numbered = work.save(rows.select(F.monotonically_increasing_id().alias("number"), "*"), "numbered")
+    texts = numbered.select(F.struct("number").alias("row"), "text").withColumns(_nothing())
+    parts = [work.save(_with_spans(texts, block, match_words).where(F.size("spans") > 0).select("row.number", "spans", "items"), f"block-{n}") for n, block in enumerate(blocks)]
+    gathered = {c: F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items")}
+    found = reduce(DataFrame.unionAll, parts).groupBy("number").agg(gathered["spans"], F.array_sort(F.array_distinct(gathered["items"])).alias("items"))
+    return numbered.join(found, "number", "left").select("row", "text", *(F.coalesce(c, empty).alias(c) for c, empty in _nothing().items()))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
