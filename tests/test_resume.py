@@ -7,7 +7,7 @@ import inspect
 import pytest
 from events import make_events
 
-from viewpulse.plans import incremental, publishers, streams
+from viewpulse.plans import incremental, streams
 from viewpulse.schema import MESSAGE_SCHEMA
 from viewpulse.sources import tables as TB
 from viewpulse.sources.epoch_log import EpochLog
@@ -94,7 +94,7 @@ def test_refold_after_reset_equals_later_batches_alone(spark, odd_dir):
 def test_corrections_and_audit_on_made_up_events(spark, scratch):
     events = make_events(spark, [(0, "e1", "p", "c1", "IT", 1.0, 5.0), (1, "e1", "q", "c2", "IT", 2.0, 1.0), (1, "e1", "q", "c2", "IT", 2.0, 1.0), (0, None, "p", "c3", "IT", 4.0, 1.0), (2, "e2", "p", None, "IT", None, 1.0)])
     events.write.parquet(f"{scratch}/view_events.parquet")
-    assert _rows(publishers.publisher_statistics_with_corrections(spark, scratch)) == [("p", 4.0, 1, 1), ("q", 2.0, 1, 1)]
+    assert _rows(incremental.publisher_statistics_with_corrections(spark, scratch)) == [("p", 4.0, 1, 1), ("q", 2.0, 1, 1)]
     spark.createDataFrame([("p", 9.0, 1), ("old", None, None)], "publisher_id string, viewable_time double, count long").write.parquet(f"{scratch}/prior_publisher_totals.parquet")
     spark.createDataFrame([("p", ["c1"], 7), ("q", None, None)], "publisher_id string, unique_clips array<string>, unique_clips_count long").write.parquet(f"{scratch}/prior_publisher_clips.parquet")
     spark.createDataFrame([(0, None, "UTC"), (0, None, "UTC")], "batch_id long, committed_at timestamp, tz string").write.parquet(f"{scratch}/applied_batches.parquet")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 from events import make_events
+from pyspark.sql import functions as F
 
 from viewpulse.plans.incremental import take_over_statistics
 from viewpulse.schema import MESSAGE_SCHEMA
 from viewpulse.sources.changes import ChangedStatistics
+from viewpulse.sources.corrections import CorrectedTotalsStore
 from viewpulse.sources.epoch_log import EpochLog
 from viewpulse.sources.state import RunningTotalsStore
 from viewpulse.sources.storage import CommitLog, Folder
+from viewpulse.sources.tables import view_events
 from viewpulse.sources.takeover import document_records
 
 
@@ -49,6 +52,23 @@ def test_exports_of_changes_add_up_to_the_totals(spark, scratch):
     assert _rows(export.read("publishers")) == _rows(store.read().publisher_report())
 
 
+def test_corrections_by_batch_equal_the_last_deliveries(spark, odd_dir, scratch):
+    events = view_events(spark, odd_dir).where("batch_id < 6")
+    # A later batch delivers events again, some of them with another publisher or clip.
+    again = events.where("batch_id < 3").withColumns({"batch_id": F.col("batch_id") + 3, "publisher_id": F.when(F.crc32("event_id") % 3 == 0, F.col("publisher_id")).otherwise("moved")})
+    events = events.unionByName(again).persist()
+    whole, store = (CorrectedTotalsStore(spark, f"{scratch}/{name}") for name in ("whole", "by_batch"))
+    whole.apply_batches(events)
+    for batch in (4, 0, 3, 5, 1, 2):
+        store.apply_batches(events.where(F.col("batch_id") == batch))
+    assert _rows(store.read().publisher_report()) == _rows(whole.read().publisher_report())
+    assert _rows(store.read().country_daynight) == _rows(whole.read().country_daynight)
+    before = _rows(store.read().publisher_report())
+    assert store.apply_batches(events) is None
+    store.apply_batches(events.where("batch_id = 5 and event_id is not null").withColumn("batch_id", F.lit(9).cast("long")))
+    assert _rows(store.read().publisher_report()) == before
+
+
 # A statistics document made up for the test.
 DOCUMENT = """{'statistics': {
  'viewable_time_sum_per_publisher': [{'publisher_id': 'p', 'viewable_time': 1.5}, {'publisher_id': 'q', 'viewable_time': nan}],
