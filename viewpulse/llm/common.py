@@ -29,7 +29,8 @@ class Workspace:
         self.path = run_folder(spark, job)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{self.path}/{name}")
+        # Whole texts pass through here: this takes little more time and much less room than the default.
+        df.write.option("compression", "zstd").parquet(f"{self.path}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
 
