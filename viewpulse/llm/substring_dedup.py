@@ -9,9 +9,10 @@ Three passes over the documents:
 1. Each window is represented by its anchor, the shorter word run within it
    that hashes lowest; equal windows have equal anchors, and neighbouring
    windows mostly share one, so about a tenth of the positions are anchors.
-   Each partition counts its anchors in a count-min sketch, and the partition
-   sketches are merged.  The sketch never counts too low, so a window whose
-   anchor it has seen once is certainly unique.
+   Each partition counts its anchors in a count-min sketch.  The partition
+   sketches are merged in two steps, so that no task reads those of all
+   partitions.  The sketch never counts too low, so a window whose anchor it
+   has seen once is certainly unique.
 2. Windows under anchors estimated as repeated are grouped exactly by their
    hashes.  Copies within one batch of rows are settled on the spot, so a
    passage shared by a third of all documents sends one row a batch.
@@ -109,25 +110,28 @@ def _count_anchors(window: int, width: int):
 
 
 def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up partition sketches segment by segment; keeps the bitmap of counters above 1."""
+    """Adds up sketches segment by segment; the result has their form, so it can be merged again."""
     merged: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for r in batch.to_pylist():
             once, twice = np.frombuffer(zlib.decompress(r["bits"]), np.uint8).reshape(2, -1)
             have = merged.get(key := (r["row"], r["start"]))
             merged[key] = (once, twice) if have is None else (have[0] | once, have[1] | twice | (have[0] & once))
-    for (row, start), (_, twice) in merged.items():
-        yield pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "start": pa.array([start], pa.int64()), "bits": [twice.tobytes()]})
+    for (row, start), (once, twice) in merged.items():
+        yield pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "start": pa.array([start], pa.int64()), "bits": [zlib.compress(once.tobytes() + twice.tobytes(), 1)]})
 
 
 def repeated_anchor_sketch(docs: DataFrame, window: int, width: int) -> np.ndarray:
     """The merged sketch: for both rows, a bit for each counter that reached two."""
     schema = "row int, start long, bits binary"
     parts = docs.select(F.col("text").cast("binary")).mapInArrow(_count_anchors(window, width), schema)
-    merged = parts.repartition("row", "start").mapInArrow(_merge_sketches, schema)
+    # Of n partitions, about the square root of n groups with at most twice as many members each.
+    group = F.floor(F.sqrt(F.spark_partition_id()))
+    grouped = parts.withColumn("group", group).repartition("row", "start", "group").mapInArrow(_merge_sketches, schema)
+    merged = grouped.repartition("row", "start").mapInArrow(_merge_sketches, schema)
     bits = np.zeros((2, width // 8), np.uint8)
-    for r in merged.collect():  # at most width / 4 bytes, whatever the input
-        part = np.frombuffer(r["bits"], np.uint8)
+    for r in merged.collect():  # at most width / 2 bytes, whatever the input
+        part = np.frombuffer(zlib.decompress(r["bits"]), np.uint8).reshape(2, -1)[1]
         bits[r["row"], r["start"] // 8:r["start"] // 8 + len(part)] = part
     return bits
 
