@@ -34,8 +34,10 @@ PATTERNS = (
 LEAST_CHARACTERS = 20
 LEAST_RATIO = math.log(1e6)
 _STRING = rf"([A-Za-z0-9+/_=-]{{{LEAST_CHARACTERS},}})"
-_IDENTIFIER = r"[A-Za-z0-9_-]{12,}"
+_IDENTIFIER = r"[A-Za-z0-9+/_=-]{12,}"
 _CODES = 128
+#: How many pairs the frequencies of single characters weigh as much as.
+_PRIOR_PAIRS = 8
 _STRETCH = 256
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
@@ -107,18 +109,28 @@ def _pairs(word: Column) -> Column:
 def log_ratios(samples: DataFrame) -> list[float]:
     """For each pair of ASCII characters, how much likelier it is in secrets, as a logarithm.
 
-    ``samples`` has ``word`` (ASCII only) and ``secret``.  Pairs that were never seen count as
-    seen once, so without samples all characters are equally likely.
+    ``samples`` has ``word`` (ASCII only) and ``secret``.  Pairs that were seldom
+    seen are judged by how frequent their second character is, so that a few
+    samples are enough; without any, all characters are equally likely.
     """
     pairs = samples.where(F.char_length("word") > 1).select("secret", F.explode(_pairs(F.col("word"))).alias("pair"))
-    counts = [[1.0] * _CODES**2, [1.0] * _CODES**2]
+    counts = [[0] * _CODES**2, [0] * _CODES**2]
     for r in pairs.groupBy("secret", "pair").agg(F.count("*").alias("n")).collect():  # at most two rows a pair
-        counts[r["secret"]][r["pair"]] += r["n"]
-    ratios = []
+        counts[r["secret"]][r["pair"]] = r["n"]
+    ordinary, secret = map(_log_likelihoods, counts)
+    return [s - o for s, o in zip(secret, ordinary, strict=True)]
+
+
+def _log_likelihoods(counts: list[int]) -> list[float]:
+    """For each pair, the logarithm of how likely its second character is to follow the first."""
+    total = sum(counts) + _CODES
+    alone = [(sum(counts[second::_CODES]) + 1) / total for second in range(_CODES)]
+    logs = []
     for first in range(0, _CODES**2, _CODES):
-        ordinary, secret = (sum(c[first:first + _CODES]) for c in counts)
-        ratios += [math.log(counts[1][i] / secret) - math.log(counts[0][i] / ordinary) for i in range(first, first + _CODES)]
-    return ratios
+        followed = counts[first:first + _CODES]
+        seen = sum(followed) + _PRIOR_PAIRS
+        logs += [math.log((n + _PRIOR_PAIRS * share) / seen) for n, share in zip(followed, alone, strict=True)]
+    return logs
 
 
 def corpus_samples(docs: DataFrame) -> DataFrame:
