@@ -93,14 +93,16 @@ def sequences(word: str, size: int) -> list[str]:
 
 
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, vocabulary: int = VOCABULARY) -> LanguageModel:
-    """A model from ``labelled (text, lang)``, of which it reads about ``texts`` whole texts a language."""
+    """A model from ``labelled (text, lang)``, of which it reads about ``texts`` different whole texts a language."""
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    # Copies count as one text, in the share to read as in what is read.
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return LanguageModel([])
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts / n))))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
-    counts = labelled.where(chance < share[F.col("lang")]).mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    sample = labelled.where(chance < share[F.col("lang")]).distinct()
+    counts = sample.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= vocabulary)
     return LanguageModel([(r["lang"], r["word"], r["n"]) for r in top.orderBy("lang", "rank").collect()])
