@@ -63,15 +63,20 @@ def _gzip(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
+def _uri(url: str | None) -> str:
+    return re.sub(r"\s", "%20", url or "")
+
+
 def _record(page: dict, date: str) -> bytes:
     """One WARC record; a revisit keeps the length of its payload in the HTTP header."""
     payload, revisit = page["payload"], page["refers_to"] is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     digest = base64.b32encode(bytes.fromhex(page["digest"])).decode()
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {date}",
-            f"WARC-Target-URI: {re.sub(r'\s', '%20', page['url'] or '')}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Page: {page['page_id']}"]
+            f"WARC-Target-URI: {_uri(page['url'])}", f"WARC-Payload-Digest: sha1:{digest}", f"X-Page: {page['page_id']}"]
     if revisit:
-        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"X-Refers-To-Page: {page['refers_to']}"]
+        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+                 f"WARC-Refers-To-Target-URI: {_uri(page['refers_to_url'])}", f"WARC-Refers-To-Date: {date}", f"X-Refers-To-Page: {page['refers_to']}"]
     body = http if revisit else http + payload
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
@@ -233,9 +238,10 @@ def write_archive(pages: DataFrame, work: Workspace, date: str = _DATE, block_li
     store, path = _located(folder)
     store.create_dir(path, recursive=True)
     digest = F.sha1(_payload()).alias("digest")
-    known = work.save(pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("page_id", digest), "digests")
-    originals = work.save(known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"), "originals")
-    revisits = known.join(originals, "digest").where("page_id <> refers_to").distinct().withColumnsRenamed({"page_id": "_page", "digest": "_digest"})
+    known = work.save(pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("page_id", "url", digest), "digests")
+    latest = known.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("latest"), F.count("*").alias("n")).where("n > 1")
+    originals = work.save(latest.select("digest", F.col("latest.page_id").alias("refers_to"), F.col("latest.url").alias("refers_to_url")), "originals")
+    revisits = known.drop("url").join(originals, "digest").where("page_id <> refers_to").distinct().withColumnsRenamed({"page_id": "_page", "digest": "_digest"})
     rows = pages.select("page_id", "url", capture_key().alias("key"), digest, _payload().alias("payload"))
     marked = rows.join(revisits, (F.col("page_id") == F.col("_page")) & (F.col("digest") == F.col("_digest")), "left").drop("_page", "_digest")
     captures = work.save(marked.mapInArrow(_write_archives(folder, date), "key string, place string"), "captures")
