@@ -110,6 +110,12 @@ def test_archived_pages_come_back(spark):
     assert keys[:4] == ["com,example,www)/a?b", "com,example)/a", "-", "not%20a%20url"]
 
 
+def test_revisits_name_the_capture_they_refer_to():
+    page = {"page_id": 1, "url": "http://a.b/x", "payload": b"same", "digest": hashlib.sha1(b"same").hexdigest(), "refers_to": 2, "refers_to_url": "http://a.b/y z"}
+    head = web_archive._record(page, "2026-03-01T00:00:00Z").partition(b"\r\n\r\n")[0].decode().split("\r\n")
+    assert {"WARC-Type: revisit", "WARC-Refers-To-Target-URI: http://a.b/y%20z", "WARC-Refers-To-Date: 2026-03-01T00:00:00Z"} <= set(head)
+
+
 def test_tokens_are_attributed_to_sections(spark):
     text = "Ünder the treehouse\nsecond line"
     rows = [(1, text, [("a", 0, 12), ("b", 12, 19), ("c", 20, 99), ("all", 0, 31)]), (2, None, [("a", 0, 5)]), (3, "", None)]
